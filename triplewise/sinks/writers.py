@@ -7,7 +7,7 @@ into a single statement, so no part needs a header from another.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplewise.functions.terms import nt_line, render_nt, subject_kind
@@ -49,8 +49,8 @@ def turtle_statements(triples: DataFrame, group_cols: tuple[str, ...] = (), max_
     o_lang = F.col("o_lang") if "o_lang" in cols else F.lit(None).cast("string")
     keys = [*group_cols, "s", "p"]
     terms = triples.select(*keys, render_nt(F.col("o"), o_kind, o_dt, o_lang).alias("__o"))
-    sizes = terms.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    salted = terms.join(sizes, keys, "inner").withColumn(
+    sized = terms.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    salted = sized.withColumn(
         "__bucket",
         F.pmod(F.xxhash64("__o", F.monotonically_increasing_id()), F.ceil(F.col("__n") / F.lit(max_objects))),
     )
