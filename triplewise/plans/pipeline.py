@@ -40,6 +40,13 @@ class Tables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.dir = tables_dir
+        self.memo: dict = {}
+
+    def remember(self, key, compute):
+        """Driver-side results that are small by construction (release names, shard lists)."""
+        if key not in self.memo:
+            self.memo[key] = compute()
+        return self.memo[key]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in {
@@ -51,11 +58,11 @@ class Tables:
 
 
 def links_release(t: Tables, release: str | None = None) -> str:
-    return resolve_release(t.release_files, vocab.LINKS_DATASET, release)
+    return t.remember(("links", release), lambda: resolve_release(t.release_files, vocab.LINKS_DATASET, release))
 
 
 def key_release(t: Tables, release: str | None = None) -> str:
-    return resolve_release(t.release_files, vocab.VOID_DATASET, release)
+    return t.remember(("keys", release), lambda: resolve_release(t.release_files, vocab.VOID_DATASET, release))
 
 
 def link_triples(t: Tables, release: str | None) -> DataFrame:
@@ -73,7 +80,7 @@ def key_shard_paths(t: Tables, pv: str) -> DataFrame:
 
 def listed_shards(t: Tables, pv: str) -> list[str]:
     """Shard paths the manifest lists; bounded by the manifest, so collected."""
-    paths = sorted({r["path"] for r in key_shard_paths(t, pv).collect()})
+    paths = t.remember(("shards", pv), lambda: sorted({r["path"] for r in key_shard_paths(t, pv).collect()}))
     if not paths:
         raise EmptyShardListError(f"the manifest of key release {pv} lists no key shard")
     return paths
@@ -273,9 +280,11 @@ def build_release(t: Tables, root: str, release: str | None = None, pv: str | No
     out_dir = release_dir(root, release, database)
     run_id = run_id or uuid.uuid4().hex[:12]
     state = f"{root.rstrip('/')}/forum/DiseaseChem/{database}/_runs/{release}/{run_id}"
-    pairs, outcomes, classified = classify_release(
-        t, release, pv, service, policy, state_dir=f"{state}/lookups", predicates=predicates
-    )
+    kept_pairs = f"{state}/pairs"
+    G.distinct_pairs(extract_pairs(t, release, pv, predicates)).write.mode("overwrite").parquet(kept_pairs)
+    pairs = spark.read.parquet(kept_pairs)
+    outcomes = kept_lookups(spark, pairs.select("inchikey"), service or lookup_service(t), policy, f"{state}/lookups")
+    classified = C.classify_pairs(pairs, outcomes)
     kept_classified = f"{state}/classified"
     classified.write.mode("overwrite").parquet(kept_classified)
     classified = spark.read.parquet(kept_classified)

@@ -91,36 +91,28 @@ def _prefix_ranges(lines: DataFrame) -> DataFrame:
 
 
 def _tokens(lines: DataFrame) -> DataFrame:
-    """One row per token: (file_path, line_no, tok_idx, tok, kind, __chunk)."""
+    """One row per token: (file_path, line_no, tok_idx, tok, kind, __chunk), in one pass over the lines.
+
+    A directive line gives one token of kind 'D' (or 'bad' when malformed); a
+    line with text that is no token gets an extra 'bad' token.
+    """
     line = F.col("line")
     is_directive = line.rlike(DIRECTIVE_START)
     good_directive = line.rlike(PREFIX_AT) | line.rlike(PREFIX_SPARQL)
-    base = lines.select(
-        "file_path",
-        F.col("line_no").cast("bigint").alias("line_no"),
-        "line",
-        is_directive.alias("__dir"),
-        good_directive.alias("__gdir"),
+    leftover = F.regexp_replace(line, TOKEN + r"|\s+", "") != ""
+    found = F.filter(F.regexp_extract_all(line, F.lit(TOKEN), F.lit(0)), lambda x: ~x.startswith("#"))
+    directive_tok = F.array(F.when(good_directive, F.lit("\u0000D")).otherwise(F.lit("\u0000bad")))
+    body = F.when(leftover, F.concat(found, F.array(F.lit("\u0000bad")))).otherwise(found)
+    toks = F.when(is_directive, directive_tok).otherwise(body)
+    exploded = lines.select(
+        "file_path", F.col("line_no").cast("bigint").alias("line_no"), F.posexplode(toks).alias("tok_idx", "tok")
     )
-    directive_tokens = base.where(F.col("__dir")).select(
-        "file_path",
-        "line_no",
-        F.lit(0).alias("tok_idx"),
-        F.lit("").alias("tok"),
-        F.when(F.col("__gdir"), F.lit("D")).otherwise(F.lit("bad")).alias("kind"),
-    )
-    body = base.where(~F.col("__dir"))
-    leftover = F.regexp_replace(F.col("line"), TOKEN + r"|\s+", "")
-    bad_lines = body.where(leftover != "").select(
-        "file_path", "line_no", F.lit(-1).alias("tok_idx"), F.lit("").alias("tok"), F.lit("bad").alias("kind")
-    )
-    exploded = body.select(
-        "file_path", "line_no", F.posexplode(F.regexp_extract_all("line", F.lit(TOKEN), F.lit(0))).alias("tok_idx", "tok")
-    ).where(~F.col("tok").startswith("#"))
     t = F.col("tok")
     first = F.substring(t, 1, 1)
     kind = (
-        F.when(first == "<", "iri")
+        F.when(t == "\u0000D", "D")
+        .when(t == "\u0000bad", "bad")
+        .when(first == "<", "iri")
         .when((first == '"') | (first == "'"), "lit")
         .when(t.startswith("_:"), "bnode")
         .when(t.isin(".", ";", ","), t)
@@ -130,16 +122,16 @@ def _tokens(lines: DataFrame) -> DataFrame:
         .when(t.rlike(r"\A" + NUMBER + r"\z"), "num")
         .otherwise("pname")
     )
-    tokens = exploded.select("file_path", "line_no", "tok_idx", "tok", kind.alias("kind"))
-    return tokens.unionByName(directive_tokens).unionByName(bad_lines).withColumn(
-        "__chunk", F.floor(F.col("line_no") / F.lit(CHUNK_LINES)).cast("bigint")
+    return exploded.select(
+        "file_path", "line_no", "tok_idx", "tok", kind.alias("kind"),
+        F.floor(F.col("line_no") / F.lit(CHUNK_LINES)).cast("bigint").alias("__chunk"),
     )
 
 
 def _resolve(tokens: DataFrame, lines: DataFrame) -> DataFrame:
     """Resolve prefixed names (terms and literal datatypes) against their file's declarations."""
     t = F.col("tok")
-    lit_dt_pname = F.regexp_extract(t, _LITERAL_PARTS, 5)
+    lit_dt_pname = F.when(F.col("kind") == "lit", F.regexp_extract(t, _LITERAL_PARTS, 5))
     pn = F.when(F.col("kind") == "pname", t).when(
         (F.col("kind") == "lit") & (lit_dt_pname != ""), lit_dt_pname
     )
@@ -162,9 +154,10 @@ def _resolve(tokens: DataFrame, lines: DataFrame) -> DataFrame:
 def _term_value(df: DataFrame) -> DataFrame:
     t = F.col("tok")
     k = F.col("kind")
+    is_lit = k == "lit"
     lexical = unescape_string(F.regexp_extract(t, _LITERAL_PARTS, 2))
-    lang = F.nullif(F.regexp_extract(t, _LITERAL_PARTS, 3), F.lit(""))
-    dt_iri = F.nullif(F.regexp_extract(t, _LITERAL_PARTS, 4), F.lit(""))
+    lang = F.when(is_lit, F.nullif(F.regexp_extract(t, _LITERAL_PARTS, 3), F.lit("")))
+    dt_iri = F.when(is_lit, F.nullif(F.regexp_extract(t, _LITERAL_PARTS, 4), F.lit("")))
     num_dt = (
         F.when(t.rlike(_INTEGER), F.lit(vocab.XSD_NS + "integer"))
         .when(t.rlike(_DECIMAL), F.lit(vocab.XSD_NS + "decimal"))
@@ -272,7 +265,14 @@ def quarantine_turtle_files(lines: DataFrame, files: DataFrame | Sequence[str] |
 
 def scan_turtle_with_errors(lines: DataFrame, files: DataFrame | Sequence[str] | None = None):
     """(triples, errors): the triples of the valid files and the per-file error table."""
-    parsed = _parse(files_lines(lines, files))
+    # Both the triples and the per-file error table read the parse; ending it in
+    # one exchange lets the plan compute it once and reuse the shuffle output.
+    parsed = (
+        _parse(files_lines(lines, files))
+        .select("file_path", "line_no", "tok_idx", "kind", "__err", "__role", "__subj", "__verb",
+                "__val", "__vkind", "__vdt", "__vlang")
+        .repartition("file_path", "line_no")
+    )
     errors = _file_errors(parsed)
     triples = parsed.where((F.col("__role") == "O") & F.col("__subj").isNotNull() & F.col("__verb").isNotNull())
     triples = triples.join(errors.select("file_path"), "file_path", "left_anti").select(
@@ -397,10 +397,11 @@ def _regular(lines: DataFrame):
         .groupBy("file_path")
         .agg(F.min("line_no").cast("bigint").alias("line_no"))
     )
+    head = F.col("form") == "H"
     triples = scanned.where(stmt).select(
         "file_path",
-        F.col("__sp.s").alias("s"),
-        F.col("__sp.p").alias("p"),
+        F.when(head, F.col("__s_v")).otherwise(F.col("__sp.s")).alias("s"),
+        F.when(head, F.col("__p_v")).otherwise(F.col("__sp.p")).alias("p"),
         F.col("__o_v").alias("o"),
     )
     return triples, errors
