@@ -113,11 +113,11 @@ class RecordedService:
         self.clock_seconds += seconds
 
 
-Transport = Callable[[str], tuple[int | None, str | None]]
+Transport = Callable[[str, int], tuple[int | None, str | None]]
 
 
 def _urllib_transport(url_template: str, timeout: float) -> Transport:
-    def get(key: str):
+    def get(key: str, attempt: int):
         import urllib.error
         import urllib.request
 
@@ -137,7 +137,7 @@ def _urllib_transport(url_template: str, timeout: float) -> Transport:
 class HttpService:
     """Live lookups: one GET per key and attempt, sent from the executors.
 
-    ``transport(key) -> (http_status, body)`` is injectable for tests; the
+    ``transport(key, attempt) -> (http_status, body)`` is injectable for tests; the
     default sends the request with a timeout and reports network failures as
     ``(None, message)``.  ``concurrency`` partitions bound the parallel requests.
     """
@@ -158,7 +158,7 @@ class HttpService:
                 statuses, bodies = [], []
                 for key in batch["inchikey"]:
                     try:
-                        status, body = send(key)
+                        status, body = send(key, n)
                     except Exception as err:
                         status, body = None, str(err)
                     statuses.append(status)

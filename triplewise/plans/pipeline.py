@@ -280,12 +280,13 @@ def build_release(t: Tables, root: str, release: str | None = None, pv: str | No
     out_dir = release_dir(root, release, database)
     run_id = run_id or uuid.uuid4().hex[:12]
     state = f"{root.rstrip('/')}/forum/DiseaseChem/{database}/_runs/{release}/{run_id}"
-    kept_pairs = f"{state}/pairs"
+    attempt = uuid.uuid4().hex[:12]
+    kept_pairs = f"{state}/attempt-{attempt}/pairs"
     G.distinct_pairs(extract_pairs(t, release, pv, predicates)).write.mode("overwrite").parquet(kept_pairs)
     pairs = spark.read.parquet(kept_pairs)
     outcomes = kept_lookups(spark, pairs.select("inchikey"), service or lookup_service(t), policy, f"{state}/lookups")
     classified = C.classify_pairs(pairs, outcomes)
-    kept_classified = f"{state}/classified"
+    kept_classified = f"{state}/attempt-{attempt}/classified"
     classified.write.mode("overwrite").parquet(kept_classified)
     classified = spark.read.parquet(kept_classified)
     graphs = class_graphs(classified)
