@@ -25,7 +25,7 @@ STATEMENT = (
     + r"(" + IRI + r"|" + BNODE + r"|" + LITERAL + r")" + _WS + r"\." + _WS + r"(?:#[^\r\n]*)?\r?\z"
 )
 BLANK_OR_COMMENT = r"\A[ \t]*(?:#[^\n]*)?\r?\z"
-_LITERAL_PARTS = r"\A\"(.*)\"(?:@(" + LANGTAG[1:] + r")|\^\^<(.*)>)?\z"
+_LITERAL_PARTS = r"(?s)\A\"(.*)\"(?:@(" + LANGTAG[1:] + r")|\^\^<(.*)>)?\z"
 
 TRIPLE_FIELDS = [
     T.StructField("s", T.StringType()),

@@ -55,7 +55,7 @@ TOKEN = "|".join([IRIREF, LITERAL, BNODE, PNAME, NUMBER, KEYWORD, PUNCT, COMMENT
 DIRECTIVE_START = r"\A\s*(?:@|(?i:PREFIX|BASE)(?:\s|\z))"
 PREFIX_AT = r"\A\s*@prefix\s+(" + PN_PREFIX + r"?):\s*<([^\x00-\x20<>\"{}|^`\\]*)>\s*\.\s*(?:#[^\r\n]*)?\s*\z"
 PREFIX_SPARQL = r"\A\s*(?i:PREFIX)\s+(" + PN_PREFIX + r"?):\s*<([^\x00-\x20<>\"{}|^`\\]*)>\s*(?:#[^\r\n]*)?\s*\z"
-_LITERAL_PARTS = r"\A([\"'])(.*)\1(?:@(" + LANGTAG[1:] + r")|\^\^(?:<([^>]*)>|(" + PNAME + r")))?\z"
+_LITERAL_PARTS = r"(?s)\A([\"'])(.*)\1(?:@(" + LANGTAG[1:] + r")|\^\^(?:<([^>]*)>|(" + PNAME + r")))?\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?[0-9]*\.[0-9]+\z"
 
