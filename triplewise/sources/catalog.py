@@ -106,3 +106,46 @@ def list_release_files(files: DataFrame, dataset: str, release: str, pattern: st
         .agg(F.max("is_dir").alias("is_dir"))
         .where(F.col("path").rlike(r"\A(?:" + pattern + r")\z"))
     )
+
+
+# Reference SQL (DuckDB) of the catalog over the default dataset folders.
+RELEASE_CATALOG_SQL = """
+with data as (
+  select path, size_bytes, modified from release_files
+  where size_bytes > 0 and not regexp_matches(regexp_extract(path, '[^/]*$'), '^[_.]')
+), ds(dataset) as (
+  values ('/rdf/forum/DiseaseChem/PMID_CID'), ('/rdf/forum/DiseaseChem/ClassyFire'),
+         ('/rdf/forum/DiseaseChem/MeSH_CID'), ('/rdf/pubchem/void'), ('/rdf/pubchem/inchikey'),
+         ('/rdf/pubchem/reference'), ('/rdf/pubchem/compound')
+), rel as (
+  select dataset, substr(path, length(dataset) + 2) as rest, size_bytes, modified
+  from data join ds on starts_with(path, dataset || '/')
+)
+select dataset, split_part(rest, '/', 1) as release, count(*)::bigint as files,
+       sum(size_bytes)::bigint as bytes, max(modified)::timestamp as modified
+from rel where contains(rest, '/') and split_part(rest, '/', 1) <> ''
+group by 1, 2
+"""
+
+# Reference SQL (DuckDB): newest release per dataset, ties broken by the greatest name.
+LATEST_RELEASE_SQL = (
+    "with c as (" + RELEASE_CATALOG_SQL + ") "
+    "select dataset, arg_max(release, (modified, release)) as release, max(modified) as modified "
+    "from c group by dataset"
+)
+
+# Reference SQL (DuckDB): shard files directly in the 2025-06 key release.
+LIST_KEY_SHARD_FILES_SQL = r"""
+with data as (
+  select path from release_files
+  where size_bytes > 0 and not regexp_matches(regexp_extract(path, '[^/]*$'), '^[_.]')
+    and starts_with(path, '/rdf/pubchem/inchikey/2025-06/')
+), child as (
+  select '/rdf/pubchem/inchikey/2025-06/' || split_part(substr(path, 31), '/', 1) as path,
+         contains(substr(path, 31), '/') as is_dir
+  from data
+)
+select path, bool_or(is_dir) as is_dir from child
+where regexp_full_match(path, '.*/pc_inchikey2compound_[0-9]+\.ttl')
+group by path
+"""

@@ -96,3 +96,32 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
         F.col("line_no").cast("bigint").alias("line_no"),
         "line",
     )
+
+
+# Reference SQL (DuckDB, RE2 syntax): link lines that are neither a statement nor blank or a comment.
+_SQL_IRI = r'<(?:[^\x00-\x20<>"{}|^`\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*>'
+_SQL_BNODE = r"_:[\pL\pN_](?:[\pL\pN_.\-·]*[\pL\pN_\-·])?"
+_SQL_LIT = r'"(?:[^"\\\n\r]|\\[tbnrf"' + "'" + r'\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*"(?:@[a-zA-Z]+(?:-[a-zA-Z0-9]+)*|\^\^' + _SQL_IRI + r")?"
+_SQL_STATEMENT = (
+    r"^[ \t]*(?:" + _SQL_IRI + "|" + _SQL_BNODE + r")[ \t]*" + _SQL_IRI + r"[ \t]*(?:" + _SQL_IRI + "|"
+    + _SQL_BNODE + "|" + _SQL_LIT + r")[ \t]*\.[ \t]*(?:#[^\r\n]*)?\r?$"
+)
+QUARANTINE_LINK_LINES_SQL = (
+    "select line_id, file_path, line_no, line from link_lines "
+    "where not regexp_full_match(line, '" + _SQL_STATEMENT.replace("'", "''") + "', 's') "
+    "and not regexp_full_match(line, '" + r"[ \t]*(?:#[^\n]*)?\r?" + "', 's')"
+)
+
+# Reference SQL (DuckDB): the 20 compounds discussed by most articles of release 2025-05 (IRI objects).
+TOP_DISCUSSED_COMPOUNDS_SQL = (
+    "with st as (select regexp_extract(line, '" + _SQL_STATEMENT.replace("'", "''").replace(
+        r"^[ \t]*(?:", r"^[ \t]*(", 1) + "', 1) as s_term, line from link_lines "
+    "where starts_with(file_path, '/rdf/forum/DiseaseChem/PMID_CID/2025-05/') "
+    "and regexp_full_match(line, '" + _SQL_STATEMENT.replace("'", "''") + "', 's')), "
+    "parts as (select s_term, regexp_extract(line, '" + (r"(<[^>]*>)[ \t]*(<[^>]*>)[ \t]*\.[ \t]*(?:#[^\r\n]*)?\r?$") + "', 1) as p_term, "
+    "regexp_extract(line, '" + (r"(<[^>]*>)[ \t]*\.[ \t]*(?:#[^\r\n]*)?\r?$") + "', 1) as o_term from st), "
+    "d as (select distinct s_term, o_term from parts where p_term = '<http://purl.org/spar/cito/discusses>' and o_term <> ''), "
+    "c as (select substr(o_term, 2, length(o_term) - 2) as cid, count(*)::bigint as articles from d group by 1) "
+    "select (row_number() over (order by articles desc, cid))::int as rank, cid, articles from c "
+    "order by articles desc, cid limit 20"
+)
