@@ -60,9 +60,16 @@ def test_lists_prefix_scope_and_redeclaration(spark):
     assert any(p == brute.RDF_TYPE for (_, s, p, *_r) in got)
 
 
+# A made-up statement spread one term per line.
+SPREAD = ["<http://s>", "<http://p>", "<http://o> ;", "<http://p2>", "<http://o2> ,", "<http://o3> .",
+          "<http://s2>", "a", "<http://T> ."]
+
+
 def test_chunk_boundaries_do_not_change_results(spark, monkeypatch):
-    lines = _file(spark, {"/f.ttl": DOC, "/g.ttl": DOC[:9]})
+    lines = _file(spark, {"/f.ttl": DOC, "/g.ttl": DOC[:9], "/h.ttl": SPREAD})
     whole = _bag(TT.scan_turtle(lines))
+    expected = Counter(("/h.ttl",) + t for t in brute.parse_turtle_file(SPREAD))
+    assert Counter({k: v for k, v in whole.items() if k[0] == "/h.ttl"}) == expected
     for size in (1, 2, 3, 5):
         monkeypatch.setattr(TT, "CHUNK_LINES", size)
         assert _bag(TT.scan_turtle(lines)) == whole

@@ -6,7 +6,7 @@ trailing text).  The fields themselves are read natively with ``from_json``, one
 call per field so that a malformed field cannot affect the other.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,6 +38,38 @@ def is_valid_json(body: Column) -> Column:
     return _json_validity_udf()(body)
 
 
+def with_json_validity(df: DataFrame, body: str = "body", out: str = "valid") -> DataFrame:
+    """``df`` plus a boolean column ``out``: is ``body`` exactly one valid JSON value.
+
+    Runs as ``mapInPandas`` over Arrow batches.  Being a whole-relation step, it
+    also keeps Catalyst from moving filters on the flag below the check.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType(df.schema.fields + [T.StructField(out, T.BooleanType(), False)])
+
+    def flag(batches):
+        import json
+
+        def reject_constant(name):
+            raise ValueError(name)
+
+        def check(text):
+            if text is None:
+                return False
+            try:
+                json.loads(text, parse_constant=reject_constant)
+            except (ValueError, RecursionError):
+                return False
+            return True
+
+        for batch in batches:
+            batch[out] = batch[body].map(check).astype("bool")
+            yield batch
+
+    return df.mapInPandas(flag, schema)
+
+
 def json_direct_parent(body: Column) -> Column:
     """``direct_parent.chemont_id`` of a top-level object; NULL on any problem.
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triplewise import vocab
-from triplewise.functions.json_fields import is_valid_json
+from triplewise.functions.json_fields import is_valid_json, with_json_validity
 from triplewise.session import checkpoint_root, kept_table
 
 OUTCOME_SCHEMA = T.StructType(
@@ -95,15 +95,11 @@ class RecordedService:
 
     def answers(self) -> DataFrame:
         """One answer per (inchikey, attempt), as a partial-then-final aggregation."""
-        best = F.max_by(
-            F.struct("http_status", "body"), F.struct("requested_at", "exchange_id")
-        )
-        return self.exchanges.groupBy("inchikey", "attempt").agg(best.alias("__a")).select(
-            "inchikey",
-            F.col("attempt").cast("int").alias("attempt"),
-            F.col("__a.http_status").cast("int").alias("http_status"),
-            F.col("__a.body").alias("body"),
-        )
+        rank = F.struct("requested_at", "exchange_id")
+        return self.exchanges.groupBy("inchikey", "attempt").agg(
+            F.max_by("http_status", rank).cast("int").alias("http_status"),
+            F.max_by("body", rank).alias("body"),
+        ).select("inchikey", F.col("attempt").cast("int").alias("attempt"), "http_status", "body")
 
     def attempt(self, keys: DataFrame, n: int) -> DataFrame:
         answered = self.answers().where(F.col("attempt") == n).drop("attempt")
@@ -174,10 +170,11 @@ class HttpService:
 
 
 def _judged(answers: DataFrame, policy: RetryPolicy) -> DataFrame:
-    return answers.withColumn(
+    flagged = with_json_validity(answers, "body", "__valid")
+    return flagged.withColumn(
         "outcome",
-        attempt_outcome(F.col("http_status"), F.col("body"), is_valid_json(F.col("body")), policy.not_found_markers),
-    )
+        attempt_outcome(F.col("http_status"), F.col("body"), F.col("__valid"), policy.not_found_markers),
+    ).drop("__valid")
 
 
 def lookup_outcomes_recorded(keys: DataFrame, service: RecordedService, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
@@ -191,13 +188,17 @@ def lookup_outcomes_recorded(keys: DataFrame, service: RecordedService, policy:
     answers = service.answers().where(F.col("attempt").between(1, policy.max_attempts))
     answers = answers.join(keys, "inchikey", "left_semi")
     judged = _judged(answers, policy).where(F.col("outcome") != "retry")
-    first = judged.groupBy("inchikey").agg(F.min(F.struct("attempt", "outcome", "body")).alias("__f"))
+    first = judged.groupBy("inchikey").agg(
+        F.min("attempt").alias("__attempt"),
+        F.min_by("outcome", "attempt").alias("__outcome"),
+        F.min_by("body", "attempt").alias("__body"),
+    )
     out = keys.join(first, "inchikey", "left")
     return out.select(
         "inchikey",
-        F.coalesce(F.col("__f.outcome"), F.lit("failed")).alias("status"),
-        F.coalesce(F.col("__f.attempt"), F.lit(policy.max_attempts)).cast("int").alias("attempts"),
-        F.when(F.col("__f.outcome") == "ok", F.col("__f.body")).alias("body"),
+        F.coalesce(F.col("__outcome"), F.lit("failed")).alias("status"),
+        F.coalesce(F.col("__attempt"), F.lit(policy.max_attempts)).cast("int").alias("attempts"),
+        F.when(F.col("__outcome") == "ok", F.col("__body")).alias("body"),
     )
 
 
@@ -293,8 +294,9 @@ def validate_responses(exchanges: DataFrame) -> DataFrame:
 
     from triplewise.functions.json_fields import json_alternative_parents, json_direct_parent
 
+    exchanges = with_json_validity(exchanges, "body", "__valid")
     status = F.col("http_status")
-    valid = is_valid_json(F.col("body"))
+    valid = F.col("__valid")
     d = json_direct_parent(F.col("body"))
     a = json_alternative_parents(F.col("body"))
     kind = (

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplewise import vocab
-from triplewise.functions.json_fields import json_alternative_parents, json_direct_parent
+from triplewise.functions.json_fields import json_alternative_parents, json_direct_parent, with_json_validity
 from triplewise.functions.terms import class_id_to_iri, mint_compound_iri, render_nt, strip_namespace, subject_kind
 from triplewise.operators import classify as C
 from triplewise.operators import graph as G
@@ -389,15 +389,15 @@ def validate_responses(spark, tables_dir) -> DataFrame:
 
 def json_direct_parent_job(spark, tables_dir) -> DataFrame:
     """Direct class id of each valid recorded answer."""
-    ex = _t(spark, tables_dir).lookup_responses
-    ok = ex.where((F.col("http_status") == 200) & L.is_valid_json(F.col("body")))
+    ex = with_json_validity(_t(spark, tables_dir).lookup_responses, "body", "valid")
+    ok = ex.where((F.col("http_status") == 200) & F.col("valid"))
     return ok.select(F.col("exchange_id").cast("bigint"), json_direct_parent(F.col("body")).alias("direct_parent"))
 
 
 def json_alternative_parents_job(spark, tables_dir) -> DataFrame:
     """Alternative class ids of each valid recorded answer, all or nothing."""
-    ex = _t(spark, tables_dir).lookup_responses
-    ok = ex.where((F.col("http_status") == 200) & L.is_valid_json(F.col("body")))
+    ex = with_json_validity(_t(spark, tables_dir).lookup_responses, "body", "valid")
+    ok = ex.where((F.col("http_status") == 200) & F.col("valid"))
     return ok.select(F.col("exchange_id").cast("bigint"),
                      json_alternative_parents(F.col("body")).alias("alternative_parents"))
 

@@ -190,35 +190,128 @@ def _term_value(df: DataFrame) -> DataFrame:
     )
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    """Token stream with roles, subjects, verbs and an error flag per token."""
-    order = ["line_no", "tok_idx"]
-    tokens = _resolve(_tokens(lines), lines)
+def _role(open_kind, ts):
+    return (
+        F.when(open_kind == ".", F.when(ts == 0, "S").when(ts == 1, "V").when(ts == 2, "O"))
+        .when(open_kind == ";", F.when(ts == 0, "V").when(ts == 1, "O"))
+        .when(open_kind == ",", F.when(ts == 0, "O"))
+    )
+
+
+def _chunk_states(local: DataFrame) -> DataFrame:
+    """Parser state entering each chunk, from one summary row per chunk.
+
+    Per chunk: term count, last punctuation (and the terms before it), the
+    last subject and verb known locally, and the first two terms before the
+    chunk's first punctuation.  Scanning these rows in chunk order gives the
+    punctuation open at the chunk start, the terms since, and the subject and
+    verb in effect.
+    """
     k = F.col("kind")
     is_term = k.isin(*_TERM_KINDS)
     is_stop = k.isin(".", ";", ",", "D")
-    counted = running_sum(tokens, ["file_path"], "__chunk", order, {"__T": is_term.cast("long")})
-    stopped = carry_forward(
-        counted,
-        ["file_path"],
+    head = F.col("__P").isNull()
+    pos = F.struct("line_no", "tok_idx")
+    summary = local.groupBy("file_path", "__chunk").agg(
+        F.count(F.when(is_term, F.lit(1))).alias("n_terms"),
+        F.max(F.when(is_stop, F.struct(pos.alias("at"), k.alias("k"), F.col("__T").alias("t")))).alias("last_stop"),
+        F.max(F.when(~head & (F.col("__role") == "S"), F.struct(pos.alias("at"), F.col("__val").alias("v")))).alias("body_s"),
+        F.max(F.when(~head & (F.col("__role") == "V"), F.struct(pos.alias("at"), F.col("__val").alias("v")))).alias("body_v"),
+        F.max(F.when(head & is_term & (F.col("__T") == 0), F.col("__val"))).alias("term0"),
+        F.max(F.when(head & is_term & (F.col("__T") == 1), F.col("__val"))).alias("term1"),
+        F.max(F.struct(pos.alias("at"), k.alias("k"))).alias("last_tok"),
+    )
+    before = Window.partitionBy("file_path").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    step1 = summary.select(
+        "*",
+        F.coalesce(F.sum("n_terms").over(before), F.lit(0)).alias("offset"),
+    )
+    step2 = step1.select(
+        "*",
+        F.last(
+            F.when(F.col("last_stop").isNotNull(),
+                   F.struct(F.col("last_stop.k").alias("k"), (F.col("offset") + F.col("last_stop.t")).alias("t"))),
+            ignorenulls=True,
+        ).over(before).alias("stop_in"),
+    )
+    open_in = F.coalesce(F.col("stop_in.k"), F.lit("."))
+    open_in = F.when(open_in == "D", F.lit(".")).otherwise(open_in)
+    ts_in = F.col("offset") - F.coalesce(F.col("stop_in.t"), F.lit(0))
+    step3 = step2.select("*", open_in.alias("open_in"), ts_in.alias("ts_in"))
+    boundary = (F.col("open_in") == ".") & (F.col("ts_in") == 0)
+    head_s = F.when(boundary, F.col("term0"))
+    head_v = (
+        F.when(boundary, F.col("term1"))
+        .when((F.col("open_in") == ".") & (F.col("ts_in") == 1), F.col("term0"))
+        .when((F.col("open_in") == ";") & (F.col("ts_in") == 0), F.col("term0"))
+    )
+    step4 = step3.select(
+        "*",
+        head_s.alias("head_s"),
+        head_v.alias("head_v"),
+        F.coalesce(F.col("body_s.v"), head_s).alias("__s_final"),
+        F.coalesce(F.col("body_v.v"), head_v).alias("__v_final"),
+    )
+    return step4.select(
+        "file_path",
         "__chunk",
-        order,
-        {"__P": F.when(is_stop, F.struct(k.alias("k"), F.col("__T").alias("t")))},
+        "open_in",
+        "ts_in",
+        "head_s",
+        "head_v",
+        F.last("__s_final", ignorenulls=True).over(before).alias("subj_in"),
+        F.last("__v_final", ignorenulls=True).over(before).alias("verb_in"),
+        "last_tok",
     )
-    open_kind = F.coalesce(F.col("__P.k"), F.lit("."))
-    open_kind = F.when(open_kind == "D", F.lit(".")).otherwise(open_kind)
-    ts = F.col("__T") - F.coalesce(F.col("__P.t"), F.lit(0))
-    role = (
-        F.when(open_kind == ".", F.when(ts == 0, "S").when(ts == 1, "V").when(ts == 2, "O"))
-        .when(open_kind == ";", F.when(ts == 0, "V").when(ts == 1, "O"))
-        .when(open_kind == ",", F.when(ts == 0, "O"))
+
+
+def _parse(lines: DataFrame):
+    """Token stream with roles, subjects, verbs and an error flag; plus per-chunk states.
+
+    One shuffle by (file, chunk); the windows below share its partitioning and
+    ordering.  Tokens before a chunk's first punctuation take the state
+    entering the chunk from :func:`_chunk_states`.
+    """
+    order = ["line_no", "tok_idx"]
+    tokens = _term_value(_resolve(_tokens(lines), lines))
+    k = F.col("kind")
+    is_term = k.isin(*_TERM_KINDS)
+    is_stop = k.isin(".", ";", ",", "D")
+    w = Window.partitionBy("file_path", "__chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    step1 = tokens.withColumn("__T", F.coalesce(F.sum(is_term.cast("long")).over(w), F.lit(0)))
+    step2 = step1.withColumn(
+        "__P", F.last(F.when(is_stop, F.struct(k.alias("k"), F.col("__T").alias("t"))), ignorenulls=True).over(w)
     )
-    complete = ((open_kind == ".") & (ts == 3)) | ((open_kind == ";") & (ts == 2)) | ((open_kind == ",") & (ts == 1))
-    after_semicolon = (open_kind == ";") & (ts == 0)
-    staged = _term_value(stopped).withColumn("__open", open_kind).withColumn("__ts", ts).withColumn(
-        "__role", F.when(is_term, role)
+    local_open = F.when(F.col("__P.k") == "D", F.lit(".")).otherwise(F.col("__P.k"))
+    local_ts = F.col("__T") - F.col("__P.t")
+    step3 = step2.withColumn("__role", F.when(is_term & F.col("__P").isNotNull(), _role(local_open, local_ts)))
+    r = F.col("__role")
+    local = step3.select(
+        "*",
+        F.last(F.when(r == "S", F.col("__val")), ignorenulls=True).over(w).alias("__ls"),
+        F.last(F.when(r == "V", F.col("__val")), ignorenulls=True).over(w).alias("__lv"),
+    )
+    states = _chunk_states(local)
+    joined = local.join(states, ["file_path", "__chunk"], "inner")
+    head = F.col("__P").isNull()
+    open_kind = F.when(head, F.col("open_in")).otherwise(local_open)
+    ts = F.when(head, F.col("ts_in") + F.col("__T")).otherwise(local_ts)
+    role = F.when(is_term, _role(open_kind, ts))
+    staged = joined.select(
+        *[c for c in local.columns if c not in ("__role",)],
+        open_kind.alias("__open"),
+        ts.alias("__ts"),
+        role.alias("__role"),
+        F.coalesce(F.col("__ls"), F.col("head_s"), F.col("subj_in")).alias("__subj_v"),
+        F.coalesce(F.col("__lv"), F.col("head_v"), F.col("verb_in")).alias("__verb"),
     )
     r = F.col("__role")
+    complete = (
+        ((F.col("__open") == ".") & (F.col("__ts") == 3))
+        | ((F.col("__open") == ";") & (F.col("__ts") == 2))
+        | ((F.col("__open") == ",") & (F.col("__ts") == 1))
+    )
+    after_semicolon = (F.col("__open") == ";") & (F.col("__ts") == 0)
     error = (
         (k == "bad")
         | (is_term & r.isNull())
@@ -230,26 +323,18 @@ def _parse(lines: DataFrame) -> DataFrame:
         | ((k == "D") & ~((F.col("__open") == ".") & (F.col("__ts") == 0)))
         | F.col("__unres")
     )
-    staged = staged.withColumn("__err", error)
-    return carry_forward(
-        staged,
-        ["file_path"],
-        "__chunk",
-        order,
-        {
-            "__subj": F.when(r == "S", F.struct(F.col("__val").alias("v"), F.col("__vkind").alias("k"))),
-            "__verb": F.when(r == "V", F.col("__val")),
-        },
+    subj_kind = F.when(F.col("__subj_v").startswith("_:"), F.lit("bnode")).otherwise(F.lit("iri"))
+    parsed = staged.withColumn("__err", error).withColumn(
+        "__subj", F.struct(F.col("__subj_v").alias("v"), subj_kind.alias("k"))
     )
+    return parsed, states
 
 
-def _file_errors(parsed: DataFrame) -> DataFrame:
+def _file_errors(parsed: DataFrame, states: DataFrame) -> DataFrame:
     token_errors = parsed.where(F.col("__err")).groupBy("file_path").agg(F.min("line_no").alias("line_no"))
-    last = parsed.groupBy("file_path").agg(
-        F.max(F.struct("line_no", "tok_idx", "kind")).alias("__last")
-    )
-    eof_errors = last.where(~F.col("__last.kind").isin(".", "D")).select(
-        "file_path", F.col("__last.line_no").alias("line_no")
+    last = states.groupBy("file_path").agg(F.max("last_tok").alias("__last"))
+    eof_errors = last.where(~F.col("__last.k").isin(".", "D")).select(
+        "file_path", F.col("__last.at.line_no").alias("line_no")
     )
     return (
         token_errors.unionByName(eof_errors)
@@ -260,21 +345,14 @@ def _file_errors(parsed: DataFrame) -> DataFrame:
 
 def quarantine_turtle_files(lines: DataFrame, files: DataFrame | Sequence[str] | None = None) -> DataFrame:
     """Files that are not valid Turtle, with the first line where no valid continuation exists."""
-    return _file_errors(_parse(files_lines(lines, files)))
+    return _file_errors(*_parse(files_lines(lines, files)))
 
 
 def scan_turtle_with_errors(lines: DataFrame, files: DataFrame | Sequence[str] | None = None):
     """(triples, errors): the triples of the valid files and the per-file error table."""
-    # Both the triples and the per-file error table read the parse; ending it in
-    # one exchange lets the plan compute it once and reuse the shuffle output.
-    parsed = (
-        _parse(files_lines(lines, files))
-        .select("file_path", "line_no", "tok_idx", "kind", "__err", "__role", "__subj", "__verb",
-                "__val", "__vkind", "__vdt", "__vlang")
-        .repartition("file_path", "line_no")
-    )
-    errors = _file_errors(parsed)
-    triples = parsed.where((F.col("__role") == "O") & F.col("__subj").isNotNull() & F.col("__verb").isNotNull())
+    parsed, states = _parse(files_lines(lines, files))
+    errors = _file_errors(parsed, states)
+    triples = parsed.where((F.col("__role") == "O") & F.col("__subj.v").isNotNull() & F.col("__verb").isNotNull())
     triples = triples.join(errors.select("file_path"), "file_path", "left_anti").select(
         "file_path",
         F.col("__subj.v").alias("s"),
