@@ -169,7 +169,7 @@ class HttpService:
         self.sleep(seconds)
 
 
-def _judged(answers: DataFrame, policy: RetryPolicy) -> DataFrame:
+def _with_outcome(answers: DataFrame, policy: RetryPolicy) -> DataFrame:
     flagged = with_json_validity(answers, "body", "__valid")
     return flagged.withColumn(
         "outcome",
@@ -187,8 +187,8 @@ def lookup_outcomes_recorded(keys: DataFrame, service: RecordedService, policy:
     keys = keys.select("inchikey").distinct()
     answers = service.answers().where(F.col("attempt").between(1, policy.max_attempts))
     answers = answers.join(keys, "inchikey", "left_semi")
-    judged = _judged(answers, policy).where(F.col("outcome") != "retry")
-    first = judged.groupBy("inchikey").agg(
+    rated = _with_outcome(answers, policy).where(F.col("outcome") != "retry")
+    first = rated.groupBy("inchikey").agg(
         F.min("attempt").alias("__attempt"),
         F.min_by("outcome", "attempt").alias("__outcome"),
         F.min_by("body", "attempt").alias("__body"),
@@ -220,9 +220,9 @@ def lookup_in_rounds(keys: DataFrame, service, policy: RetryPolicy = RetryPolicy
     for n in range(1, policy.max_attempts + 1):
         if n > 1:
             service.wait(policy.pause_seconds)
-        judged = _judged(service.attempt(pending, n), policy)
+        rated = _with_outcome(service.attempt(pending, n), policy)
         last = n == policy.max_attempts
-        done = judged.where((F.col("outcome") != "retry") | F.lit(last)).select(
+        done = rated.where((F.col("outcome") != "retry") | F.lit(last)).select(
             "inchikey",
             final_status(F.col("outcome")).alias("status"),
             F.lit(n).cast("int").alias("attempts"),
@@ -233,7 +233,7 @@ def lookup_in_rounds(keys: DataFrame, service, policy: RetryPolicy = RetryPolicy
         if last:
             break
         pending = kept_table(
-            judged.where(F.col("outcome") == "retry").select("inchikey"), f"{state_dir}/pending-{n}"
+            rated.where(F.col("outcome") == "retry").select("inchikey"), f"{state_dir}/pending-{n}"
         )
         if not pending.limit(1).collect():
             break
