@@ -148,10 +148,10 @@ def approx_distinct_compounds(spark, tables_dir) -> DataFrame:
 def new_compounds_since_release(spark, tables_dir, new: str = LINKS, old: str = OLD_LINKS) -> DataFrame:
     """Objects of the new links release that the old one never mentions, with their article counts."""
     t = _t(spark, tables_dir)
-    new_t = P.link_triples(t, new)
+    new_pairs = P.link_triples(t, new).select("s", "o").distinct()
     old_o = P.link_triples(t, old).select("o").distinct()
-    fresh = new_t.join(old_o, "o", "left_anti")
-    return fresh.groupBy(F.col("o").alias("cid")).agg(F.count_distinct("s").cast("bigint").alias("articles"))
+    fresh = new_pairs.join(old_o, "o", "left_anti")
+    return fresh.groupBy(F.col("o").alias("cid")).agg(F.count(F.lit(1)).cast("bigint").alias("articles"))
 
 
 def _article_counts(triples: DataFrame) -> DataFrame:
@@ -340,10 +340,10 @@ def compounds_with_several_keys(spark, tables_dir, release: str = LINKS, key_rel
 def discussed_compounds_without_key(spark, tables_dir, release: str = LINKS, key_release: str = KEYS) -> DataFrame:
     """Compounds of interest that no listed shard pairs with a key, with their article counts."""
     t = _t(spark, tables_dir)
-    links = P.link_triples(t, release)
+    links = P.link_triples(t, release).select("s", "o").distinct()
     paired = P.shard_pairs(t, key_release).select(F.col("cid").alias("o")).distinct()
     orphan = links.join(paired, "o", "left_anti")
-    return orphan.groupBy(F.col("o").alias("cid")).agg(F.count_distinct("s").cast("bigint").alias("articles"))
+    return orphan.groupBy(F.col("o").alias("cid")).agg(F.count(F.lit(1)).cast("bigint").alias("articles"))
 
 
 # --- lookups ---------------------------------------------------------------

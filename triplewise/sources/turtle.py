@@ -353,7 +353,9 @@ def scan_turtle_with_errors(lines: DataFrame, files: DataFrame | Sequence[str] |
     parsed, states = _parse(files_lines(lines, files))
     errors = _file_errors(parsed, states)
     triples = parsed.where((F.col("__role") == "O") & F.col("__subj.v").isNotNull() & F.col("__verb").isNotNull())
-    triples = triples.join(errors.select("file_path"), "file_path", "left_anti").select(
+    # At most one row per input file, so broadcasting it is bounded by the file
+    # count; a shuffle by file_path instead would put each file in one task.
+    triples = triples.join(F.broadcast(errors.select("file_path")), "file_path", "left_anti").select(
         "file_path",
         F.col("__subj.v").alias("s"),
         F.col("__verb").alias("p"),
