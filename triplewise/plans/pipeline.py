@@ -8,6 +8,7 @@ rejects table and a provenance record.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 import uuid
 from collections.abc import Sequence
@@ -29,6 +30,8 @@ from triplewise.sources.manifest import EmptyShardListError, manifest_key_shards
 from triplewise.sources.ntriples import quarantine_lines, scan_ntriples
 from triplewise.sources.turtle import scan_turtle
 
+log = logging.getLogger(__name__)
+
 GRAPH_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in ("graph", "s", "p", "o")]
 )
@@ -94,9 +97,16 @@ def absent_shards(t: Tables, paths: Sequence[str]) -> DataFrame:
     return listed.join(present, "path", "left_anti")
 
 
-def scan_shards(t: Tables, pv: str) -> DataFrame:
-    """Turtle triples of exactly the shard files the manifest of ``pv`` lists."""
+def scan_shards(t: Tables, pv: str, report_absent: bool = True) -> DataFrame:
+    """Turtle triples of exactly the shard files the manifest of ``pv`` lists.
+
+    Listed shards without any line contribute nothing and are logged.
+    """
     paths = listed_shards(t, pv)
+    if report_absent:
+        absent = t.remember(("absent", pv), lambda: sorted(r["path"] for r in absent_shards(t, paths).collect()))
+        if absent:
+            log.warning("listed key shards not found: %s", ", ".join(absent))
     return scan_turtle(files_lines(t.key_shard_lines, paths))
 
 
@@ -295,6 +305,7 @@ def build_release(t: Tables, root: str, release: str | None = None, pv: str | No
     write_ntriples(direct, f"{out_dir}/{vocab.DIRECT_GRAPH}.ttl")
     write_ntriples(alt, f"{out_dir}/{vocab.ALTERNATIVE_GRAPH}.ttl")
     C.lookup_rejects(pairs, outcomes).write.mode("overwrite").parquet(f"{out_dir}/_rejects")
+    link_rejects(t, release).write.mode("overwrite").parquet(f"{out_dir}/_quarantine")
     prov = provenance_rows(graphs, release, pv, started_at)
     write_ntriples(provenance_triples(prov, job, out_dir).coalesce(1), f"{root.rstrip('/')}/prov/{job}-{release}.ttl")
     return ReleaseBuild(release, pv, pairs, outcomes, classified, graphs, started_at, out_dir)
