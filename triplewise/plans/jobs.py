@@ -200,19 +200,25 @@ def compounds_by_article_type(spark, tables_dir, release: str = LINKS, key_relea
 
 # --- Turtle shards ---------------------------------------------------------
 
+def turtle_lines(spark, tables_dir) -> DataFrame:
+    """All Turtle line tables together: key shards, article-type shards and manifests."""
+    t = _t(spark, tables_dir)
+    return t.key_shard_lines.unionByName(t.reference_type_lines).unionByName(t.manifest_lines)
+
+
 def file_prefixes(spark, tables_dir) -> DataFrame:
-    """Prefix declarations of every key shard file."""
-    return TT.file_prefixes(_t(spark, tables_dir).key_shard_lines)
+    """Prefix declarations of every Turtle file."""
+    return TT.file_prefixes(turtle_lines(spark, tables_dir))
 
 
 def scan_turtle(spark, tables_dir) -> DataFrame:
-    """All key shard files read as Turtle."""
-    return TT.scan_turtle(_t(spark, tables_dir).key_shard_lines)
+    """All Turtle files (key shards, article types, manifests) read as triples."""
+    return TT.scan_turtle(turtle_lines(spark, tables_dir))
 
 
 def quarantine_turtle_files(spark, tables_dir) -> DataFrame:
-    """Key shard files that are not valid Turtle, with the first offending line."""
-    return TT.quarantine_turtle_files(_t(spark, tables_dir).key_shard_lines)
+    """Turtle files that are not valid Turtle, with the first offending line."""
+    return TT.quarantine_turtle_files(turtle_lines(spark, tables_dir))
 
 
 def scan_regular_dump(spark, tables_dir) -> DataFrame:
