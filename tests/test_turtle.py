@@ -70,9 +70,18 @@ def test_chunk_boundaries_do_not_change_results(spark, monkeypatch):
     whole = _bag(TT.scan_turtle(lines))
     expected = Counter(("/h.ttl",) + t for t in brute.parse_turtle_file(SPREAD))
     assert Counter({k: v for k, v in whole.items() if k[0] == "/h.ttl"}) == expected
+    bad = _file(spark, {
+        "/b1.ttl": ["<http://s> <http://p>", "<http://o> ,", "."],
+        "/b2.ttl": ["<http://s>", "<http://p> <http://o> ;", "<http://p2> ."],
+        "/b3.ttl": ["<http://s> <http://p> <http://o> ;", "<http://p2> <http://o2>"],
+        "/ok.ttl": SPREAD,
+    })
+    bad_whole = sorted(tuple(r) for r in TT.quarantine_turtle_files(bad).collect())
+    assert bad_whole == [("/b1.ttl", 3), ("/b2.ttl", 3), ("/b3.ttl", 2)]
     for size in (1, 2, 3, 5):
         monkeypatch.setattr(TT, "CHUNK_LINES", size)
         assert _bag(TT.scan_turtle(lines)) == whole
+        assert sorted(tuple(r) for r in TT.quarantine_turtle_files(bad).collect()) == bad_whole
 
 
 def test_prefixes_do_not_cross_files(spark):

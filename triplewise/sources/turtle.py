@@ -198,6 +198,24 @@ def _role(open_kind, ts):
     )
 
 
+def _token_error(k, role, open_kind, ts, unresolved):
+    """Whether a token breaks the grammar, given the punctuation open before it and the terms since."""
+    is_term = k.isin(*_TERM_KINDS)
+    complete = ((open_kind == ".") & (ts == 3)) | ((open_kind == ";") & (ts == 2)) | ((open_kind == ",") & (ts == 1))
+    after_semicolon = (open_kind == ";") & (ts == 0)
+    return (
+        (k == "bad")
+        | (is_term & role.isNull())
+        | ((role == "S") & k.isin("lit", "a", "num", "bool"))
+        | ((role == "V") & ~k.isin("iri", "pname", "a"))
+        | ((role == "O") & (k == "a"))
+        | (k.isin(".", ";") & ~(complete | after_semicolon))
+        | ((k == ",") & ~complete)
+        | ((k == "D") & ~((open_kind == ".") & (ts == 0)))
+        | unresolved
+    )
+
+
 def _chunk_states(local: DataFrame) -> DataFrame:
     """Parser state entering each chunk, from one summary row per chunk.
 
@@ -220,6 +238,10 @@ def _chunk_states(local: DataFrame) -> DataFrame:
         F.max(F.when(head & is_term & (F.col("__T") == 0), F.col("__val"))).alias("term0"),
         F.max(F.when(head & is_term & (F.col("__T") == 1), F.col("__val"))).alias("term1"),
         F.max(F.struct(pos.alias("at"), k.alias("k"))).alias("last_tok"),
+        F.min(F.when(~head & F.col("__err_local"), F.col("line_no"))).alias("body_err"),
+        F.collect_list(
+            F.when(head, F.struct("line_no", k.alias("k"), F.col("__T").alias("t"), F.col("__unres").alias("u")))
+        ).alias("head_toks"),
     )
     before = Window.partitionBy("file_path").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     step1 = summary.select(
@@ -252,6 +274,13 @@ def _chunk_states(local: DataFrame) -> DataFrame:
         F.coalesce(F.col("body_s.v"), head_s).alias("__s_final"),
         F.coalesce(F.col("body_v.v"), head_v).alias("__v_final"),
     )
+    def head_error(x):
+        ts = F.col("ts_in") + x["t"]
+        kind = x["k"]
+        role = F.when(kind.isin(*_TERM_KINDS), _role(F.col("open_in"), ts))
+        return F.when(_token_error(kind, role, F.col("open_in"), ts, x["u"]), x["line_no"])
+
+    head_err = F.array_min(F.filter(F.transform(F.col("head_toks"), head_error), lambda v: v.isNotNull()))
     return step4.select(
         "file_path",
         "__chunk",
@@ -259,6 +288,7 @@ def _chunk_states(local: DataFrame) -> DataFrame:
         "ts_in",
         "head_s",
         "head_v",
+        F.least(F.col("body_err"), head_err).alias("err_line"),
         F.last("__s_final", ignorenulls=True).over(before).alias("subj_in"),
         F.last("__v_final", ignorenulls=True).over(before).alias("verb_in"),
         "last_tok",
@@ -290,6 +320,7 @@ def _parse(lines: DataFrame):
         "*",
         F.last(F.when(r == "S", F.col("__val")), ignorenulls=True).over(w).alias("__ls"),
         F.last(F.when(r == "V", F.col("__val")), ignorenulls=True).over(w).alias("__lv"),
+        _token_error(k, r, local_open, local_ts, F.col("__unres")).alias("__err_local"),
     )
     states = _chunk_states(local)
     joined = local.join(states, ["file_path", "__chunk"], "inner")
@@ -305,24 +336,7 @@ def _parse(lines: DataFrame):
         F.coalesce(F.col("__ls"), F.col("head_s"), F.col("subj_in")).alias("__subj_v"),
         F.coalesce(F.col("__lv"), F.col("head_v"), F.col("verb_in")).alias("__verb"),
     )
-    r = F.col("__role")
-    complete = (
-        ((F.col("__open") == ".") & (F.col("__ts") == 3))
-        | ((F.col("__open") == ";") & (F.col("__ts") == 2))
-        | ((F.col("__open") == ",") & (F.col("__ts") == 1))
-    )
-    after_semicolon = (F.col("__open") == ";") & (F.col("__ts") == 0)
-    error = (
-        (k == "bad")
-        | (is_term & r.isNull())
-        | ((r == "S") & k.isin("lit", "a", "num", "bool"))
-        | ((r == "V") & ~k.isin("iri", "pname", "a"))
-        | ((r == "O") & (k == "a"))
-        | (k.isin(".", ";") & ~(complete | after_semicolon))
-        | ((k == ",") & ~complete)
-        | ((k == "D") & ~((F.col("__open") == ".") & (F.col("__ts") == 0)))
-        | F.col("__unres")
-    )
+    error = _token_error(k, F.col("__role"), F.col("__open"), F.col("__ts"), F.col("__unres"))
     subj_kind = F.when(F.col("__subj_v").startswith("_:"), F.lit("bnode")).otherwise(F.lit("iri"))
     parsed = staged.withColumn("__err", error).withColumn(
         "__subj", F.struct(F.col("__subj_v").alias("v"), subj_kind.alias("k"))
@@ -330,28 +344,26 @@ def _parse(lines: DataFrame):
     return parsed, states
 
 
-def _file_errors(parsed: DataFrame, states: DataFrame) -> DataFrame:
-    token_errors = parsed.where(F.col("__err")).groupBy("file_path").agg(F.min("line_no").alias("line_no"))
-    last = states.groupBy("file_path").agg(F.max("last_tok").alias("__last"))
-    eof_errors = last.where(~F.col("__last.k").isin(".", "D")).select(
-        "file_path", F.col("__last.at.line_no").alias("line_no")
+def _file_errors(states: DataFrame) -> DataFrame:
+    """First offending line per invalid file, from the per-chunk states alone."""
+    per_file = states.groupBy("file_path").agg(
+        F.min("err_line").alias("err_line"), F.max("last_tok").alias("__last")
     )
-    return (
-        token_errors.unionByName(eof_errors)
-        .groupBy("file_path")
-        .agg(F.min("line_no").cast("bigint").alias("line_no"))
+    eof = F.when(~F.col("__last.k").isin(".", "D"), F.col("__last.at.line_no"))
+    return per_file.select("file_path", F.least(F.col("err_line"), eof).cast("bigint").alias("line_no")).where(
+        F.col("line_no").isNotNull()
     )
 
 
 def quarantine_turtle_files(lines: DataFrame, files: DataFrame | Sequence[str] | None = None) -> DataFrame:
     """Files that are not valid Turtle, with the first line where no valid continuation exists."""
-    return _file_errors(*_parse(files_lines(lines, files)))
+    return _file_errors(_parse(files_lines(lines, files))[1])
 
 
 def scan_turtle_with_errors(lines: DataFrame, files: DataFrame | Sequence[str] | None = None):
     """(triples, errors): the triples of the valid files and the per-file error table."""
     parsed, states = _parse(files_lines(lines, files))
-    errors = _file_errors(parsed, states)
+    errors = _file_errors(states)
     triples = parsed.where((F.col("__role") == "O") & F.col("__subj.v").isNotNull() & F.col("__verb").isNotNull())
     # At most one row per input file, so broadcasting it is bounded by the file
     # count; a shuffle by file_path instead would put each file in one task.
