@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triplewise import vocab
-from triplewise.functions.json_fields import is_valid_json, with_json_validity
+from triplewise.functions.json_fields import with_json_validity
 from triplewise.session import checkpoint_root, kept_table
 
 OUTCOME_SCHEMA = T.StructType(

@@ -446,10 +446,6 @@ def explode_type_triples(spark, tables_dir) -> DataFrame:
     return G.explode_type_triples(C.split_alternatives(classify_pairs(spark, tables_dir)))
 
 
-build_direct_parent_graph_rows = type_triples
-build_alternative_parents_graph_rows = explode_type_triples
-
-
 def mint_compound_iri_job(spark, tables_dir) -> DataFrame:
     """Compound IRI of every classified compound."""
     cids = classify_pairs(spark, tables_dir).select("cid").distinct()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from triplewise import vocab
 from triplewise.functions.terms import unescape_string
-from triplewise.operators.ordered import carry_forward, running_sum
+from triplewise.operators.ordered import carry_forward
 from triplewise.sources.lines import files_lines
 
 # Lines per chunk of the per-file scans.
@@ -312,8 +312,11 @@ def _parse(lines: DataFrame):
     step2 = step1.withColumn(
         "__P", F.last(F.when(is_stop, F.struct(k.alias("k"), F.col("__T").alias("t"))), ignorenulls=True).over(w)
     )
-    local_open = F.when(F.col("__P.k") == "D", F.lit(".")).otherwise(F.col("__P.k"))
-    local_ts = F.col("__T") - F.col("__P.t")
+    step2 = step2.withColumn(
+        "__lopen", F.when(F.col("__P.k") == "D", F.lit(".")).otherwise(F.col("__P.k"))
+    ).withColumn("__lts", F.col("__T") - F.col("__P.t"))
+    local_open = F.col("__lopen")
+    local_ts = F.col("__lts")
     step3 = step2.withColumn("__role", F.when(is_term & F.col("__P").isNotNull(), _role(local_open, local_ts)))
     r = F.col("__role")
     local = step3.select(
@@ -325,13 +328,16 @@ def _parse(lines: DataFrame):
     states = _chunk_states(local)
     joined = local.join(states, ["file_path", "__chunk"], "inner")
     head = F.col("__P").isNull()
-    open_kind = F.when(head, F.col("open_in")).otherwise(local_open)
-    ts = F.when(head, F.col("ts_in") + F.col("__T")).otherwise(local_ts)
-    role = F.when(is_term, _role(open_kind, ts))
-    staged = joined.select(
+    opened = joined.select(
+        "*",
+        F.when(head, F.col("open_in")).otherwise(local_open).alias("__open"),
+        F.when(head, F.col("ts_in") + F.col("__T")).otherwise(local_ts).alias("__ts"),
+    )
+    role = F.when(is_term, _role(F.col("__open"), F.col("__ts")))
+    staged = opened.select(
         *[c for c in local.columns if c not in ("__role",)],
-        open_kind.alias("__open"),
-        ts.alias("__ts"),
+        "__open",
+        "__ts",
         role.alias("__role"),
         F.coalesce(F.col("__ls"), F.col("head_s"), F.col("subj_in")).alias("__subj_v"),
         F.coalesce(F.col("__lv"), F.col("head_v"), F.col("verb_in")).alias("__verb"),
