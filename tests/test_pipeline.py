@@ -123,3 +123,16 @@ def test_list_release_files_needs_a_whole_match(spark, sf001):
     assert len(whole) == 2
     part = K.list_release_files(files, vocab.INCHIKEY_DATASET, "2025-06", r"pc_inchikey2compound").collect()
     assert part == []
+
+
+def test_provenance_document_carries_graph_counts(spark, sf001, scratch):
+    from triplewise.sources.lines import read_text_lines
+    from triplewise.sources.ntriples import scan_ntriples
+
+    root = os.path.join(scratch, "rdf")
+    rows = {r.graph: r for r in jobs.write_provenance(spark, sf001, root=root).collect()}
+    counts = {r.graph: r for r in jobs.graph_counts(spark, sf001).collect()}
+    assert {g: (r.triples, r.subjects) for g, r in rows.items()} == {g: (r.triples, r.subjects) for g, r in counts.items()}
+    doc = scan_ntriples(read_text_lines(spark, os.path.join(root, "prov", f"{vocab.JOB_NAME}-2025-05.ttl")))
+    triples = {(r.s.rsplit("/", 1)[-1], r.o) for r in doc.where(doc.p == vocab.VOID_NS + "triples").collect()}
+    assert triples == {(f"{g}.ttl", str(r.triples)) for g, r in rows.items()}

@@ -513,9 +513,21 @@ def graph_counts(spark, tables_dir) -> DataFrame:
     return P.graph_counts(_graphs(spark, tables_dir))
 
 
-def write_provenance(spark, tables_dir, started_at: dt.datetime = FIXED_START) -> DataFrame:
-    """Provenance rows of a build: releases, start time, triple and subject counts per graph."""
-    return P.provenance_rows(_graphs(spark, tables_dir), LINKS, KEYS, started_at)
+def write_provenance(spark, tables_dir, root: str | None = None,
+                     started_at: dt.datetime = FIXED_START) -> DataFrame:
+    """Provenance of a build: writes ``root/prov/<job>-<release>.ttl`` and returns its rows.
+
+    Rows: releases, start time, triple and subject counts per graph.
+    """
+    root = root or scratch_path(spark, "rdf")
+    rows = P.provenance_rows(_graphs(spark, tables_dir), LINKS, KEYS, started_at)
+    kept = f"{root}/prov/_rows-{LINKS}"
+    rows.write.mode("overwrite").parquet(kept)
+    rows = spark.read.parquet(kept)
+    out_dir = P.release_dir(root, LINKS)
+    W.write_ntriples(P.provenance_triples(rows, vocab.JOB_NAME, out_dir).coalesce(1),
+                     f"{root}/prov/{vocab.JOB_NAME}-{LINKS}.ttl")
+    return rows
 
 
 def class_frequencies(spark, tables_dir) -> DataFrame:
