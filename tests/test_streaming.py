@@ -25,3 +25,29 @@ def test_release_watch_equals_latest_release(spark, sf001, tmp_path):
     got = {tuple(r) for r in S.stream_new_releases(spark, sf001, work_dir=str(tmp_path / "r")).collect()}
     want = {tuple(r) for r in K.latest_release(spark.read.parquet(f"{sf001}/release_files.parquet")).collect()}
     assert got == want
+
+
+def test_pairs_stream_over_arriving_files_with_restart(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from triplewise.plans import pipeline as P
+    from triplewise.streaming import pairs as SP
+
+    lines = spark.read.parquet(f"{sf001}/link_lines.parquet")
+    incoming = tmp_path / "incoming"
+    parts = [lines.where(F.pmod(F.col("line_id"), F.lit(3)) == i) for i in range(3)]
+    key_pairs = P.shard_pairs(P.Tables(spark, sf001), "2025-06").select("cid", "inchikey")
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+
+    def drain():
+        stream = SP.link_line_stream(spark, str(incoming), max_files_per_trigger=1)
+        SP.run_pair_stream(SP.new_pairs(stream, key_pairs, "2025-05"), sink, ckpt)
+
+    for i in (2, 0):
+        parts[i].coalesce(1).write.mode("append").parquet(str(incoming))
+    drain()
+    parts[1].coalesce(1).write.mode("append").parquet(str(incoming))
+    drain()
+    emitted = [tuple(r) for r in spark.read.parquet(sink).select("cid", "inchikey").collect()]
+    assert len(emitted) == len(set(emitted))
+    assert set(emitted) == {tuple(r) for r in jobs.distinct_pairs(spark, sf001).collect()}
