@@ -5,6 +5,7 @@ them by job name.  The raw tables are expected as views under their names.
 """
 
 from triplewise.sources.catalog import LATEST_RELEASE_SQL, LIST_KEY_SHARD_FILES_SQL, RELEASE_CATALOG_SQL
+from triplewise.sources.manifest import EXPAND_CURIE_SQL
 from triplewise.sources.ntriples import QUARANTINE_LINK_LINES_SQL, TOP_DISCUSSED_COMPOUNDS_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -13,4 +14,5 @@ ORACLE_SQL: dict[str, str] = {
     "list_release_files": LIST_KEY_SHARD_FILES_SQL,
     "quarantine_link_lines": QUARANTINE_LINK_LINES_SQL,
     "top_discussed_compounds": TOP_DISCUSSED_COMPOUNDS_SQL,
+    "expand_curie": EXPAND_CURIE_SQL,
 }

@@ -120,3 +120,23 @@ def expand_manifest_curies(manifest_lines: DataFrame, prefixes=None) -> DataFram
     return names.select("name", prefix.alias("prefix"), local.alias("local")).select(
         "name", "prefix", "local", expand_curie(F.col("prefix"), F.col("local"), prefixes).alias("iri")
     )
+
+
+# Reference SQL (DuckDB): prefixed names used as whole tokens of the manifests, expanded.
+EXPAND_CURIE_SQL = r"""
+with body as (
+  select line from manifest_lines
+  where not regexp_matches(line, '^\s*(@prefix|@base|(?i:PREFIX|BASE)\s)')
+), cleaned as (
+  select regexp_replace(line, '<[^>]*>|"(?:[^"\\]|\\.)*"\S*|''(?:[^''\\]|\\.)*''\S*|#.*$', ' ', 'g') as text from body
+), tokens as (
+  select distinct unnest(regexp_split_to_array(trim(text), '\s+')) as name from cleaned
+)
+select name, split_part(name, ':', 1) as prefix, substr(name, strpos(name, ':') + 1) as local,
+       case split_part(name, ':', 1)
+         when '' then 'http://rdf.ncbi.nlm.nih.gov/pubchem/void.ttl#'
+         when 'void' then 'http://rdfs.org/ns/void#'
+         else '' end || substr(name, strpos(name, ':') + 1) as iri
+from tokens
+where regexp_full_match(name, '([A-Za-z][A-Za-z0-9_.\-]*)?:([A-Za-z0-9_][A-Za-z0-9_.:\-]*)')
+"""
