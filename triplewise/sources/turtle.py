@@ -522,3 +522,22 @@ def scan_regular_dump(lines: DataFrame, files: DataFrame | Sequence[str] | None
             f"not a regular dump: {first[0]['file_path']} (line {first[0]['line_no']})"
         )
     return triples
+
+
+# Reference SQL (DuckDB): prefix declarations of every Turtle line table.
+FILE_PREFIXES_SQL = r"""
+with lines as (
+  select file_path, line_no, line from key_shard_lines
+  union all select file_path, line_no, line from reference_type_lines
+  union all select file_path, line_no, line from manifest_lines
+), pats as (
+  select '^\s*@prefix\s+([A-Za-z][A-Za-z0-9_.\-]*)?:\s*<([^<>"{}|^`\\\x00-\x20]*)>\s*\.\s*(?:#[^\r\n]*)?\s*$' as at_form,
+         '^\s*(?i:PREFIX)\s+([A-Za-z][A-Za-z0-9_.\-]*)?:\s*<([^<>"{}|^`\\\x00-\x20]*)>\s*(?:#[^\r\n]*)?\s*$' as sparql_form
+), decl as (
+  select file_path, line_no, case when regexp_matches(line, at_form) then at_form else sparql_form end as pat, line
+  from lines, pats
+  where regexp_matches(line, at_form) or regexp_matches(line, sparql_form)
+)
+select file_path, regexp_extract(line, pat, 1) as prefix, regexp_extract(line, pat, 2) as namespace, line_no
+from decl
+"""
