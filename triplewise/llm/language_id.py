@@ -81,11 +81,12 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", key:
 
     summed = (
         chosen.select(F.col(language), F.col(text)).mapInArrow(count, "language string, gram long, n long")
-        .groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas()
+        .groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow()
     )
-    languages = sorted(summed.language.unique())
+    names = np.array(summed["language"].to_pylist(), object)
+    languages = sorted(set(names))
     counts = np.zeros((len(languages), 1 << GRAM_BITS))
-    counts[np.searchsorted(languages, summed.language), summed.gram] = summed.n
+    counts[[languages.index(name) for name in names], summed["gram"].to_numpy()] = summed["n"].to_numpy()
     codes = codewords(len(languages))
     smoothed = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)
     side = lambda s: np.stack([smoothed[codes[:, b] == s].mean(axis=0) if (codes[:, b] == s).any() else np.full(1 << GRAM_BITS, 2.0**-GRAM_BITS) for b in range(codes.shape[1])], axis=1)

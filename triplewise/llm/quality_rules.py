@@ -27,7 +27,7 @@ SIGNALS = ("symbol_share", "capital_share", "dup_line_share", "repeat_share", "b
 #: Texts are judged against others of their length in words.
 LENGTH_CLASSES = (0, 200, 800)
 #: Cutoffs that may be chosen, strictest first.
-CUTOFFS = tuple(round(0.02 * k, 2) for k in range(1, 50))
+CUTOFFS = (0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6)
 
 RESULT = StructType()
 for _name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"):
@@ -78,23 +78,23 @@ def chance_of_at_most(k: int, n: int, rate: float) -> float:
     return min(1.0, math.fsum(math.exp(log_choose(i) + i * math.log(rate) + (n - i) * math.log1p(-rate)) for i in range(k + 1)))
 
 
-def choose_cutoffs(measured: DataFrame, labels: DataFrame, tolerated: float = 0.02, error: float = 0.05) -> dict[tuple[int, str], float]:
+def choose_cutoffs(measured: DataFrame, labels: DataFrame, tolerated: float = 0.01, error: float = 0.05) -> dict[tuple[int, str], float]:
     """For each length class and signal, the strictest cutoff proven to reject less than ``tolerated`` of good texts.
 
     ``measured`` has ``doc_id``, ``n_words`` and the signals; ``labels`` has ``doc_id`` and ``quality``,
     1 for good texts.  A signal has no cutoff where the labelled texts prove none.
     """
     good = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
-    # The index of the strictest cutoff that keeps the text, counted for all good texts.
-    steps = [F.least(F.ceil(F.round(F.col(s) / CUTOFFS[0], 9)), F.lit(len(CUTOFFS) + 1)).cast("int").alias(s) for s in SIGNALS]
+    # How many of the cutoffs reject the text.
+    steps = [sum((F.when(F.col(s) > c, 1).otherwise(0) for c in CUTOFFS), F.lit(0)).alias(s) for s in SIGNALS]
     judged = measured.where("doc_id is not null").select("doc_id", length_class(F.col("n_words")).alias("length"), *steps).join(good, "doc_id")
     counts = judged.unpivot(["length"], list(SIGNALS), "signal", "step").groupBy("length", "signal", "step").count().collect()
     tests = len(LENGTH_CLASSES) * len(SIGNALS) * len(CUTOFFS)
     chosen: dict[tuple[int, str], float] = {}
     for length, signal in {(r.length, r.signal) for r in counts}:
         at = Counter({r.step: r["count"] for r in counts if (r.length, r.signal) == (length, signal)})
-        n, rejected = sum(at.values()), sum(at.values()) - at[0]
-        for step, cutoff in enumerate(CUTOFFS, 1):
+        n = rejected = sum(at.values())
+        for step, cutoff in enumerate(CUTOFFS):
             rejected -= at[step]
             if rejected <= tolerated * n and chance_of_at_most(rejected, n, tolerated) <= error / tests:
                 chosen[length, signal] = cutoff
@@ -104,7 +104,7 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, tolerated: float = 0.
 
 def verdict(measured: Column, cutoffs: dict[tuple[int, str], float]) -> Column:
     """Whether a text passes, from its struct of signals: none is beyond its cutoff."""
-    beyond = [(length_class(measured["n_words"]) == k) & (measured[s] > c + 1e-9) for (k, s), c in sorted(cutoffs.items())]
+    beyond = [(length_class(measured["n_words"]) == k) & (measured[s] > c) for (k, s), c in sorted(cutoffs.items())]
     return ~reduce(or_, beyond, F.lit(False))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,8 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 from triplewise.llm.text import per_text, plain_words
 from triplewise.session import read_table
 
-TERM_BITS = 20
+TERM_BITS = 22
+STEM_BYTES = (4, 5, 6, 7)
 
 
 @dataclass(frozen=True)
@@ -41,9 +43,12 @@ class FactorizationMachine:
 
 
 def term_hashes(text: bytes | None) -> np.ndarray:
-    """Sorted distinct hashes of the text's words."""
-    mask = (1 << TERM_BITS) - 1
-    return np.unique(np.fromiter((zlib.crc32(w) & mask for w in set(plain_words(text or b""))), np.int64))
+    """Sorted distinct hashes of the text's words and of their beginnings, which inflected and compound forms share."""
+    words = set(plain_words(text or b""))
+    stems = {w[:k] for k in STEM_BYTES for w in words if len(w) > k}
+    hashes = np.fromiter(map(zlib.crc32, chain(words, stems)), np.int64, len(words) + len(stems))
+    hashes[len(words) :] ^= 0x5BD1E995
+    return np.unique(hashes & (1 << TERM_BITS) - 1)
 
 
 def informative_terms(rows: list[np.ndarray], toxic: np.ndarray, least_rows: int, evidence: float) -> np.ndarray:
@@ -103,8 +108,8 @@ def train(documents: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> F
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     hashes = per_text(F.col("text").cast("binary"), ArrayType(IntegerType()), lambda: term_hashes)
     wanted = documents.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = wanted.select("doc_id", hashes.alias("terms")).join(known, "doc_id").orderBy("doc_id").select("terms", "toxic").toPandas()
-    return fit([np.asarray(r, np.int64) for r in rows.terms], rows.toxic.to_numpy(float))
+    rows = wanted.select("doc_id", hashes.alias("terms")).join(known, "doc_id").toArrow().sort_by("doc_id")
+    return fit([r.values.to_numpy() for r in rows["terms"]], rows["toxic"].to_numpy().astype(float))
 
 
 def toxicity(text: Column, model: FactorizationMachine) -> Column:
