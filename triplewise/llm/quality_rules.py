@@ -127,10 +127,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents, all columns, that pass the filter; only labelled ones are measured to set the cutoffs."""
-    labels = read_table(spark, tables_dir, "labels")
-    labelled = documents.select("doc_id", "text").join(labels.where("doc_id is not null").select("doc_id").distinct(), "doc_id", "left_semi")
-    measured = labelled.select("doc_id", signals(F.col("text")).alias("m")).select("doc_id", "m.*")
-    cutoffs = choose_cutoffs(measured, labels)
+    """The documents, all columns, that pass the filter.
+
+    The texts are read twice, for the cutoffs and for the verdict, which costs less than moving them.
+    """
+    measured = documents.select("doc_id", signals(F.col("text")).alias("m")).select("doc_id", "m.*")
+    cutoffs = choose_cutoffs(measured, read_table(spark, tables_dir, "labels"))
     found = signals(F.col("text"))
     return documents.where(~too_poor(found) & verdict(found, cutoffs))
