@@ -158,7 +158,12 @@ def token_digests(text: Column, rank_file: bytes) -> Column:
 
     def start():
         bpe = encoder(rank_file)
-        cache = PieceCache(lambda pieces: bpe.encode([p.encode("utf-8") for p in pieces]))
+
+        def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            found = bpe.encode([p.encode("utf-8") for p in pieces])
+            return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+
+        cache = PieceCache(encode)
 
         def digests(ids: np.ndarray) -> tuple:
             return len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()

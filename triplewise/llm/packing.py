@@ -10,6 +10,7 @@ put together first-fit.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,6 +25,10 @@ from triplewise.llm.text import PieceCache, in_runs
 from triplewise.session import read_table
 
 END_OF_TEXT = 2
+#: Words that the tokenizer's normalizer and splitter leave alone but for the mark at their end,
+#: so its model can encode them at once; it shows the bytes 0x80 to 0xA0 and 0xAD as characters from U+0122 on.
+PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
+BYTE_LETTERS = {b: 0x122 + k for k, b in enumerate([*range(0x7F, 0xA1), 0xAD], -1)}
 
 
 def cut(tokens: int, capacity: int, shortest: int = 256) -> list[int]:
@@ -65,21 +70,27 @@ class Packer:
 
 @lru_cache(2)
 def word_ids(tokenizer_json: bytes) -> PieceCache:
-    """Ids of blank-separated words under a tokenizer that drops white space; kept for the life of the worker."""
+    """Ids of blank-separated lower-case words under a tokenizer that drops white space; kept for the life of the worker."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_buffer(tokenizer_json)
 
-    def encode(words: list[bytes]) -> list[np.ndarray]:
-        found = []
-        for k in range(0, len(words), 500):
-            texts = [w.decode("utf-8") for w in words[k : k + 500]]
-            encoded = tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
-            places = np.fromiter((a for a, _ in encoded.offsets), np.int64, len(encoded))
-            found += np.split(np.array(encoded.ids, np.uint32), np.searchsorted(places, starts[1:]))
-        return found
+    model = tokenizer.model
+    ids_of = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    marks = {"": [], ".": ids_of("."), ",": ids_of(",")}
+
+    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [], []
+        for word in words:
+            text = word.decode("utf-8")
+            if plain := PLAIN_WORD.fullmatch(text):
+                found = [t.id for t in model.tokenize(plain[1].encode("utf-8").decode("latin-1").translate(BYTE_LETTERS))] + marks[plain[2]]
+            else:
+                found = ids_of(text)
+            ids += found
+            sizes.append(len(found))
+        return np.array(ids, np.uint32), np.array(sizes, np.int64)
 
     return PieceCache(encode)
 
@@ -114,7 +125,7 @@ def pack(documents: DataFrame, tokenizer_json: bytes, capacity: int = 4096, end:
             keys = iter(batch.column(0).to_pylist())
             for texts in in_runs(v.as_py() for v in batch.column(1)):
                 full = []
-                for ids in ids_of([(t or b"").split() for t in texts]):
+                for ids in ids_of([(t or b"").lower().split() for t in texts]):
                     doc_id, start = next(keys), 0
                     ids = np.append(ids, np.uint32(end)).astype("<u4")
                     for length in cut(len(ids), capacity):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise, repeat
 from typing import Any
 
 import numpy as np
@@ -70,7 +71,8 @@ class PieceCache:
     but changes no result.
     """
 
-    def __init__(self, encode: Callable[[list], list[np.ndarray]], limit: int = 600_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
+        """``encode`` gives all ids of a list of pieces in a row, and how many belong to each piece."""
         self.encode, self.limit = encode, limit
         self.clear()
 
@@ -83,20 +85,21 @@ class PieceCache:
         """The ids of each document, given as its pieces in order."""
         if len(self.codes) > self.limit:
             self.clear()
-        codes = self.codes
-        new = list({piece for pieces in documents for piece in pieces if piece not in codes})
-        if new:
-            found = self.encode(new)
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
+        codes, pieces = self.codes, list(chain.from_iterable(documents))
+        found = np.fromiter(map(codes.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(found < 0)
+        if len(missing):
+            unknown = [pieces[i] for i in missing.tolist()]
+            new = list(dict.fromkeys(unknown))
+            ids, sizes = self.encode(new)
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = np.concatenate([self.ids, *found]).astype(np.uint32, copy=False)
+            self.ids = np.concatenate([self.ids, ids.astype(np.uint32, copy=False)])
             codes.update(zip(new, range(len(codes), len(codes) + len(new))))
-        return [self._gather(np.fromiter(map(codes.__getitem__, pieces), np.int64, len(pieces))) for pieces in documents]
-
-    def _gather(self, codes: np.ndarray) -> np.ndarray:
-        sizes = self.sizes[codes]
+            found[missing] = np.fromiter(map(codes.__getitem__, unknown), np.int64, len(unknown))
+        sizes = self.sizes[found]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
-        return self.ids[np.repeat(self.starts[codes] - ends + sizes, sizes) + np.arange(total)]
-
+        ids = self.ids[np.repeat(self.starts[found] - ends + sizes, sizes) + np.arange(total)]
+        bounds = np.r_[0, ends][np.cumsum([0, *map(len, documents)])]
+        return [ids[a:b] for a, b in pairwise(bounds)]
