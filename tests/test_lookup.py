@@ -4,6 +4,8 @@ from collections import Counter
 import pytest
 
 from tests import brute
+from pyspark.sql import functions as F
+
 from triplewise.functions.json_fields import is_valid_json, json_alternative_parents, json_direct_parent
 from triplewise.operators import lookup as L
 from triplewise.plans import jobs
@@ -91,3 +93,27 @@ def test_validate_responses_kinds(spark, sf001):
     kinds = {r.kind for r in jobs.validate_responses(spark, sf001).collect()}
     assert kinds <= {"no_response", "not_found", "http_error", "not_json", "empty", "partial", "full"}
     assert "full" in kinds
+
+
+def test_each_attempt_is_sent_once_and_kept(spark, tmp_path):
+    # Made-up answers: a key fails on its first call and succeeds on its second, whichever attempt that is.
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def transport(key, attempt):
+        made = len([p for p in calls.iterdir() if p.name.startswith(f"{key}-")])
+        (calls / f"{key}-{made}-{attempt}").touch()
+        return (500, "oops") if key != "k1" and made == 0 else (200, "{}")
+
+    keys = spark.createDataFrame([("k1",), ("k2",), ("k3",)], "inchikey string")
+    service = L.HttpService(transport=transport, concurrency=2, sleep=lambda s: None)
+    for _ in range(2):  # the second run finds every answer kept
+        got = {r.inchikey: (r.status, r.attempts) for r in L.lookup_entities(keys, service, L.RetryPolicy(), str(tmp_path / "state")).collect()}
+        assert got == {"k1": ("ok", 1), "k2": ("ok", 2), "k3": ("ok", 2)}
+        assert sorted(p.name for p in calls.iterdir()) == ["k1-0-1", "k2-0-1", "k2-1-2", "k3-0-1", "k3-1-2"]
+
+
+def test_numeric_ids_stay_as_written(spark):
+    body = '{"direct_parent": {"chemont_id": 1.50}, "alternative_parents": [{"chemont_id": 1e3}, {"chemont_id": "a"}, {"chemont_id": -7}]}'
+    row = spark.createDataFrame([(body,)], "body string").selectExpr("body").select(json_direct_parent(F.col("body")), json_alternative_parents(F.col("body"))).first()
+    assert tuple(row) == ("1.50", ["1e3", "a", "-7"])

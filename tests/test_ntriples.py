@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from tests import brute
-from triplewise.sources.lines import LINE_SCHEMA
+from triplewise.sources.lines import LINE_SCHEMA, release_lines
 from triplewise.sources.ntriples import quarantine_lines, scan_ntriples
 
 
@@ -61,3 +61,13 @@ def test_edge_cases(spark):
 def test_repeated_lines_each_give_a_row(spark):
     rows = ["<http://a/s> <http://a/p> <http://a/o> ."] * 3
     assert scan_ntriples(_lines(spark, rows)).count() == 3
+
+
+def test_impossible_characters_are_quarantined(spark):
+    # Made-up lines: a lone surrogate, a code point beyond Unicode, a pair, and a colon in a blank-node label.
+    good = [r'<http://x/s> <http://x/p> "\uD83D\uDE00" .', "_:a:b <http://x/p> _:c .", r'<http://x/s> <http://x/p> "\U0001F600" .']
+    bad = [r'<http://x/s> <http://x/p> "\uD83D" .', r'<http://x/s> <http://x/p> "\UFFFFFFFF" .']
+    lines = spark.createDataFrame([(i, "/elsewhere/f.nt", i, t) for i, t in enumerate(good + bad)], "line_id long, file_path string, line_no long, line string")
+    lines = release_lines(lines, "/rdf/links", None)
+    assert [r.o for r in scan_ntriples(lines).orderBy("line_id").collect()] == ["\U0001F600", "_:c", "\U0001F600"]
+    assert sorted(r.line for r in quarantine_lines(lines).collect()) == sorted(bad)

@@ -84,7 +84,7 @@ def test_resume_reuses_settled_lookups(spark, sf001, scratch):
     service = CountingService(t.lookup_responses)
     again = P.build_release(t, root, run_id="r1", service=service, started_at=dt.datetime(2025, 7, 1))
     assert Counter(tuple(r) for r in again.graphs.collect()) == Counter(tuple(r) for r in first.graphs.collect())
-    state = os.path.join(root, "forum/DiseaseChem/ClassyFire/_runs/2025-05/r1/lookups")
+    state = os.path.join(root, "_runs/ClassyFire/2025-05/r1/lookups")
     batches = [d for d in os.listdir(state) if d.startswith("batch-")]
     assert len(batches) == 2
     second = [b for b in batches if os.path.exists(os.path.join(state, b, "_SUCCESS"))]

@@ -51,3 +51,15 @@ def test_pairs_stream_over_arriving_files_with_restart(spark, sf001, tmp_path):
     emitted = [tuple(r) for r in spark.read.parquet(sink).select("cid", "inchikey").collect()]
     assert len(emitted) == len(set(emitted))
     assert set(emitted) == {tuple(r) for r in jobs.distinct_pairs(spark, sf001).collect()}
+
+
+def test_streams_read_tables_stored_as_part_files(spark, sf001, tmp_path):
+    from triplewise.sources.lines import LINE_SCHEMA
+    from triplewise.streaming import pairs as SP
+
+    lines = spark.read.parquet(f"{sf001}/link_lines.parquet").limit(300)
+    lines.repartition(3).write.parquet(str(tmp_path / "link_lines.parquet"))
+    stream = SP.link_line_stream(spark, f"{tmp_path}/link_lines*.parquet")
+    query = stream.writeStream.format("memory").queryName("part_files").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("part_files").count() == 300 and stream.schema == LINE_SCHEMA

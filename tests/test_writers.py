@@ -62,9 +62,10 @@ def test_turtle_round_trip_per_graph(spark, tmp_path):
     assert {"graph=g1", "graph=g2"} <= set(os.listdir(target))
 
 
-def test_statements_are_split_beyond_the_object_bound(spark):
-    rows = [("http://x/s", "http://x/p", f"http://x/o{i}") for i in range(50)]
-    df = spark.createDataFrame(rows, "s string, p string, o string")
-    stmts = W.turtle_statements(df, max_objects=8).collect()
-    assert len(stmts) >= 7
-    assert sum(r.value.count("http://x/o") for r in stmts) == 50
+def test_a_statement_holds_any_number_of_objects(spark, tmp_path):
+    rows = [("http://x/s", "http://x/p", f"http://x/o{i}") for i in range(5000)] + [("http://x/s2", "http://x/p", "http://x/o1")] * 2
+    W.write_turtle(spark.createDataFrame(rows, "s string, p string, o string"), str(tmp_path / "ttl"))
+    lines = read_text_lines(spark, str(tmp_path / "ttl"))
+    assert lines.where("line like '% .'").count() == 2
+    back = TT.scan_turtle(lines).select("s", "p", "o")
+    assert Counter(tuple(r) for r in back.collect()) == Counter(rows)

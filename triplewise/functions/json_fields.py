@@ -70,12 +70,20 @@ def with_json_validity(df: DataFrame, body: str = "body", out: str = "valid") ->
     return df.mapInPandas(flag, schema)
 
 
+def _ids_as_text(body: Column) -> Column:
+    """The body with numeric class ids quoted, so that 1.50 stays 1.50.
+
+    A quote within a JSON string is always escaped, so the pattern only meets members.
+    """
+    return F.regexp_replace(body, r'"chemont_id"(\s*:\s*)(-?[0-9][0-9.eE+-]*)', '"chemont_id"$1"$2"')
+
+
 def json_direct_parent(body: Column) -> Column:
     """``direct_parent.chemont_id`` of a top-level object; NULL on any problem.
 
     Strings give their decoded value, numbers and booleans their JSON text.
     """
-    parsed = F.from_json(body, "direct_parent struct<chemont_id:string>")
+    parsed = F.from_json(_ids_as_text(body), "direct_parent struct<chemont_id:string>")
     return parsed.getField("direct_parent").getField("chemont_id")
 
 
@@ -85,7 +93,7 @@ def json_alternative_parents(body: Column) -> Column:
     NULL when the member is missing or not an array, or when any element is
     not an object or lacks a non-null id; ``[]`` stays ``[]``.
     """
-    parsed = F.from_json(body, "alternative_parents array<struct<chemont_id:string>>")
+    parsed = F.from_json(_ids_as_text(body), "alternative_parents array<struct<chemont_id:string>>")
     items = parsed.getField("alternative_parents")
     ids = F.transform(items, lambda x: x.getField("chemont_id"))
     complete = F.forall(items, lambda x: x.isNotNull() & x.getField("chemont_id").isNotNull())

@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 
 from triplewise import vocab
 
-# One escape sequence or one run of plain text, scanned left to right so that an
-# escaped backslash is consumed before the character that follows it.  A UTF-16
-# surrogate pair written as two \u escapes is taken as one token.
-_ESCAPE_TOKENS = (
-    r"\\U[0-9A-Fa-f]{8}"
-    r"|\\u[dD][89abAB][0-9A-Fa-f]{2}\\u[dD][c-fC-F][0-9A-Fa-f]{2}"
-    r"|\\u[0-9A-Fa-f]{4}"
-    r"|\\[tbnrf\"'\\]"
-    r"|[^\\]+"
-    r"|\\"
+_HEX = "[0-9A-Fa-f]"
+_BMP = rf"(?:[0-9A-CE-Fa-ce-f]{_HEX}{{3}}|[dD][0-7]{_HEX}{{2}})"
+# Numeric escapes of characters that exist; a UTF-16 surrogate pair written as two \u escapes is one.
+CHARACTER_ESCAPE = (
+    rf"\\u{_BMP}|\\u[dD][89abAB]{_HEX}{{2}}\\u[dD][c-fC-F]{_HEX}{{2}}"
+    rf"|\\U(?:0000{_BMP}|000[1-9A-Fa-f]{_HEX}{{4}}|0010{_HEX}{{4}})"
 )
+# One escape sequence or one run of plain text, scanned left to right so that an
+# escaped backslash is consumed before the character that follows it.
+_ESCAPE_TOKENS = CHARACTER_ESCAPE + r"|\\[tbnrf\"'\\]|[^\\]+|\\"
 
 # Single-character escapes of N-Triples and Turtle strings.
 _ECHAR = {

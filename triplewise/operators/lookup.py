@@ -22,6 +22,7 @@ per round rather than once per key.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 
 from triplewise import vocab
 from triplewise.functions.json_fields import with_json_validity
-from triplewise.session import checkpoint_root, kept_table
+from triplewise.session import complete_batches, kept_table, scratch_path
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -206,45 +207,47 @@ def lookup_in_rounds(keys: DataFrame, service, policy: RetryPolicy = RetryPolicy
                      state_dir: str | None = None) -> DataFrame:
     """Run attempt ``n`` for every unsettled key in round ``n`` until all settle.
 
-    After each round the newly settled keys are appended to a durable table and
-    the unsettled keys are rewritten, so a lost executor or a restart never
-    repeats a finished round.  The service pauses once between rounds.
+    The answers of each round are written once, and both the settled and the
+    pending keys are read from them.  With the same ``state_dir`` a restart asks
+    only for what no finished write holds.  The service pauses once between rounds.
     Columns: inchikey, status, attempts, body, settled_round.
     """
     spark = keys.sparkSession
-    state_dir = state_dir or f"{checkpoint_root(spark)}/lookup-rounds-{time.time_ns()}"
-    settled_path = f"{state_dir}/settled"
-    pending = kept_table(keys.select("inchikey").distinct(), f"{state_dir}/pending-0")
-    empty = spark.createDataFrame([], OUTCOME_SCHEMA).withColumn("settled_round", F.lit(None).cast("int"))
-    empty.write.mode("overwrite").parquet(settled_path)
+    state_dir = state_dir or scratch_path(spark, "lookup-rounds")
+    pending = keys.select("inchikey").distinct()
+    settled = spark.createDataFrame([], T.StructType([*OUTCOME_SCHEMA.fields, T.StructField("settled_round", T.IntegerType())]))
     for n in range(1, policy.max_attempts + 1):
-        if n > 1:
-            service.wait(policy.pause_seconds)
-        rated = _with_outcome(service.attempt(pending, n), policy)
-        last = n == policy.max_attempts
-        done = rated.where((F.col("outcome") != "retry") | F.lit(last)).select(
-            "inchikey",
-            final_status(F.col("outcome")).alias("status"),
-            F.lit(n).cast("int").alias("attempts"),
-            F.when(F.col("outcome") == "ok", F.col("body")).alias("body"),
-            F.lit(n).cast("int").alias("settled_round"),
+        folder = f"{state_dir}/round-{n}"
+        kept = complete_batches(spark, folder)
+        missing = pending.join(spark.read.parquet(*kept), "inchikey", "left_anti") if kept else pending
+        if not missing.isEmpty():
+            if n > 1:
+                service.wait(policy.pause_seconds)
+            batch = f"{folder}/batch-{uuid.uuid4().hex[:12]}"
+            _with_outcome(service.attempt(missing, n), policy).write.parquet(batch)
+            kept.append(batch)
+        rated = spark.read.parquet(*kept).join(pending, "inchikey", "left_semi")
+        again = (F.col("outcome") == "retry") & F.lit(n < policy.max_attempts)
+        settled = settled.unionByName(
+            rated.where(~again).select(
+                "inchikey",
+                final_status(F.col("outcome")).alias("status"),
+                F.lit(n).cast("int").alias("attempts"),
+                F.when(F.col("outcome") == "ok", F.col("body")).alias("body"),
+                F.lit(n).cast("int").alias("settled_round"),
+            )
         )
-        done.write.mode("append").parquet(settled_path)
-        if last:
+        pending = kept_table(rated.where(again).select("inchikey"), scratch_path(spark, "pending"))
+        if pending.isEmpty():
             break
-        pending = kept_table(
-            rated.where(F.col("outcome") == "retry").select("inchikey"), f"{state_dir}/pending-{n}"
-        )
-        if not pending.limit(1).collect():
-            break
-    return spark.read.parquet(settled_path)
+    return settled
 
 
-def lookup_entities(keys: DataFrame, service, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """Final outcome of each distinct key: (inchikey, status, attempts, body)."""
+def lookup_entities(keys: DataFrame, service, policy: RetryPolicy = RetryPolicy(), state_dir: str | None = None) -> DataFrame:
+    """Final outcome of each distinct key: (inchikey, status, attempts, body); see ``lookup_in_rounds`` for ``state_dir``."""
     if isinstance(service, RecordedService):
         return lookup_outcomes_recorded(keys, service, policy)
-    return lookup_in_rounds(keys, service, policy).drop("settled_round")
+    return lookup_in_rounds(keys, service, policy, state_dir).drop("settled_round")
 
 
 def attempt_log(outcomes: DataFrame, service: RecordedService) -> DataFrame:

@@ -22,7 +22,7 @@ from triplewise import vocab
 from triplewise.operators import classify as C
 from triplewise.operators import graph as G
 from triplewise.operators.lookup import RecordedService, RetryPolicy, lookup_entities
-from triplewise.session import read_table
+from triplewise.session import complete_batches, read_table
 from triplewise.sinks.writers import write_ntriples
 from triplewise.sources.catalog import resolve_release
 from triplewise.sources.lines import files_lines, release_lines
@@ -137,24 +137,6 @@ def release_dir(root: str, release: str, database: str = "ClassyFire") -> str:
     return f"{root.rstrip('/')}/forum/DiseaseChem/{database}/{release}"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def _complete_batches(spark: SparkSession, state_dir: str) -> list[str]:
-    fs, jpath = _hadoop_fs(spark, state_dir)
-    if not fs.exists(jpath):
-        return []
-    out = []
-    for st in fs.listStatus(jpath):
-        p = st.getPath()
-        if st.isDirectory() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            out.append(p.toString())
-    return sorted(out)
-
-
 def kept_lookups(spark: SparkSession, keys: DataFrame, service, policy: RetryPolicy, state_dir: str) -> DataFrame:
     """Outcomes of ``keys``, reusing outcomes kept by earlier attempts under ``state_dir``.
 
@@ -163,14 +145,14 @@ def kept_lookups(spark: SparkSession, keys: DataFrame, service, policy: RetryPol
     write) is ignored, so a restart at any point gives the same result.
     """
     keys = keys.select("inchikey").distinct()
-    done = _complete_batches(spark, state_dir)
+    done = complete_batches(spark, state_dir)
     if done:
         settled = spark.read.parquet(*done)
         todo = keys.join(settled.select("inchikey"), "inchikey", "left_anti")
     else:
         todo = keys
     batch = f"{state_dir.rstrip('/')}/batch-{uuid.uuid4().hex[:12]}"
-    lookup_entities(todo, service, policy).write.mode("overwrite").parquet(batch)
+    lookup_entities(todo, service, policy, f"{state_dir.rstrip('/')}-rounds").write.mode("overwrite").parquet(batch)
     return spark.read.parquet(*(done + [batch])).join(keys, "inchikey", "left_semi")
 
 
@@ -229,6 +211,8 @@ def graph_counts(graphs: DataFrame) -> DataFrame:
 def provenance_rows(graphs: DataFrame, release: str, pv: str, started_at: dt.datetime) -> DataFrame:
     """Run metadata with triple and subject counts of each graph."""
     counts = graph_counts(graphs)
+    if started_at.tzinfo is None:
+        started_at = started_at.replace(tzinfo=dt.timezone.utc)
     return counts.select(
         "graph",
         F.lit(release).alias("release"),
@@ -253,7 +237,7 @@ def provenance_triples(prov: DataFrame, job: str, out_dir: str) -> DataFrame:
         (graph_iri, F.lit(vocab.VOID_NS + "distinctSubjects"), F.col("subjects").cast("string"), "literal", xsd + "integer"),
         (graph_iri, F.lit(_PROV + "wasGeneratedBy"), run, "iri", None),
         (run, F.lit(vocab.RDF_TYPE), F.lit(_PROV + "Activity"), "iri", None),
-        (run, F.lit(_PROV + "startedAtTime"), F.date_format(F.col("started_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"), "literal", xsd + "dateTime"),
+        (run, F.lit(_PROV + "startedAtTime"), F.date_format(F.to_utc_timestamp("started_at", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"), "literal", xsd + "dateTime"),
         (run, F.lit(_PROV + "used"), F.concat(F.lit(f"file://{vocab.LINKS_DATASET}/"), F.col("release")), "iri", None),
         (run, F.lit(_PROV + "used"), F.concat(F.lit(f"file://{vocab.VOID_DATASET}/"), F.col("key_release")), "iri", None),
     ]
@@ -289,7 +273,7 @@ def build_release(t: Tables, root: str, release: str | None = None, pv: str | No
     listed_shards(t, pv)
     out_dir = release_dir(root, release, database)
     run_id = run_id or uuid.uuid4().hex[:12]
-    state = f"{root.rstrip('/')}/forum/DiseaseChem/{database}/_runs/{release}/{run_id}"
+    state = f"{root.rstrip('/')}/_runs/{database}/{release}/{run_id}"
     attempt = uuid.uuid4().hex[:12]
     kept_pairs = f"{state}/attempt-{attempt}/pairs"
     G.distinct_pairs(extract_pairs(t, release, pv, predicates)).write.mode("overwrite").parquet(kept_pairs)

@@ -55,3 +55,22 @@ def kept_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def complete_batches(spark: SparkSession, state_dir: str) -> list[str]:
+    """Folders of ``state_dir`` whose write finished; none if it does not exist."""
+    fs, jpath = _hadoop_fs(spark, state_dir)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for st in fs.listStatus(jpath):
+        p = st.getPath()
+        if st.isDirectory() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            out.append(p.toString())
+    return sorted(out)

@@ -35,13 +35,11 @@ def write_text(values: DataFrame, path: str, column: str | None = None) -> None:
     values.select(F.col(col).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
-def turtle_statements(triples: DataFrame, group_cols: tuple[str, ...] = (), max_objects: int = 4096) -> DataFrame:
-    """One Turtle statement per (group..., s, p): ``<s> <p> o1 , o2 .``.
+def turtle_lines(triples: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Turtle with one statement per (group..., s, p), one object a line: ``<s> <p> o1 ,``, ``o2 .``.
 
-    Objects of one statement are gathered by a grouping.  A (subject,
-    predicate) with more than ``max_objects`` objects is spread over several
-    statements by a salt, so no gathered row grows without bound; the
-    statements still parse to the same triples.
+    The lines of a statement stand together and in order in one partition, and
+    no row holds more than one object, so a statement may have any number of them.
     """
     cols = set(triples.columns)
     o_kind = F.col("o_kind") if "o_kind" in cols else F.lit("iri")
@@ -49,21 +47,13 @@ def turtle_statements(triples: DataFrame, group_cols: tuple[str, ...] = (), max_
     o_lang = F.col("o_lang") if "o_lang" in cols else F.lit(None).cast("string")
     keys = [*group_cols, "s", "p"]
     terms = triples.select(*keys, render_nt(F.col("o"), o_kind, o_dt, o_lang).alias("__o"))
-    sized = terms.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    salted = sized.withColumn(
-        "__bucket",
-        F.pmod(F.xxhash64("__o", F.monotonically_increasing_id()), F.ceil(F.col("__n") / F.lit(max_objects))),
-    )
-    grouped = salted.groupBy(*keys, "__bucket").agg(F.collect_list("__o").alias("__objs"))
-    return grouped.select(
+    in_order = Window.partitionBy(*keys).orderBy("__o")
+    placed = terms.select(*keys, "__o", F.row_number().over(in_order).alias("__n"), F.lead("__o").over(in_order).isNull().alias("__last"))
+    subject = F.concat(render_nt(F.col("s"), subject_kind(F.col("s"))), F.lit(" "), render_nt(F.col("p"), F.lit("iri")), F.lit(" "))
+    return placed.select(
         *group_cols,
         F.concat(
-            render_nt(F.col("s"), subject_kind(F.col("s"))),
-            F.lit(" "),
-            render_nt(F.col("p"), F.lit("iri")),
-            F.lit(" "),
-            F.array_join(F.col("__objs"), " ,\n\t\t"),
-            F.lit(" ."),
+            F.when(F.col("__n") == 1, subject).otherwise(F.lit("\t\t")), F.col("__o"), F.when(F.col("__last"), " .").otherwise(" ,")
         ).alias("value"),
     )
 
@@ -71,7 +61,7 @@ def turtle_statements(triples: DataFrame, group_cols: tuple[str, ...] = (), max_
 def write_turtle(triples: DataFrame, path: str, graph_col: str | None = None) -> None:
     """Write Turtle under ``path`` (one sub-directory per graph when ``graph_col`` is set)."""
     if graph_col:
-        stmts = turtle_statements(triples, (graph_col,))
+        stmts = turtle_lines(triples, (graph_col,))
         stmts.write.mode("overwrite").partitionBy(graph_col).option("lineSep", "\n").text(path)
     else:
-        turtle_statements(triples).write.mode("overwrite").option("lineSep", "\n").text(path)
+        turtle_lines(triples).write.mode("overwrite").option("lineSep", "\n").text(path)

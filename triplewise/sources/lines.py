@@ -31,9 +31,9 @@ def under(col, prefix: str):
 
 
 def release_lines(lines: DataFrame, dataset_dir: str, release: str | None) -> DataFrame:
-    """Lines of one release of a dataset, or of all releases when ``release`` is None."""
+    """Lines of one release of a dataset, or all lines, wherever their file lies, when ``release`` is None."""
     if release is None:
-        return lines.where(under(F.col("file_path"), dataset_dir))
+        return lines
     return lines.where(under(F.col("file_path"), f"{dataset_dir.rstrip('/')}/{release}"))
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triplewise.functions.terms import unescape_string
+from triplewise.functions.terms import CHARACTER_ESCAPE, unescape_string
 
-_UCHAR = r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}"
+_UCHAR = CHARACTER_ESCAPE
 IRI = r"<(?:[^\x00-\x20<>\"{}|^`\\]++|" + _UCHAR + r")*+>"
-BNODE = r"_:[\p{L}\p{N}_](?:[\p{L}\p{N}_.\-·]*[\p{L}\p{N}_\-·])?"
+BNODE = r"_:[\p{L}\p{N}_:](?:[\p{L}\p{N}_:.\-·]*[\p{L}\p{N}_:\-·])?"
 STRING = r"\"(?:[^\"\\\n\r]++|\\[tbnrf\"'\\]|" + _UCHAR + r")*+\""
 LANGTAG = r"@[a-zA-Z]+(?:-[a-zA-Z0-9]+)*"
 LITERAL = STRING + r"(?:" + LANGTAG + r"|\^\^" + IRI + r")?"
@@ -99,9 +99,9 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB, RE2 syntax): link lines that are neither a statement nor blank or a comment.
-_SQL_IRI = r'<(?:[^\x00-\x20<>"{}|^`\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*>'
-_SQL_BNODE = r"_:[\pL\pN_](?:[\pL\pN_.\-·]*[\pL\pN_\-·])?"
-_SQL_LIT = r'"(?:[^"\\\n\r]|\\[tbnrf"' + "'" + r'\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*"(?:@[a-zA-Z]+(?:-[a-zA-Z0-9]+)*|\^\^' + _SQL_IRI + r")?"
+_SQL_IRI = r'<(?:[^\x00-\x20<>"{}|^`\\]|' + CHARACTER_ESCAPE + ')*>'
+_SQL_BNODE = r"_:[\pL\pN_:](?:[\pL\pN_:.\-·]*[\pL\pN_:\-·])?"
+_SQL_LIT = r'"(?:[^"\\\n\r]|\\[tbnrf"' + "'" + r'\\]|' + CHARACTER_ESCAPE + r')*"(?:@[a-zA-Z]+(?:-[a-zA-Z0-9]+)*|\^\^' + _SQL_IRI + r")?"
 _SQL_STATEMENT = (
     r"^[ \t]*(?:" + _SQL_IRI + "|" + _SQL_BNODE + r")[ \t]*" + _SQL_IRI + r"[ \t]*(?:" + _SQL_IRI + "|"
     + _SQL_BNODE + "|" + _SQL_LIT + r")[ \t]*\.[ \t]*(?:#[^\r\n]*)?\r?$"

@@ -27,7 +27,7 @@ def stream_extract_pairs(spark: SparkSession, tables_dir: str, release: str = LI
                          key_release: str = KEYS, work_dir: str | None = None) -> DataFrame:
     """Pairs of interest kept up to date while link files stream in."""
     work_dir = work_dir or scratch_path(spark, "stream-pairs")
-    lines = S.link_line_stream(spark, tables_dir, glob="link_lines*.parquet")
+    lines = S.link_line_stream(spark, f"{tables_dir}/link_lines*.parquet")
     pairs = S.new_pairs(lines, _key_pairs(spark, tables_dir, key_release), release)
     S.run_pair_stream(pairs, f"{work_dir}/pairs", f"{work_dir}/checkpoint")
     return spark.read.parquet(f"{work_dir}/pairs").select("cid", "inchikey")
@@ -37,7 +37,7 @@ def stream_classify_pairs(spark: SparkSession, tables_dir: str, release: str = L
                           key_release: str = KEYS, work_dir: str | None = None) -> DataFrame:
     """Classification of newly discussed compounds as link files stream in."""
     work_dir = work_dir or scratch_path(spark, "stream-classify")
-    lines = S.link_line_stream(spark, tables_dir, glob="link_lines*.parquet")
+    lines = S.link_line_stream(spark, f"{tables_dir}/link_lines*.parquet")
     pairs = S.new_pairs(lines, _key_pairs(spark, tables_dir, key_release), release)
     service = RecordedService(read_table(spark, tables_dir, "lookup_responses"))
     S.run_classify_stream(pairs, service, f"{work_dir}/state", f"{work_dir}/checkpoint")
@@ -47,6 +47,6 @@ def stream_classify_pairs(spark: SparkSession, tables_dir: str, release: str = L
 def stream_new_releases(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each dataset's newest release, maintained from a stream of the file listing."""
     work_dir = work_dir or scratch_path(spark, "stream-releases")
-    files = R.listing_stream(spark, tables_dir, glob="release_files*.parquet")
+    files = R.listing_stream(spark, f"{tables_dir}/release_files*.parquet")
     R.run_release_watch(R.newest_releases(files), f"{work_dir}/latest", f"{work_dir}/checkpoint")
     return R.latest_answer(spark, f"{work_dir}/latest")

@@ -18,18 +18,18 @@ from triplewise.operators import classify as C
 from triplewise.operators import graph as G
 from triplewise.operators.lookup import RetryPolicy, lookup_entities
 from triplewise.plans.pipeline import class_graphs
+from triplewise.session import complete_batches
 from triplewise.sinks.writers import write_ntriples
 from triplewise.sources.lines import LINE_SCHEMA
 from triplewise.sources.ntriples import scan_ntriples
 
 
-def link_line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of line-table rows from Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", glob)
+def link_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of line-table rows from Parquet files arriving at ``path``: a folder, a file or a pattern of either."""
+    reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def new_pairs(link_lines: DataFrame, key_pairs: DataFrame, release: str) -> DataFrame:
@@ -71,10 +71,8 @@ def run_classify_stream(pairs: DataFrame, service, state_dir: str, checkpoint: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("cid", "inchikey")
         out_path = f"{state_dir}/outcomes/batch={batch_id}"
-        try:
-            known = spark.read.parquet(f"{state_dir}/outcomes").where(F.col("batch") != batch_id).drop("batch")
-        except Exception:
-            known = None
+        earlier = [p for p in complete_batches(spark, f"{state_dir}/outcomes") if not p.endswith(f"/batch={batch_id}")]
+        known = spark.read.parquet(*earlier) if earlier else None
         keys = batch.select("inchikey").distinct()
         todo = keys if known is None else keys.join(known.select("inchikey"), "inchikey", "left_anti")
         lookup_entities(todo, service, policy).write.mode("overwrite").parquet(out_path)

@@ -20,8 +20,9 @@ FILES_SCHEMA = T.StructType(
 )
 
 
-def listing_stream(spark: SparkSession, folder: str, glob: str = "*.parquet") -> DataFrame:
-    return spark.readStream.schema(FILES_SCHEMA).option("pathGlobFilter", glob).parquet(folder)
+def listing_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of file-listing rows from Parquet files arriving at ``path``: a folder, a file or a pattern of either."""
+    return spark.readStream.schema(FILES_SCHEMA).parquet(path)
 
 
 def newest_releases(files: DataFrame, datasets: Sequence[str] = vocab.DEFAULT_DATASETS) -> DataFrame:
