@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -17,7 +18,12 @@ def _file(spark, files):
 
 
 def _bag(df):
-    return Counter(tuple(r) for r in df.select("file_path", "s", "p", "o", "o_kind", "o_datatype", "o_lang").collect())
+    """The triples, with blank nodes under the labels that their file gives them."""
+    def as_written(v):
+        return re.sub(r"^_:b[0-9a-f]{32}_", "_:", v) if v else v
+
+    rows = df.select("file_path", "s", "p", "o", "o_kind", "o_datatype", "o_lang").collect()
+    return Counter(tuple(map(as_written, r)) for r in rows)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -98,8 +104,10 @@ def test_prefixes_do_not_cross_files(spark):
         (["<http://s> <http://p> <http://o> ,", "."], 2),
         (["<http://s> <http://p> <http://o> ;", "<http://p2> ."], 2),
         (["<http://s> <http://p> <http://o>"], 1),
-        (["<http://s> <http://p> <http://o> .", "<http://s> <http://p> [ <http://q> <http://r> ] ."], 2),
-        (["@base <http://b/> .", "<s> <p> <o> ."], 1),
+        (["<http://s> <http://p> <http://o> .", "<http://s> <http://p> [ <http://q> <http://r> ."], 2),
+        (["<http://s> <http://p> ( <http://o>", "."], 2),
+        (["<http://s> <http://p> \"\"\"open .", "", "x"], 1),
+        (["<http://s> <http://p> \"\\uD83D\" ."], 1),
     ],
 )
 def test_invalid_files_are_reported(spark, lines, bad_line):
@@ -126,3 +134,87 @@ def test_regular_dump_refuses_irregular_files(spark):
     files = {"/ok.ttl": ["@prefix x: <http://x/> .", "x:s a x:T ."], "/lit.ttl": ["<http://s> <http://p> \"v\" ."]}
     with pytest.raises(TT.IrregularDumpError, match="/lit.ttl"):
         TT.scan_regular_dump(_file(spark, files))
+
+
+# A made-up document with every construct that nests or runs over lines.
+NESTED = [
+    "@base <http://r/d/> . @prefix : <c#> . PREFIX",
+    "  x:",
+    "  <../x/> # declared over three lines",
+    ":a x:p \"\"\"one \\\"two\\\" [ ( .",
+    "  @prefix x: <none> .",
+    "\"\"\"@en-GB , '''it's''' ; ;",
+    "  a x:T .",
+    "[ x:p 1 , -2.50 , 3e3 , true ] .",
+    "<s\\u0031> x:list ( :a [ x:q ( ) ] ) ; x:a\\,b x:%20b.c.",
+    "BASE <http://other/> <o> x:p <#f> .",
+]
+X = "http://r/x/"
+RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
+XSD = "http://www.w3.org/2001/XMLSchema#"
+
+
+def _nested_triples(n):
+    """The triples of NESTED, with ``n`` naming its new nodes."""
+    text = "one \"two\" [ ( .\n  @prefix x: <none> .\n"
+    return {
+        ("http://r/d/c#a", X + "p", text, "literal", None, "en-GB"),
+        ("http://r/d/c#a", X + "p", "it's", "literal", None, None),
+        ("http://r/d/c#a", RDF + "type", X + "T", "iri", None, None),
+        (n["list"], X + "p", "1", "literal", XSD + "integer", None),
+        (n["list"], X + "p", "-2.50", "literal", XSD + "decimal", None),
+        (n["list"], X + "p", "3e3", "literal", XSD + "double", None),
+        (n["list"], X + "p", "true", "literal", XSD + "boolean", None),
+        ("http://r/d/s1", X + "list", n["first"], "bnode", None, None),
+        (n["first"], RDF + "first", "http://r/d/c#a", "iri", None, None),
+        (n["first"], RDF + "rest", n["second"], "bnode", None, None),
+        (n["second"], RDF + "first", n["item"], "bnode", None, None),
+        (n["second"], RDF + "rest", RDF + "nil", "iri", None, None),
+        (n["item"], X + "q", RDF + "nil", "iri", None, None),
+        ("http://r/d/s1", X + "a,b", X + "%20b.c", "iri", None, None),
+        ("http://other/o", X + "p", "http://other/#f", "iri", None, None),
+    }
+
+
+@pytest.mark.parametrize("size", [1 << 15, 1, 2, 3])
+def test_nested_constructs_in_any_chunks(spark, monkeypatch, size):
+    monkeypatch.setattr(TT, "CHUNK_LINES", size)
+    triples, errors = TT.scan_turtle_with_errors(_file(spark, {"/n.ttl": NESTED, "/m.ttl": NESTED}))
+    assert errors.count() == 0
+    nodes = set()
+    for path in ("/n.ttl", "/m.ttl"):
+        got = [tuple(r)[1:] for r in triples.where(triples.file_path == path).collect()]
+        by = {(s, p): o for s, p, o, *_ in got}
+        first = by["http://r/d/s1", X + "list"]
+        second = by[first, RDF + "rest"]
+        n = {"first": first, "second": second, "item": by[second, RDF + "first"],
+             "list": next(s for s, p, o, *_ in got if o == "-2.50")}
+        assert len(set(n.values())) == 4
+        assert len(got) == 15 and set(got) == _nested_triples(n)
+        nodes |= set(n.values())
+    assert len(nodes) == 8
+    prefixes = TT.file_prefixes(_file(spark, {"/n.ttl": NESTED})).orderBy("line_no", "prefix").collect()
+    assert [tuple(r)[1:] for r in prefixes] == [("", "c#", 1), ("x", "../x/", 1)]
+
+
+def test_regular_dump_allows_comments_and_continued_lists(spark):
+    doc = ["@prefix x: <http://x/> .", "", "x:s a x:T , # more", "  x:U .  # done", "<http://s> x:p x:o ."]
+    lines = _file(spark, {"/r.ttl": doc})
+    want = Counter(tuple(r) for r in TT.scan_turtle(lines).select("file_path", "s", "p", "o").collect())
+    assert sum(want.values()) == 3
+    assert Counter(tuple(r) for r in TT.scan_regular_dump(lines).collect()) == want
+
+
+# Made-up files that a reader of regular dumps could misread.
+@pytest.mark.parametrize("doc", [
+    ["@prefix x: <http://x/> .", "x:s x:p x:o ,"],
+    ["@prefix x: <http://x/> .", "x:s x:p x:o .", "  x:o2 ."],
+    ["@prefix x: <http://x/> .", "x:s x:p x:o ,", "x:s x:p x:o ."],
+    ["@prefix x: <http://x/> .", "@prefix x: <http://y/> .", "x:s x:p x:o ."],
+    ["x:s x:p x:o .", "@prefix x: <http://x/> ."],
+    ["<http://s> <http://p> _:b ."],
+    ["<http://s> <http://p> y:o ."],
+])
+def test_regular_dump_refuses_what_it_could_misread(spark, doc):
+    with pytest.raises(TT.IrregularDumpError, match="/r.ttl"):
+        TT.scan_regular_dump(_file(spark, {"/r.ttl": doc}))

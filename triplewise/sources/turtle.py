@@ -1,527 +1,291 @@
-"""Turtle scanner over the line table.
-
-Each line is cut into tokens with JVM regular expressions.  The tokens of a file
-form one stream; the role of a term (subject, verb, object) follows from the
-last punctuation before it and the number of terms since, and the subject and
-verb of each object are the last ones before it.  Those are prefix scans over
-the stream, computed in bounded chunks (:mod:`triplewise.operators.ordered`), so
-a file of any size is parsed by many tasks.
-
-Supported: ``@prefix``/``PREFIX`` declarations (scoped to their file, a later
-declaration of a label replacing an earlier one), IRIs, prefixed names, blank
-node labels, ``a``, short string literals with language tags or datatypes,
-numbers and booleans, object lists (``,``) and predicate lists (``;``), and
-statements spread over several lines.  Not supported: ``@base`` and relative
-IRIs, ``[ ]`` blank-node property lists, ``( )`` collections and triple-quoted
-strings; a file using them is reported with the line where they start.
+"""Turtle files held as lines, read into the triple table.
+
+A file is cut into chunks of lines, each read by one task.  What a task needs to know of
+the lines before its own is small: whether they end inside a long string, the declarations
+in force, and the chunk in which a statement still open began.  A first pass over the
+chunks notes these, a second one reads all whole statements, and the few statements that
+run over a chunk's end are put together and read last.  So lines are shuffled once, by file
+and chunk, and a file of any length is read by many tasks; a single statement is read by one.
+
+All of Turtle 1.1 is read.  Blank nodes get labels that are distinct across files.
+A relative IRI stays relative where its file declares no base.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplewise import vocab
-from triplewise.functions.terms import unescape_string
 from triplewise.operators.ordered import carry_forward
+from triplewise.session import kept_table, scratch_path
 from triplewise.sources.lines import files_lines
+from triplewise.sources.turtle_grammar import StatementReader, TurtleError, declaration_words, declare, tokenize
+
+log = logging.getLogger(__name__)
 
-# Lines per chunk of the per-file scans.
-CHUNK_LINES = 1 << 17
+# Lines that one task reads at a time.
+CHUNK_LINES = 1 << 15
+# Invalid files named in the log.
+LOGGED_FILES = 20
 
-_PN_CHARS = r"\p{L}\p{N}_\-·"
-PN_PREFIX = r"(?:\p{L}(?:[" + _PN_CHARS + r".]*[" + _PN_CHARS + r"])?)"
-_PLX = r"%[0-9A-Fa-f]{2}"
-PN_LOCAL = (
-    r"(?:(?:[\p{L}\p{N}_:]|" + _PLX + r")(?:(?:[" + _PN_CHARS + r".:]|" + _PLX + r")*(?:["
-    + _PN_CHARS + r":]|" + _PLX + r"))?)"
+_OPEN_QUOTES = ("", '"""', "'''")
+_OUTLINE = (
+    "file_path string, chunk bigint, quotes array<string>, ends array<boolean>, opens array<boolean>, "
+    "declarations array<string>"
 )
-PNAME = PN_PREFIX + r"?:" + PN_LOCAL + r"?"
-IRIREF = r"<[^\x00-\x20<>\"{}|^`\\]*>"
-_UCHAR = r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}"
-STRING_DQ = r"\"(?:[^\"\\\n\r]++|\\[tbnrf\"'\\]|" + _UCHAR + r")*+\""
-STRING_SQ = r"'(?:[^'\\\n\r]++|\\[tbnrf\"'\\]|" + _UCHAR + r")*+'"
-LANGTAG = r"@[a-zA-Z]+(?:-[a-zA-Z0-9]+)*"
-LITERAL = r"(?:" + STRING_DQ + r"|" + STRING_SQ + r")(?:" + LANGTAG + r"|\^\^(?:" + IRIREF + r"|" + PNAME + r"))?"
-BNODE = r"_:[\p{L}\p{N}_](?:[" + _PN_CHARS + r".]*[" + _PN_CHARS + r"])?"
-NUMBER = r"[+-]?(?:[0-9]+\.[0-9]*[eE][+-]?[0-9]+|\.[0-9]+[eE][+-]?[0-9]+|[0-9]+[eE][+-]?[0-9]+|[0-9]*\.[0-9]+|[0-9]+)"
-KEYWORD = r"(?:a|true|false)(?![\p{L}\p{N}_:\-])"
-PUNCT = r"[.;,\[\]()]"
-COMMENT = r"#[^\r\n]*"
-TOKEN = "|".join([IRIREF, LITERAL, BNODE, PNAME, NUMBER, KEYWORD, PUNCT, COMMENT])
-
-DIRECTIVE_START = r"\A\s*(?:@|(?i:PREFIX|BASE)(?:\s|\z))"
-PREFIX_AT = r"\A\s*@prefix\s+(" + PN_PREFIX + r"?):\s*<([^\x00-\x20<>\"{}|^`\\]*)>\s*\.\s*(?:#[^\r\n]*)?\s*\z"
-PREFIX_SPARQL = r"\A\s*(?i:PREFIX)\s+(" + PN_PREFIX + r"?):\s*<([^\x00-\x20<>\"{}|^`\\]*)>\s*(?:#[^\r\n]*)?\s*\z"
-_LITERAL_PARTS = r"(?s)\A([\"'])(.*)\1(?:@(" + LANGTAG[1:] + r")|\^\^(?:<([^>]*)>|(" + PNAME + r")))?\z"
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?[0-9]*\.[0-9]+\z"
-
-_TERM_KINDS = ("iri", "pname", "bnode", "lit", "a", "num", "bool")
-
-
-def _prefix_decls(lines: DataFrame) -> DataFrame:
-    at = F.col("line").rlike(PREFIX_AT)
-    sparql = F.col("line").rlike(PREFIX_SPARQL)
-    return lines.where(at | sparql).select(
-        "file_path",
-        F.when(at, F.regexp_extract("line", PREFIX_AT, 1)).otherwise(F.regexp_extract("line", PREFIX_SPARQL, 1)).alias("prefix"),
-        F.when(at, F.regexp_extract("line", PREFIX_AT, 2)).otherwise(F.regexp_extract("line", PREFIX_SPARQL, 2)).alias("namespace"),
-        F.col("line_no").cast("bigint").alias("line_no"),
-    )
+_ENTRY = "file_path string, chunk bigint, quotes string, names string, declaration string, since bigint"
+_TRIPLE = ["s", "p", "o", "o_kind", "o_datatype", "o_lang"]
+# A row is a triple, a declaration (s, p), an error, or text of a statement that began in chunk `since`.
+_READ = (
+    "file_path string, kind string, line_no bigint, s string, p string, o string, o_kind string, "
+    "o_datatype string, o_lang string, since bigint, chunk bigint, text string, names string"
+)
+_READ_COLUMNS = [c.split()[0] for c in _READ.split(", ")]
+_READ_TYPES = pa.schema([(c, pa.int64() if c in ("line_no", "since", "chunk") else pa.string()) for c in _READ_COLUMNS])
+
+
+def _lines_in_order(table: pa.Table) -> tuple[str, list[int]]:
+    """The chunk's text and the number of each of its lines."""
+    table = table.select(["line_no", "line"]).sort_by("line_no")
+    return "\n".join(line or "" for line in table["line"].to_pylist()), table["line_no"].to_pylist()
+
+
+def _outline(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """What the chunk passes on, for each kind of long string that it may start in."""
+    text, _ = _lines_in_order(table)
+    found = []
+    for quotes in _OPEN_QUOTES:
+        if quotes and quotes not in text:
+            found.append((quotes, False, False, ""))
+            continue
+        tokens, still_open = tokenize(text, quotes)
+        words = [word for kind, word, _ in tokens if kind != "unclosed"]
+        found.append((still_open, "." in words, bool(tokens) and tokens[-1][1] != ".", " ".join(declaration_words(words))))
+    columns = [pa.array([list(values)]) for values in zip(*found)]
+    return pa.table([pa.array([key[0].as_py()]), pa.array([key[1].as_py()]), *columns],
+                    names=["file_path", "chunk", "quotes", "ends", "opens", "declarations"])
+
+
+def _entries(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """The state in which each chunk of a file starts, from the outlines of those before it."""
+    quotes, since, names, cut = "", None, {}, []
+    rows = []
+    for row in table.sort_by("chunk").to_pylist():
+        rows.append({"file_path": row["file_path"], "chunk": row["chunk"], "quotes": quotes,
+                     "names": json.dumps(names), "declaration": " ".join(cut), "since": since})
+        i = _OPEN_QUOTES.index(quotes)
+        cut = declare(cut + [word for _, word, _ in tokenize(row["declarations"][i])[0]], names)
+        quotes = row["quotes"][i]
+        if row["ends"][i] or since is None:
+            since = row["chunk"] if row["opens"][i] else None
+    return pa.Table.from_pylist(rows, pa.schema([
+        ("file_path", pa.string()), ("chunk", pa.int64()), ("quotes", pa.string()), ("names", pa.string()),
+        ("declaration", pa.string()), ("since", pa.int64())]))
+
+
+def _node_scope(file_path: str) -> str:
+    return "_:b" + hashlib.md5(file_path.encode()).hexdigest()
+
+
+def _table(file_path: str, rows: list[dict], triples: list[tuple]) -> pa.Table:
+    columns = {c: [row.get(c) for row in rows] for c in _READ_COLUMNS} | {"file_path": [file_path] * len(rows)}
+    values = dict(zip(_TRIPLE, zip(*triples))) | {"file_path": [file_path] * len(triples), "kind": ["triple"] * len(triples)}
+    empty = [None] * len(triples)
+    return pa.concat_tables([pa.table(columns, schema=_READ_TYPES),
+                             pa.table({c: values.get(c, empty) for c in _READ_COLUMNS}, schema=_READ_TYPES)])
+
+
+def _read_statements(file_path: str, text: str, tokens: list, names: dict, part: str, numbers: list[int]):
+    """(declarations and first error, triples) of the whole statements in ``tokens``, up to the first error."""
+    reader = StatementReader(names, _node_scope(file_path), part)
+    rows = []
+    try:
+        reader.read(tokens)
+    except TurtleError as error:
+        rows.append({"kind": "error", "line_no": numbers[text.count("\n", 0, error.position)]})
+    rows += [{"kind": "prefix", "s": label, "p": namespace, "line_no": numbers[text.count("\n", 0, position)]}
+             for label, namespace, position in reader.prefixes]
+    return rows, reader.triples
+
+
+def _read_chunk(key: tuple[pa.Scalar, ...], lines: pa.Table, entry: pa.Table) -> pa.Table:
+    """All statements that lie within the chunk, and the text of those that do not."""
+    file_path, chunk = key[0].as_py(), key[1].as_py()
+    state = entry.to_pylist()[0]
+    text, numbers = _lines_in_order(lines)
+    tokens, _ = tokenize(text, state["quotes"])
+    names = json.loads(state["names"])
+    stops = [i for i, token in enumerate(tokens) if token[:2] == ("mark", ".")]
+    rows, first, start = [], 0, 0
+    if state["since"] is not None:
+        first = stops[0] + 1 if stops else len(tokens)
+        start = tokens[first - 1][2] + 1 if stops else len(text)
+        rows.append({"kind": "part", "since": state["since"], "text": text[:start], "line_no": numbers[0]})
+        declare(state["declaration"].split() + [word for _, word, _ in tokens[:first]], names)
+    last = max(first, stops[-1] + 1 if stops else 0)
+    found, triples = _read_statements(file_path, text, tokens[first:last], names, str(chunk), numbers)
+    if last < len(tokens):
+        start = tokens[last][2]
+        rows.append({"kind": "part", "since": chunk, "text": text[start:], "names": json.dumps(names),
+                     "line_no": numbers[text.count("\n", 0, start)]})
+    return _table(file_path, [row | {"chunk": chunk} for row in rows + found], triples)
+
+
+def _read_parted(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+    """The statement that runs over the end of chunk ``since``."""
+    rows = parts.sort_by("chunk").to_pylist()
+    text = "\n".join(row["text"] for row in rows)
+    numbers = [row["line_no"] + i for row in rows for i in range(row["text"].count("\n") + 1)]
+    tokens, _ = tokenize(text)
+    file_path, since = key[0].as_py(), key[1].as_py()
+    return _table(file_path, *_read_statements(file_path, text, tokens, json.loads(rows[0]["names"]), f"{since}-end", numbers))
+
+
+def _read(lines: DataFrame) -> DataFrame:
+    """Triples, declarations and errors of all files; written once, as each is asked for separately."""
+    spark = lines.sparkSession
+    number = F.col("line_no").cast("bigint")
+    chunks = lines.select("file_path", number.alias("line_no"), "line",
+                          F.floor(number / CHUNK_LINES).alias("chunk")).groupBy("file_path", "chunk")
+    entries = chunks.applyInArrow(_outline, _OUTLINE).groupBy("file_path").applyInArrow(_entries, _ENTRY)
+    read = chunks.cogroup(entries.groupBy("file_path", "chunk")).applyInArrow(_read_chunk, _READ)
+    read = kept_table(read, scratch_path(spark, "turtle"))
+    parts = read.where(F.col("kind") == "part")
+    if parts.isEmpty():
+        return read
+    parted = parts.groupBy("file_path", "since").applyInArrow(_read_parted, _READ)
+    return read.where(F.col("kind") != "part").unionByName(kept_table(parted, scratch_path(spark, "turtle-parted")))
+
+
+def _file_errors(read: DataFrame) -> DataFrame:
+    return read.where(F.col("kind") == "error").groupBy("file_path").agg(F.min("line_no").alias("line_no"))
 
 
 def file_prefixes(lines: DataFrame) -> DataFrame:
-    """Prefix declarations of each file: (file_path, prefix, namespace, line_no)."""
-    return _prefix_decls(lines)
-
-
-def _prefix_ranges(lines: DataFrame) -> DataFrame:
-    """Each declaration with the line range it governs (until the label is redeclared)."""
-    w = F.lead("line_no").over(Window.partitionBy("file_path", "prefix").orderBy("line_no"))
-    return _prefix_decls(lines).select(
-        F.col("file_path").alias("__pf"),
-        F.col("prefix").alias("__pl"),
-        F.col("namespace").alias("__pns"),
-        F.col("line_no").alias("__pfrom"),
-        w.alias("__pto"),
-    )
-
-
-def _tokens(lines: DataFrame) -> DataFrame:
-    """One row per token: (file_path, line_no, tok_idx, tok, kind, __chunk), in one pass over the lines.
-
-    A directive line gives one token of kind 'D' (or 'bad' when malformed); a
-    line with text that is no token gets an extra 'bad' token.
-    """
-    line = F.col("line")
-    is_directive = line.rlike(DIRECTIVE_START)
-    good_directive = line.rlike(PREFIX_AT) | line.rlike(PREFIX_SPARQL)
-    leftover = F.regexp_replace(line, TOKEN + r"|\s+", "") != ""
-    found = F.filter(F.regexp_extract_all(line, F.lit(TOKEN), F.lit(0)), lambda x: ~x.startswith("#"))
-    directive_tok = F.array(F.when(good_directive, F.lit("\u0000D")).otherwise(F.lit("\u0000bad")))
-    body = F.when(leftover, F.concat(found, F.array(F.lit("\u0000bad")))).otherwise(found)
-    toks = F.when(is_directive, directive_tok).otherwise(body)
-    exploded = lines.select(
-        "file_path", F.col("line_no").cast("bigint").alias("line_no"), F.posexplode(toks).alias("tok_idx", "tok")
-    )
-    t = F.col("tok")
-    first = F.substring(t, 1, 1)
-    kind = (
-        F.when(t == "\u0000D", "D")
-        .when(t == "\u0000bad", "bad")
-        .when(first == "<", "iri")
-        .when((first == '"') | (first == "'"), "lit")
-        .when(t.startswith("_:"), "bnode")
-        .when(t.isin(".", ";", ","), t)
-        .when(t.isin("[", "]", "(", ")"), "bad")
-        .when(t == "a", "a")
-        .when(t.isin("true", "false"), "bool")
-        .when(t.rlike(r"\A" + NUMBER + r"\z"), "num")
-        .otherwise("pname")
-    )
-    return exploded.select(
-        "file_path", "line_no", "tok_idx", "tok", kind.alias("kind"),
-        F.floor(F.col("line_no") / F.lit(CHUNK_LINES)).cast("bigint").alias("__chunk"),
-    )
-
-
-def _resolve(tokens: DataFrame, lines: DataFrame) -> DataFrame:
-    """Resolve prefixed names (terms and literal datatypes) against their file's declarations."""
-    t = F.col("tok")
-    lit_dt_pname = F.when(F.col("kind") == "lit", F.regexp_extract(t, _LITERAL_PARTS, 5))
-    pn = F.when(F.col("kind") == "pname", t).when(
-        (F.col("kind") == "lit") & (lit_dt_pname != ""), lit_dt_pname
-    )
-    with_pn = tokens.withColumn("__pn", pn).withColumn(
-        "__label", F.when(F.col("__pn").isNotNull(), F.substring_index(F.col("__pn"), ":", 1))
-    )
-    ranges = _prefix_ranges(lines)
-    cond = (
-        (F.col("file_path") == F.col("__pf"))
-        & (F.col("__label") == F.col("__pl"))
-        & (F.col("__pfrom") < F.col("line_no"))
-        & (F.col("__pto").isNull() | (F.col("line_no") < F.col("__pto")))
-    )
-    joined = with_pn.join(ranges, cond, "left")
-    local = F.expr("substring(__pn, length(__label) + 2)")
-    resolved = F.when(F.col("__pns").isNotNull(), F.concat(F.col("__pns"), local))
-    return joined.select(*tokens.columns, "__pn", resolved.alias("__iri"))
-
-
-def _term_value(df: DataFrame) -> DataFrame:
-    t = F.col("tok")
-    k = F.col("kind")
-    is_lit = k == "lit"
-    lexical = unescape_string(F.regexp_extract(t, _LITERAL_PARTS, 2))
-    lang = F.when(is_lit, F.nullif(F.regexp_extract(t, _LITERAL_PARTS, 3), F.lit("")))
-    dt_iri = F.when(is_lit, F.nullif(F.regexp_extract(t, _LITERAL_PARTS, 4), F.lit("")))
-    num_dt = (
-        F.when(t.rlike(_INTEGER), F.lit(vocab.XSD_NS + "integer"))
-        .when(t.rlike(_DECIMAL), F.lit(vocab.XSD_NS + "decimal"))
-        .otherwise(F.lit(vocab.XSD_NS + "double"))
-    )
-    value = (
-        F.when(k == "iri", F.substring(t, F.lit(2), F.length(t) - F.lit(2)))
-        .when(k == "pname", F.col("__iri"))
-        .when(k == "bnode", t)
-        .when(k == "a", F.lit(vocab.RDF_TYPE))
-        .when(k == "lit", lexical)
-        .when(k.isin("num", "bool"), t)
-    )
-    vkind = F.when(k.isin("iri", "pname", "a"), "iri").when(k == "bnode", "bnode").when(
-        k.isin("lit", "num", "bool"), "literal"
-    )
-    dtype = (
-        F.when(k == "lit", F.when(lang.isNull(), F.coalesce(dt_iri, F.col("__iri"))))
-        .when(k == "num", num_dt)
-        .when(k == "bool", F.lit(vocab.XSD_NS + "boolean"))
-    )
-    unresolved = F.col("__pn").isNotNull() & F.col("__iri").isNull()
-    return df.select(
-        "*",
-        value.alias("__val"),
-        vkind.alias("__vkind"),
-        dtype.alias("__vdt"),
-        F.when(k == "lit", lang).alias("__vlang"),
-        unresolved.alias("__unres"),
-    )
-
-
-def _role(open_kind, ts):
-    return (
-        F.when(open_kind == ".", F.when(ts == 0, "S").when(ts == 1, "V").when(ts == 2, "O"))
-        .when(open_kind == ";", F.when(ts == 0, "V").when(ts == 1, "O"))
-        .when(open_kind == ",", F.when(ts == 0, "O"))
-    )
-
-
-def _token_error(k, role, open_kind, ts, unresolved):
-    """Whether a token breaks the grammar, given the punctuation open before it and the terms since."""
-    is_term = k.isin(*_TERM_KINDS)
-    complete = ((open_kind == ".") & (ts == 3)) | ((open_kind == ";") & (ts == 2)) | ((open_kind == ",") & (ts == 1))
-    after_semicolon = (open_kind == ";") & (ts == 0)
-    return (
-        (k == "bad")
-        | (is_term & role.isNull())
-        | ((role == "S") & k.isin("lit", "a", "num", "bool"))
-        | ((role == "V") & ~k.isin("iri", "pname", "a"))
-        | ((role == "O") & (k == "a"))
-        | (k.isin(".", ";") & ~(complete | after_semicolon))
-        | ((k == ",") & ~complete)
-        | ((k == "D") & ~((open_kind == ".") & (ts == 0)))
-        | unresolved
-    )
-
-
-def _chunk_states(local: DataFrame) -> DataFrame:
-    """Parser state entering each chunk, from one summary row per chunk.
-
-    Per chunk: term count, last punctuation (and the terms before it), the
-    last subject and verb known locally, and the first two terms before the
-    chunk's first punctuation.  Scanning these rows in chunk order gives the
-    punctuation open at the chunk start, the terms since, and the subject and
-    verb in effect.
-    """
-    k = F.col("kind")
-    is_term = k.isin(*_TERM_KINDS)
-    is_stop = k.isin(".", ";", ",", "D")
-    head = F.col("__P").isNull()
-    pos = F.struct("line_no", "tok_idx")
-    summary = local.groupBy("file_path", "__chunk").agg(
-        F.count(F.when(is_term, F.lit(1))).alias("n_terms"),
-        F.max(F.when(is_stop, F.struct(pos.alias("at"), k.alias("k"), F.col("__T").alias("t")))).alias("last_stop"),
-        F.max(F.when(~head & (F.col("__role") == "S"), F.struct(pos.alias("at"), F.col("__val").alias("v")))).alias("body_s"),
-        F.max(F.when(~head & (F.col("__role") == "V"), F.struct(pos.alias("at"), F.col("__val").alias("v")))).alias("body_v"),
-        F.max(F.when(head & is_term & (F.col("__T") == 0), F.col("__val"))).alias("term0"),
-        F.max(F.when(head & is_term & (F.col("__T") == 1), F.col("__val"))).alias("term1"),
-        F.max(F.struct(pos.alias("at"), k.alias("k"))).alias("last_tok"),
-        F.min(F.when(~head & F.col("__err_local"), F.col("line_no"))).alias("body_err"),
-        F.collect_list(
-            F.when(head, F.struct("line_no", k.alias("k"), F.col("__T").alias("t"), F.col("__unres").alias("u")))
-        ).alias("head_toks"),
-    )
-    before = Window.partitionBy("file_path").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    step1 = summary.select(
-        "*",
-        F.coalesce(F.sum("n_terms").over(before), F.lit(0)).alias("offset"),
-    )
-    step2 = step1.select(
-        "*",
-        F.last(
-            F.when(F.col("last_stop").isNotNull(),
-                   F.struct(F.col("last_stop.k").alias("k"), (F.col("offset") + F.col("last_stop.t")).alias("t"))),
-            ignorenulls=True,
-        ).over(before).alias("stop_in"),
-    )
-    open_in = F.coalesce(F.col("stop_in.k"), F.lit("."))
-    open_in = F.when(open_in == "D", F.lit(".")).otherwise(open_in)
-    ts_in = F.col("offset") - F.coalesce(F.col("stop_in.t"), F.lit(0))
-    step3 = step2.select("*", open_in.alias("open_in"), ts_in.alias("ts_in"))
-    boundary = (F.col("open_in") == ".") & (F.col("ts_in") == 0)
-    head_s = F.when(boundary, F.col("term0"))
-    head_v = (
-        F.when(boundary, F.col("term1"))
-        .when((F.col("open_in") == ".") & (F.col("ts_in") == 1), F.col("term0"))
-        .when((F.col("open_in") == ";") & (F.col("ts_in") == 0), F.col("term0"))
-    )
-    step4 = step3.select(
-        "*",
-        head_s.alias("head_s"),
-        head_v.alias("head_v"),
-        F.coalesce(F.col("body_s.v"), head_s).alias("__s_final"),
-        F.coalesce(F.col("body_v.v"), head_v).alias("__v_final"),
-    )
-    def head_error(x):
-        ts = F.col("ts_in") + x["t"]
-        kind = x["k"]
-        role = F.when(kind.isin(*_TERM_KINDS), _role(F.col("open_in"), ts))
-        return F.when(_token_error(kind, role, F.col("open_in"), ts, x["u"]), x["line_no"])
-
-    head_err = F.array_min(F.filter(F.transform(F.col("head_toks"), head_error), lambda v: v.isNotNull()))
-    return step4.select(
-        "file_path",
-        "__chunk",
-        "open_in",
-        "ts_in",
-        "head_s",
-        "head_v",
-        F.least(F.col("body_err"), head_err).alias("err_line"),
-        F.last("__s_final", ignorenulls=True).over(before).alias("subj_in"),
-        F.last("__v_final", ignorenulls=True).over(before).alias("verb_in"),
-        "last_tok",
-    )
-
-
-def _parse(lines: DataFrame):
-    """Token stream with roles, subjects, verbs and an error flag; plus per-chunk states.
-
-    One shuffle by (file, chunk); the windows below share its partitioning and
-    ordering.  Tokens before a chunk's first punctuation take the state
-    entering the chunk from :func:`_chunk_states`.
-    """
-    order = ["line_no", "tok_idx"]
-    tokens = _term_value(_resolve(_tokens(lines), lines))
-    k = F.col("kind")
-    is_term = k.isin(*_TERM_KINDS)
-    is_stop = k.isin(".", ";", ",", "D")
-    w = Window.partitionBy("file_path", "__chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    step1 = tokens.withColumn("__T", F.coalesce(F.sum(is_term.cast("long")).over(w), F.lit(0)))
-    step2 = step1.withColumn(
-        "__P", F.last(F.when(is_stop, F.struct(k.alias("k"), F.col("__T").alias("t"))), ignorenulls=True).over(w)
-    )
-    step2 = step2.withColumn(
-        "__lopen", F.when(F.col("__P.k") == "D", F.lit(".")).otherwise(F.col("__P.k"))
-    ).withColumn("__lts", F.col("__T") - F.col("__P.t"))
-    local_open = F.col("__lopen")
-    local_ts = F.col("__lts")
-    step3 = step2.withColumn("__role", F.when(is_term & F.col("__P").isNotNull(), _role(local_open, local_ts)))
-    r = F.col("__role")
-    local = step3.select(
-        "*",
-        F.last(F.when(r == "S", F.col("__val")), ignorenulls=True).over(w).alias("__ls"),
-        F.last(F.when(r == "V", F.col("__val")), ignorenulls=True).over(w).alias("__lv"),
-        _token_error(k, r, local_open, local_ts, F.col("__unres")).alias("__err_local"),
-    )
-    states = _chunk_states(local)
-    joined = local.join(states, ["file_path", "__chunk"], "inner")
-    head = F.col("__P").isNull()
-    opened = joined.select(
-        "*",
-        F.when(head, F.col("open_in")).otherwise(local_open).alias("__open"),
-        F.when(head, F.col("ts_in") + F.col("__T")).otherwise(local_ts).alias("__ts"),
-    )
-    role = F.when(is_term, _role(F.col("__open"), F.col("__ts")))
-    staged = opened.select(
-        *[c for c in local.columns if c not in ("__role",)],
-        "__open",
-        "__ts",
-        role.alias("__role"),
-        F.coalesce(F.col("__ls"), F.col("head_s"), F.col("subj_in")).alias("__subj_v"),
-        F.coalesce(F.col("__lv"), F.col("head_v"), F.col("verb_in")).alias("__verb"),
-    )
-    error = _token_error(k, F.col("__role"), F.col("__open"), F.col("__ts"), F.col("__unres"))
-    subj_kind = F.when(F.col("__subj_v").startswith("_:"), F.lit("bnode")).otherwise(F.lit("iri"))
-    parsed = staged.withColumn("__err", error).withColumn(
-        "__subj", F.struct(F.col("__subj_v").alias("v"), subj_kind.alias("k"))
-    )
-    return parsed, states
-
-
-def _file_errors(states: DataFrame) -> DataFrame:
-    """First offending line per invalid file, from the per-chunk states alone."""
-    per_file = states.groupBy("file_path").agg(
-        F.min("err_line").alias("err_line"), F.max("last_tok").alias("__last")
-    )
-    eof = F.when(~F.col("__last.k").isin(".", "D"), F.col("__last.at.line_no"))
-    return per_file.select("file_path", F.least(F.col("err_line"), eof).cast("bigint").alias("line_no")).where(
-        F.col("line_no").isNotNull()
-    )
+    """Prefix declarations of each file, up to its first error: (file_path, prefix, namespace, line_no)."""
+    found = _read(lines).where(F.col("kind") == "prefix")
+    return found.select("file_path", F.col("s").alias("prefix"), F.col("p").alias("namespace"), "line_no")
 
 
 def quarantine_turtle_files(lines: DataFrame, files: DataFrame | Sequence[str] | None = None) -> DataFrame:
     """Files that are not valid Turtle, with the first line where no valid continuation exists."""
-    return _file_errors(_parse(files_lines(lines, files))[1])
+    return _file_errors(_read(files_lines(lines, files)))
 
 
 def scan_turtle_with_errors(lines: DataFrame, files: DataFrame | Sequence[str] | None = None):
-    """(triples, errors): the triples of the valid files and the per-file error table."""
-    parsed, states = _parse(files_lines(lines, files))
-    errors = _file_errors(states)
-    triples = parsed.where((F.col("__role") == "O") & F.col("__subj.v").isNotNull() & F.col("__verb").isNotNull())
-    # At most one row per input file, so broadcasting it is bounded by the file
-    # count; a shuffle by file_path instead would put each file in one task.
-    triples = triples.join(F.broadcast(errors.select("file_path")), "file_path", "left_anti").select(
-        "file_path",
-        F.col("__subj.v").alias("s"),
-        F.col("__verb").alias("p"),
-        F.col("__val").alias("o"),
-        F.col("__vkind").alias("o_kind"),
-        F.col("__vdt").alias("o_datatype"),
-        F.col("__vlang").alias("o_lang"),
-    )
+    """(triples, errors): the triples of the valid files, and the first bad line of each other file."""
+    read = _read(files_lines(lines, files))
+    errors = _file_errors(read)
+    triples = read.where(F.col("kind") == "triple").select("file_path", *_TRIPLE)
+    if not errors.isEmpty():
+        triples = triples.join(errors.select("file_path"), "file_path", "left_anti")
     return triples, errors
 
 
 def scan_turtle(lines: DataFrame, files: DataFrame | Sequence[str] | None = None) -> DataFrame:
     """Triples of Turtle files held as lines: (file_path, s, p, o, o_kind, o_datatype, o_lang).
 
-    Prefixes apply only inside their file; ``a`` is rdf:type; object and
-    predicate lists give one row per object.  Files with a syntax error give
-    no rows (see :func:`quarantine_turtle_files`).
+    Prefixes apply only inside their file; object and predicate lists give one row per object.
+    A file with a syntax error gives no rows and is logged with its first bad line
+    (see :func:`quarantine_turtle_files` for the table of them).
     """
-    return scan_turtle_with_errors(lines, files)[0]
+    triples, errors = scan_turtle_with_errors(lines, files)
+    for row in errors.orderBy("file_path").take(LOGGED_FILES):
+        log.warning("not valid Turtle, not read: %s (line %s)", row["file_path"], row["line_no"])
+    return triples
 
 
 # ---------------------------------------------------------------------------
 # Fast path for regular dumps.
 
-_REG_TERM = r"(" + IRIREF + r"|" + PNAME + r")"
-_REG_HEAD = r"\A\s*" + _REG_TERM + r"\s+(" + IRIREF + r"|" + PNAME + r"|a)\s+" + _REG_TERM + r"\s+([.,])\s*\z"
-_REG_CONT = r"\A\s+" + _REG_TERM + r"\s+([.,])\s*\z"
-_REG_SKIP = r"\A\s*(?:#[^\r\n]*)?\s*\z"
+_IRI = r"<[^\x00-\x20<>\"{}|^`\\]*>"
+_LABEL = r"(?:\p{L}(?:[\p{L}\p{N}_\-·.]*[\p{L}\p{N}_\-·])?)?"
+_PREFIXED = _LABEL + r":(?:[\p{L}\p{N}_:](?:[\p{L}\p{N}_\-·.:]*[\p{L}\p{N}_\-·:])?)?"
+_REST = r"\s*(?:#[^\r\n]*)?\z"
+_TERM = r"(" + _IRI + r"|" + _PREFIXED + r")"
+_STATEMENT = r"\A\s*" + _TERM + r"\s+(" + _IRI + r"|" + _PREFIXED + r"|a)\s+" + _TERM + r"\s+([.,])" + _REST
+_MORE = r"\A\s*" + _TERM + r"\s+([.,])" + _REST
+_DECLARATION = r"\A\s*(?:@prefix|(?i:prefix))\s+(" + _LABEL + r"):\s*(" + _IRI + r")\s*\.?" + _REST
 
 
 class IrregularDumpError(ValueError):
     """A file given to the fast dump reader is not a regular dump."""
 
 
-def regular_dump_errors(lines: DataFrame) -> DataFrame:
-    """Files that the fast reader could misread, with the first offending line."""
-    return _regular(lines)[1]
-
-
-def _resolve_reg(df: DataFrame, col: str, ranges: DataFrame, tag: str) -> DataFrame:
-    term = F.col(col)
-    label = F.when(~term.startswith("<") & (term != "a") & (term != ""), F.substring_index(term, ":", 1))
-    r = ranges.select([F.col(c).alias(f"{c}{tag}") for c in ranges.columns])
-    cond = (
-        (F.col("file_path") == F.col(f"__pf{tag}"))
-        & (label == F.col(f"__pl{tag}"))
-        & (F.col(f"__pfrom{tag}") < F.col("line_no"))
-        & (F.col(f"__pto{tag}").isNull() | (F.col("line_no") < F.col(f"__pto{tag}")))
-    )
-    joined = df.join(r, cond, "left")
-    value = (
-        F.when(term.startswith("<"), F.substring(term, F.lit(2), F.length(term) - F.lit(2)))
+def _full_iri(term, prefixes):
+    label = F.substring_index(term, ":", 1)
+    namespace = F.get(F.filter(prefixes, lambda x: x["label"] == label), F.lit(0))["namespace"]
+    return (
+        F.when(term.startswith("<"), F.btrim(term, F.lit("<>")))
         .when(term == "a", F.lit(vocab.RDF_TYPE))
-        .when(F.col(f"__pns{tag}").isNotNull(), F.concat(F.col(f"__pns{tag}"), F.expr(f"substring({col}, length(substring_index({col}, ':', 1)) + 2)")))
+        .otherwise(F.concat(namespace, F.substring(term, F.length(label) + 2, F.length(term))))
     )
-    return joined.select(*df.columns, value.alias(f"{col}_v"))
 
 
-def _regular(lines: DataFrame):
+def _fields(line, pattern, count: int):
+    """The groups of ``pattern`` as an array, from one match of the line; NULL where it does not match."""
+    marked = F.regexp_replace(line, pattern, "\x01".join(f"${i}" for i in range(1, count + 1)))
+    return F.when(marked != line, F.split(marked, "\x01"))
+
+
+def _regular_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its triple, the mark that ends it, and whether a regular file can hold it there."""
     line = F.col("line")
-    is_head = line.rlike(_REG_HEAD)
-    is_cont = line.rlike(_REG_CONT)
-    is_dir = line.rlike(PREFIX_AT) | line.rlike(PREFIX_SPARQL)
-    is_skip = line.rlike(_REG_SKIP)
-    typed = lines.select(
-        "file_path",
-        F.col("line_no").cast("bigint").alias("line_no"),
-        F.when(is_head, "H").when(is_cont, "C").when(is_dir, "D").when(is_skip, "K").otherwise("X").alias("form"),
-        F.when(is_head, F.regexp_extract(line, _REG_HEAD, 1)).otherwise(F.lit("")).alias("__s"),
-        F.when(is_head, F.regexp_extract(line, _REG_HEAD, 2)).otherwise(F.lit("")).alias("__p"),
-        F.when(is_head, F.regexp_extract(line, _REG_HEAD, 3))
-        .when(is_cont, F.regexp_extract(line, _REG_CONT, 1))
-        .otherwise(F.lit(""))
-        .alias("__o"),
-        F.when(is_head, F.regexp_extract(line, _REG_HEAD, 4))
-        .when(is_cont, F.regexp_extract(line, _REG_CONT, 2))
-        .alias("__end"),
-    ).where(F.col("form") != "K").withColumn("__chunk", F.floor(F.col("line_no") / F.lit(CHUNK_LINES)).cast("bigint"))
-    ranges = _prefix_ranges(lines)
-    resolved = typed
-    for c, tag in (("__s", "_s"), ("__p", "_p"), ("__o", "_o")):
-        resolved = _resolve_reg(resolved, c, ranges, tag)
-    stmt = F.col("form").isin("H", "C")
-    scanned = carry_forward(
-        resolved,
-        ["file_path"],
-        "__chunk",
-        ["line_no"],
-        {
-            "__prev_end": F.when(stmt, F.col("__end")),
-            "__sp": F.when(F.col("form") == "H", F.struct(F.col("__s_v").alias("s"), F.col("__p_v").alias("p"))),
-            "__first_stmt": F.when(stmt, F.col("line_no")),
-        },
-    )
-    unresolved = (
-        ((F.col("form") == "H") & (F.col("__s_v").isNull() | F.col("__p_v").isNull() | F.col("__o_v").isNull()))
-        | ((F.col("form") == "C") & F.col("__o_v").isNull())
-    )
-    bad = (
-        (F.col("form") == "X")
-        | unresolved
-        | ((F.col("form") == "C") & (F.coalesce(F.col("__prev_end"), F.lit("")) != ","))
-        | ((F.col("form") == "H") & (F.col("__prev_end") == ","))
-        | ((F.col("form") == "D") & F.col("__first_stmt").isNotNull())
-    )
-    line_errors = scanned.where(bad).groupBy("file_path").agg(F.min("line_no").alias("line_no"))
-    twice = (
-        _prefix_decls(lines)
-        .groupBy("file_path", "prefix")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("line_no").alias("line_no"))
-        .where(F.col("n") > 1)
-        .select("file_path", "line_no")
-    )
-    last = scanned.where(stmt).groupBy("file_path").agg(F.max(F.struct("line_no", "__end")).alias("__last"))
-    eof = last.where(F.col("__last.__end") != ".").select("file_path", F.col("__last.line_no").alias("line_no"))
-    errors = (
-        line_errors.unionByName(twice)
-        .unionByName(eof)
-        .groupBy("file_path")
-        .agg(F.min("line_no").cast("bigint").alias("line_no"))
-    )
-    head = F.col("form") == "H"
-    triples = scanned.where(stmt).select(
-        "file_path",
-        F.when(head, F.col("__s_v")).otherwise(F.col("__sp.s")).alias("s"),
-        F.when(head, F.col("__p_v")).otherwise(F.col("__sp.p")).alias("p"),
-        F.col("__o_v").alias("o"),
-    )
-    return triples, errors
+    number = F.col("line_no").cast("bigint")
+    told = lines.where(~line.rlike(r"\A" + _REST)).select(
+        "file_path", number.alias("line_no"), F.floor(number / CHUNK_LINES).alias("chunk"),
+        _fields(line, _DECLARATION, 2).alias("declared"), _fields(line, _STATEMENT, 4).alias("whole"),
+        _fields(line, _MORE, 2).alias("more"),
+    )
+    pair = F.struct(F.col("declared")[0].alias("label"), F.btrim(F.col("declared")[1], F.lit("<>")).alias("namespace"))
+    prefixes = told.where(F.col("declared").isNotNull()).groupBy("file_path").agg(
+        F.collect_list(pair).alias("prefixes"), F.max("line_no").alias("declared_to"),
+        (F.count_distinct(F.col("declared")[0]) < F.count(F.lit(1))).alias("twice"),
+    )
+    named = told.join(prefixes, "file_path", "left")
+    known = F.coalesce("prefixes", F.array().cast("array<struct<label:string,namespace:string>>"))
+    terms = named.select(
+        "file_path", "line_no", "chunk", F.col("declared").isNotNull().alias("is_declaration"),
+        F.col("more").isNotNull().alias("is_more"),
+        _full_iri(F.col("whole")[0], known).alias("s"), _full_iri(F.col("whole")[1], known).alias("p"),
+        _full_iri(F.coalesce(F.col("whole")[2], F.col("more")[0]), known).alias("o"),
+        F.coalesce(F.col("whole")[3], F.col("more")[1]).alias("mark"),
+        (F.coalesce("twice", F.lit(False)) | (F.col("declared").isNull() & (F.col("line_no") < F.col("declared_to"))))
+        .alias("misplaced"),
+    )
+    subject = F.when(~F.col("is_more"), F.struct("s", "p"))
+    after = carry_forward(terms, ["file_path"], "chunk", ["line_no"], {"before": F.col("mark"), "about": subject})
+    s, p = (F.when(F.col("is_more"), F.col("about")[c]).otherwise(F.col(c)) for c in "sp")
+    goes_on = F.coalesce(F.col("before") == ",", F.lit(False))
+    readable = s.isNotNull() & p.isNotNull() & F.col("o").isNotNull() & (F.col("is_more") == goes_on)
+    return after.select("file_path", "line_no", s.alias("s"), p.alias("p"), "o", "mark",
+                        (~F.coalesce("misplaced", F.lit(False)) & (F.col("is_declaration") | readable)).alias("regular"))
 
 
 def scan_regular_dump(lines: DataFrame, files: DataFrame | Sequence[str] | None = None) -> DataFrame:
     """Fast read of regular IRI-only dumps: one triple per statement line.
 
-    A regular file has prefix declarations at the top, then lines
+    A regular file has prefix declarations at the top, one a line, then lines
     ``S P O .`` or ``S P O ,`` continued by object lines, comments and blank
-    lines, and no literal, blank node, ``@base`` or label declared twice.  Any
+    lines, and no literal, blank node, escape, ``@base`` or label declared twice.  Any
     other file could be misread, so the job fails naming the first such file
     before returning rows.  Columns: file_path, s, p, o.
     """
-    chosen = files_lines(lines, files)
-    triples, errors = _regular(chosen)
-    first = errors.orderBy("file_path").limit(1).collect()
-    if first:
-        raise IrregularDumpError(
-            f"not a regular dump: {first[0]['file_path']} (line {first[0]['line_no']})"
-        )
-    return triples
+    read = kept_table(_regular_lines(files_lines(lines, files)), scratch_path(lines.sparkSession, "regular-dump"))
+    last = F.max_by("mark", F.when(F.col("mark").isNotNull(), F.col("line_no")))
+    irregular = read.groupBy("file_path").agg(
+        F.min(F.when(~F.col("regular"), F.col("line_no"))).alias("line_no"), (last == ",").alias("unfinished")
+    ).where(F.col("line_no").isNotNull() | F.col("unfinished"))
+    for row in irregular.orderBy("file_path").take(1):
+        raise IrregularDumpError(f"not a regular dump: {row['file_path']} (line {row['line_no'] or 'last'})")
+    return read.where(F.col("mark").isNotNull()).select("file_path", "s", "p", "o")
 
 
 # Reference SQL (DuckDB): prefix declarations of every Turtle line table.
