@@ -116,13 +116,14 @@ def quarantine_link_lines(spark, tables_dir, release: str | None = None) -> Data
 def render_terms(spark, tables_dir) -> DataFrame:
     """Each term of each link statement, bare and in N-Triples form."""
     triples = P.link_triples(_t(spark, tables_dir), None)
-    s = triples.select("line_id", F.lit("s").alias("position"), F.col("s").alias("bare"),
-                       render_nt(F.col("s"), subject_kind(F.col("s"))).alias("nt"))
-    p = triples.select("line_id", F.lit("p").alias("position"), F.col("p").alias("bare"),
-                       render_nt(F.col("p"), F.lit("iri")).alias("nt"))
-    o = triples.select("line_id", F.lit("o").alias("position"), F.col("o").alias("bare"),
-                       render_nt(F.col("o"), F.col("o_kind"), F.col("o_datatype"), F.col("o_lang")).alias("nt"))
-    return s.unionByName(p).unionByName(o)
+    terms = {
+        "s": (F.col("s"), subject_kind(F.col("s")), None, None),
+        "p": (F.col("p"), F.lit("iri"), None, None),
+        "o": (F.col("o"), F.col("o_kind"), F.col("o_datatype"), F.col("o_lang")),
+    }
+    rendered = [F.struct(F.lit(position).alias("position"), term[0].alias("bare"), render_nt(*term).alias("nt"))
+                for position, term in terms.items()]
+    return triples.select("line_id", F.inline(F.array(*rendered)))
 
 
 def project_objects(spark, tables_dir, release: str = LINKS) -> DataFrame:
@@ -148,10 +149,8 @@ def approx_distinct_compounds(spark, tables_dir) -> DataFrame:
 def new_compounds_since_release(spark, tables_dir, new: str = LINKS, old: str = OLD_LINKS) -> DataFrame:
     """Objects of the new links release that the old one never mentions, with their article counts."""
     t = _t(spark, tables_dir)
-    new_pairs = P.link_triples(t, new).select("s", "o").distinct()
-    old_o = P.link_triples(t, old).select("o").distinct()
-    fresh = new_pairs.join(old_o, "o", "left_anti")
-    return fresh.groupBy(F.col("o").alias("cid")).agg(F.count(F.lit(1)).cast("bigint").alias("articles"))
+    known = G.distinct_objects(P.link_triples(t, old))
+    return _article_counts(P.link_triples(t, new)).join(known, "cid", "left_anti")
 
 
 def _article_counts(triples: DataFrame) -> DataFrame:
@@ -346,10 +345,8 @@ def compounds_with_several_keys(spark, tables_dir, release: str = LINKS, key_rel
 def discussed_compounds_without_key(spark, tables_dir, release: str = LINKS, key_release: str = KEYS) -> DataFrame:
     """Compounds of interest that no listed shard pairs with a key, with their article counts."""
     t = _t(spark, tables_dir)
-    links = P.link_triples(t, release).select("s", "o").distinct()
-    paired = P.shard_pairs(t, key_release).select(F.col("cid").alias("o")).distinct()
-    orphan = links.join(paired, "o", "left_anti")
-    return orphan.groupBy(F.col("o").alias("cid")).agg(F.count(F.lit(1)).cast("bigint").alias("articles"))
+    paired = P.shard_pairs(t, key_release).select("cid").distinct()
+    return _article_counts(P.link_triples(t, release)).join(paired, "cid", "left_anti")
 
 
 # --- lookups ---------------------------------------------------------------
@@ -393,17 +390,20 @@ def validate_responses(spark, tables_dir) -> DataFrame:
     return L.validate_responses(_t(spark, tables_dir).lookup_responses)
 
 
+def _valid_answers(t: P.Tables) -> DataFrame:
+    answered = t.lookup_responses.where(F.col("http_status") == 200).select("exchange_id", "body")
+    return with_json_validity(answered).where("valid")
+
+
 def json_direct_parent_job(spark, tables_dir) -> DataFrame:
     """Direct class id of each valid recorded answer."""
-    ex = with_json_validity(_t(spark, tables_dir).lookup_responses, "body", "valid")
-    ok = ex.where((F.col("http_status") == 200) & F.col("valid"))
+    ok = _valid_answers(_t(spark, tables_dir))
     return ok.select(F.col("exchange_id").cast("bigint"), json_direct_parent(F.col("body")).alias("direct_parent"))
 
 
 def json_alternative_parents_job(spark, tables_dir) -> DataFrame:
     """Alternative class ids of each valid recorded answer, all or nothing."""
-    ex = with_json_validity(_t(spark, tables_dir).lookup_responses, "body", "valid")
-    ok = ex.where((F.col("http_status") == 200) & F.col("valid"))
+    ok = _valid_answers(_t(spark, tables_dir))
     return ok.select(F.col("exchange_id").cast("bigint"),
                      json_alternative_parents(F.col("body")).alias("alternative_parents"))
 
@@ -503,8 +503,8 @@ def build_alternative_parents_graph(spark, tables_dir, root: str | None = None)
     return g.where(F.col("graph") == vocab.ALTERNATIVE_GRAPH).select("s", "p", "o")
 
 
-def _graphs(spark, tables_dir) -> DataFrame:
-    _, _, classified = _classified(spark, tables_dir)
+def _graphs(spark, tables_dir, release: str = LINKS, key_release: str = KEYS) -> DataFrame:
+    _, _, classified = _classified(spark, tables_dir, release, key_release)
     return P.class_graphs(classified)
 
 
@@ -513,20 +513,20 @@ def graph_counts(spark, tables_dir) -> DataFrame:
     return P.graph_counts(_graphs(spark, tables_dir))
 
 
-def write_provenance(spark, tables_dir, root: str | None = None,
-                     started_at: dt.datetime = FIXED_START) -> DataFrame:
+def write_provenance(spark, tables_dir, root: str | None = None, started_at: dt.datetime = FIXED_START,
+                     release: str = LINKS, key_release: str = KEYS) -> DataFrame:
     """Provenance of a build: writes ``root/prov/<job>-<release>.ttl`` and returns its rows.
 
     Rows: releases, start time, triple and subject counts per graph.
     """
     root = root or scratch_path(spark, "rdf")
-    rows = P.provenance_rows(_graphs(spark, tables_dir), LINKS, KEYS, started_at)
-    kept = f"{root}/prov/_rows-{LINKS}"
+    rows = P.provenance_rows(_graphs(spark, tables_dir, release, key_release), release, key_release, started_at)
+    kept = f"{root}/prov/_rows-{release}"
     rows.write.mode("overwrite").parquet(kept)
     rows = spark.read.parquet(kept)
-    out_dir = P.release_dir(root, LINKS)
+    out_dir = P.release_dir(root, release)
     W.write_ntriples(P.provenance_triples(rows, vocab.JOB_NAME, out_dir).coalesce(1),
-                     f"{root}/prov/{vocab.JOB_NAME}-{LINKS}.ttl")
+                     f"{root}/prov/{vocab.JOB_NAME}-{release}.ttl")
     return rows
 
 

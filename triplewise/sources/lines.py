@@ -53,7 +53,7 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFram
     Files are split as usual; each split is a chunk of the per-file line
     numbering scan, so no file is read whole by one task.
     """
-    raw = spark.read.text(paths, lineSep="\n").select(
+    raw = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
