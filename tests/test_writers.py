@@ -69,3 +69,14 @@ def test_a_statement_holds_any_number_of_objects(spark, tmp_path):
     assert lines.where("line like '% .'").count() == 2
     back = TT.scan_turtle(lines).select("s", "p", "o")
     assert Counter(tuple(r) for r in back.collect()) == Counter(rows)
+
+
+def test_published_folder_replaces_the_old_one_whole(spark, tmp_path):
+    from triplewise.session import publish_folder
+
+    for name in ("first", "second"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / f"{name}.txt").write_text(name)
+        publish_folder(spark, str(tmp_path / name), str(tmp_path / "out" / "release"), str(tmp_path / "replaced"))
+    assert [f.name for f in (tmp_path / "out" / "release").iterdir()] == ["second.txt"]
+    assert [f.name for f in (tmp_path / "replaced").iterdir()] == ["first.txt"]

@@ -22,7 +22,7 @@ from triplewise import vocab
 from triplewise.operators import classify as C
 from triplewise.operators import graph as G
 from triplewise.operators.lookup import RecordedService, RetryPolicy, lookup_entities
-from triplewise.session import complete_batches, read_table
+from triplewise.session import complete_batches, publish_folder, read_table
 from triplewise.sinks.writers import write_ntriples
 from triplewise.sources.catalog import resolve_release
 from triplewise.sources.lines import files_lines, release_lines
@@ -263,8 +263,9 @@ def build_release(t: Tables, root: str, release: str | None = None, pv: str | No
     an error), fails before writing anything if the manifest lists no key
     shard, looks each distinct key up once and keeps the outcomes under the
     run's state folder (``run_id`` resumes an earlier, stopped run), then
-    writes ``direct_parent.ttl`` and ``alternative_parents.ttl`` as N-Triples,
-    the rejects beside them and a provenance record under ``root/prov``.
+    publishes ``direct_parent.ttl`` and ``alternative_parents.ttl`` as N-Triples,
+    the rejects beside them and a provenance record under ``root/prov``.  The release
+    folder is swapped in whole, so a reader never sees an old graph beside a new one.
     """
     spark = t.spark
     started_at = started_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -286,10 +287,12 @@ def build_release(t: Tables, root: str, release: str | None = None, pv: str | No
     graphs = class_graphs(classified)
     direct = graphs.where(F.col("graph") == vocab.DIRECT_GRAPH)
     alt = graphs.where(F.col("graph") == vocab.ALTERNATIVE_GRAPH)
-    write_ntriples(direct, f"{out_dir}/{vocab.DIRECT_GRAPH}.ttl")
-    write_ntriples(alt, f"{out_dir}/{vocab.ALTERNATIVE_GRAPH}.ttl")
-    C.lookup_rejects(pairs, outcomes).write.mode("overwrite").parquet(f"{out_dir}/_rejects")
-    link_rejects(t, release).write.mode("overwrite").parquet(f"{out_dir}/_quarantine")
+    staged = f"{state}/attempt-{attempt}/release"
+    write_ntriples(direct, f"{staged}/{vocab.DIRECT_GRAPH}.ttl")
+    write_ntriples(alt, f"{staged}/{vocab.ALTERNATIVE_GRAPH}.ttl")
+    C.lookup_rejects(pairs, outcomes).write.parquet(f"{staged}/_rejects")
+    link_rejects(t, release).write.parquet(f"{staged}/_quarantine")
+    publish_folder(spark, staged, out_dir, f"{state}/attempt-{attempt}/replaced")
     prov = provenance_rows(graphs, release, pv, started_at)
     write_ntriples(provenance_triples(prov, job, out_dir).coalesce(1), f"{root.rstrip('/')}/prov/{job}-{release}.ttl")
     return ReleaseBuild(release, pv, pairs, outcomes, classified, graphs, started_at, out_dir)

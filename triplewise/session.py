@@ -74,3 +74,14 @@ def complete_batches(spark: SparkSession, state_dir: str) -> list[str]:
         if st.isDirectory() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
             out.append(p.toString())
     return sorted(out)
+
+
+def publish_folder(spark: SparkSession, staged: str, target: str, replaced: str) -> None:
+    """Move the finished folder ``staged`` to ``target``; what stood there before is moved to ``replaced``."""
+    fs, source = _hadoop_fs(spark, staged)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(path(target).getParent())
+    if fs.exists(path(target)) and not fs.rename(path(target), path(replaced)):
+        raise OSError(f"cannot move {target} to {replaced}")
+    if not fs.rename(source, path(target)):
+        raise OSError(f"cannot move {staged} to {target}")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triplewise.operators.lookup import RecordedService
 from triplewise.plans import pipeline as P
-from triplewise.session import read_table, scratch_path
+from triplewise.session import kept_table, read_table, scratch_path
 from triplewise.streaming import pairs as S
 from triplewise.streaming import releases as R
 
@@ -20,7 +20,9 @@ KEYS = "2025-06"
 
 
 def _key_pairs(spark: SparkSession, tables_dir: str, key_release: str) -> DataFrame:
-    return P.shard_pairs(P.Tables(spark, tables_dir), key_release).select("cid", "inchikey")
+    """Distinct key pairs, read from the shards once for all micro-batches."""
+    pairs = P.shard_pairs(P.Tables(spark, tables_dir), key_release).select("cid", "inchikey").distinct()
+    return kept_table(pairs, scratch_path(spark, "key-pairs"))
 
 
 def stream_extract_pairs(spark: SparkSession, tables_dir: str, release: str = LINKS,

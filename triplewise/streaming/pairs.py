@@ -18,7 +18,7 @@ from triplewise.operators import classify as C
 from triplewise.operators import graph as G
 from triplewise.operators.lookup import RetryPolicy, lookup_entities
 from triplewise.plans.pipeline import class_graphs
-from triplewise.session import complete_batches
+from triplewise.session import complete_batches, kept_table
 from triplewise.sinks.writers import write_ntriples
 from triplewise.sources.lines import LINE_SCHEMA
 from triplewise.sources.ntriples import scan_ntriples
@@ -40,7 +40,7 @@ def new_pairs(link_lines: DataFrame, key_pairs: DataFrame, release: str) -> Data
     """
     prefix = f"{vocab.LINKS_DATASET}/{release}/"
     triples = scan_ntriples(link_lines.where(F.col("file_path").startswith(prefix)))
-    objects = triples.select(F.col("o").alias("cid"))
+    objects = triples.select(F.col("o").alias("cid")).dropDuplicates(["cid"])
     joined = objects.join(key_pairs.select("cid", "inchikey"), "cid", "inner")
     stripped = G.strip_pair_namespaces(joined).select("cid", "inchikey")
     return stripped.dropDuplicates(["cid", "inchikey"])
@@ -69,7 +69,7 @@ def run_classify_stream(pairs: DataFrame, service, state_dir: str, checkpoint: s
     spark = pairs.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("cid", "inchikey")
+        batch = kept_table(batch.select("cid", "inchikey"), f"{state_dir}/pairs/batch={batch_id}")
         out_path = f"{state_dir}/outcomes/batch={batch_id}"
         earlier = [p for p in complete_batches(spark, f"{state_dir}/outcomes") if not p.endswith(f"/batch={batch_id}")]
         known = spark.read.parquet(*earlier) if earlier else None
