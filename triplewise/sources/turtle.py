@@ -16,9 +16,11 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import sys
 from collections.abc import Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,10 @@ from triplewise.sources.turtle_grammar import StatementReader, TurtleError, decl
 
 log = logging.getLogger(__name__)
 
+# Tasks get this code with the job, so executors need no copy of the library.
+for _module in (__name__, StatementReader.__module__, vocab.__name__):
+    cloudpickle.register_pickle_by_value(sys.modules[_module])
+
 # Lines that one task reads at a time.
 CHUNK_LINES = 1 << 15
 # Invalid files named in the log.
