@@ -10,6 +10,7 @@ Defaults are the releases of the current dumps: links ``2025-05``, keys
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from triplewise.operators import classify as C
 from triplewise.operators import graph as G
 from triplewise.operators import lookup as L
 from triplewise.plans import pipeline as P
-from triplewise.session import scratch_path
+from triplewise.session import checkpoint_root, kept_table, scratch_path
 from triplewise.sinks import writers as W
 from triplewise.sources import catalog as K
 from triplewise.sources import manifest as M
@@ -108,9 +109,9 @@ def scan_ntriples(spark, tables_dir, release: str | None = None) -> DataFrame:
     return P.link_triples(_t(spark, tables_dir), release)
 
 
-def quarantine_link_lines(spark, tables_dir, release: str | None = None) -> DataFrame:
-    """Link lines that are neither statements, blank nor comments."""
-    return P.link_rejects(_t(spark, tables_dir), release)
+def quarantine_link_lines(spark, tables_dir, release: str | None = None, target: str | None = None) -> DataFrame:
+    """Link lines that are neither statements, blank nor comments, kept as Parquet at ``target``."""
+    return kept_table(P.link_rejects(_t(spark, tables_dir), release), target or scratch_path(spark, "quarantine"))
 
 
 def render_terms(spark, tables_dir) -> DataFrame:
@@ -420,10 +421,11 @@ def classify_pairs(spark, tables_dir, release: str = LINKS, key_release: str = K
     return _classified(spark, tables_dir, release, key_release)[2]
 
 
-def lookup_rejects(spark, tables_dir, release: str = LINKS, key_release: str = KEYS) -> DataFrame:
-    """Distinct pairs whose key lookup finally failed or found nothing."""
+def lookup_rejects(spark, tables_dir, release: str = LINKS, key_release: str = KEYS,
+                   target: str | None = None) -> DataFrame:
+    """Distinct pairs whose key lookup finally failed or found nothing, kept as Parquet at ``target``."""
     pairs, outcomes, _ = _classified(spark, tables_dir, release, key_release)
-    return C.lookup_rejects(pairs, outcomes)
+    return kept_table(C.lookup_rejects(pairs, outcomes), target or scratch_path(spark, "rejects"))
 
 
 def split_direct(spark, tables_dir) -> DataFrame:
@@ -462,13 +464,19 @@ def class_id_to_iri_job(spark, tables_dir) -> DataFrame:
 
 
 def classify_all_keys(spark, tables_dir, release: str = KEYS,
-                      predicates: Sequence[str] = vocab.DEFAULT_PAIR_PREDICATES) -> DataFrame:
-    """Classify every key of the listed shards, without the literature filter."""
+                      predicates: Sequence[str] = vocab.DEFAULT_PAIR_PREDICATES, rejects: str | None = None) -> DataFrame:
+    """Classify every key of the listed shards, without the literature filter.
+
+    Pairs whose key lookup failed or found nothing are kept as Parquet at ``rejects``.
+    """
     t = _t(spark, tables_dir)
     pairs = G.strip_pair_namespaces(P.shard_pairs(t, release, predicates).select("cid", "inchikey")).select(
         "cid", "inchikey"
     ).distinct()
+    pairs = kept_table(pairs, scratch_path(spark, "pairs"))
     outcomes = L.lookup_entities(pairs.select("inchikey").distinct(), P.lookup_service(t))
+    outcomes = kept_table(outcomes, scratch_path(spark, "outcomes"))
+    kept_table(C.lookup_rejects(pairs, outcomes), rejects or scratch_path(spark, "rejects"))
     return C.classify_pairs(pairs, outcomes)
 
 
@@ -484,8 +492,11 @@ def build_release(spark, tables_dir, root: str | None = None, release: str | Non
 
 def resume_build_after_stop(spark, tables_dir, root: str | None = None, run_id: str = "resumable",
                             release: str | None = None, key_release: str | None = None) -> DataFrame:
-    """A release build that reuses the lookups kept by an earlier, stopped attempt of ``run_id``."""
-    root = root or scratch_path(spark, "rdf")
+    """A release build that reuses the lookups kept by an earlier, stopped attempt of ``run_id``.
+
+    Without ``root``, all attempts over the same tables folder share one under the checkpoint folder.
+    """
+    root = root or f"{checkpoint_root(spark)}/rdf-{hashlib.sha256(tables_dir.encode()).hexdigest()[:12]}"
     build = P.build_release(_t(spark, tables_dir), root, release, key_release, run_id=run_id,
                             started_at=FIXED_START)
     return build.graphs
