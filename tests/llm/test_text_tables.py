@@ -142,6 +142,14 @@ def test_fingerprints_follow_order(spark):
     assert order_minhash.likeness(same, small_edit) > 0.8 > 0.7 > order_minhash.likeness(same, moved) > order_minhash.likeness(same, other)
 
 
+def test_fingerprints_do_not_depend_on_length():
+    rng = np.random.default_rng(7)
+    text = rng.choice(list(b"abcdefgh "), 5000).astype(np.uint8).tobytes()
+    for size in (1024, 1024 + order_minhash.K - 1, 4096):
+        short, long = (order_minhash.fingerprint(text[: size + k]) for k in (-4, 4))
+        assert order_minhash.likeness(short, long) > 0.8
+
+
 def test_edited_texts(spark):
     texts = ["abcdefghi" * 30, None, "", "é", "xyz" * 40, "xyz" * 40, *[f"row {i} " * 9 for i in range(900)]]
     rows = order_minhash.compare_with_edits(documents(spark, texts)).collect()

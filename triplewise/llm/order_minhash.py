@@ -38,15 +38,13 @@ def fingerprint(text: bytes) -> np.ndarray:
     data = text.ljust(K, b"\0")
     n = len(data) - K + 1
     kmers = _mix(np.ndarray((n,), "<u8", data, 0, (1,)).astype(np.uint64))
-    # Equal k-mers come together in text order when the position takes the lowest bits.
-    low = np.uint64(n.bit_length())
-    keyed = np.sort(kmers >> low << low | np.arange(n, dtype=np.uint64))
-    places = (keyed & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
-    groups = keyed >> low
+    # A stable sort leaves equal k-mers in text order.
+    places = np.argsort(kmers, kind="stable")
+    groups = kmers[places]
     index = np.arange(n)
     first = np.r_[True, groups[1:] != groups[:-1]]
     number = index - np.maximum.accumulate(np.where(first, index, 0))
-    hashes = _mix((groups << low) + number.astype(np.uint64) * _A)
+    hashes = _mix(groups + number.astype(np.uint64) * _A)
     order = np.argsort(hashes)
     ranked = hashes[order]
     starts = np.searchsorted(ranked, np.arange(BUCKETS, dtype=np.uint64) << np.uint64(64 - BUCKETS.bit_length() + 1))
