@@ -40,6 +40,16 @@ def test_long_conversations_are_split_whole(spark):
     assert chat_format.rotate_speakers(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
 
 
+CHAT = "conv_id long, turn int, role string, text string"
+
+
+def test_repeated_rows_do_not_change_a_conversation(spark):
+    # An invented chat of six turns.
+    turns = [(1, i, "ab"[i % 2], f"t{i}") for i in range(6)]
+    once, often = (sorted(chat_format.rotate_speakers(spark.createDataFrame(turns * n, CHAT)).collect()) for n in (1, 100))
+    assert once == often and [r.n_turns for r in once] == [6, 6]
+
+
 def test_packing_covers_every_token_once(spark):
     from tokenizers import Tokenizer
 

@@ -26,7 +26,7 @@ def segments(turns: DataFrame, most_turns: int = 64) -> DataFrame:
     """
     distinct = turns.select("conv_id", "turn", "role", "text").distinct()
     block = F.floor(F.coalesce(F.col("turn"), F.lit(0)) / most_turns).cast("long")
-    parts = turns.groupBy("conv_id", block.alias("block")).agg(F.count("*").alias("n"))
+    parts = distinct.groupBy("conv_id", block.alias("block")).agg(F.count("*").alias("n"))
     crowded = parts.where(F.col("n") > 4 * most_turns).withColumnsRenamed({"conv_id": "c", "block": "b"})
     rows = distinct.withColumn("block", block)
     shard = F.pmod(F.xxhash64("turn", "role", "text"), F.coalesce(F.ceil(F.col("n") / most_turns), F.lit(1)))
