@@ -50,6 +50,18 @@ def test_repeated_rows_do_not_change_a_conversation(spark):
     assert once == often and [r.n_turns for r in once] == [6, 6]
 
 
+def test_long_conversations_keep_their_context(spark):
+    # Invented chats: 200 turns stay whole; of 600, every part has the system turn, earlier turns and all speakers.
+    turns = [(c, i, "ab"[i % 2] if i != 1 else "c", f"t{i}.") for c, n in ((1, 200), (2, 600)) for i in range(1, n)]
+    rows = chat_format.rotate_speakers(spark.createDataFrame([*turns, (1, 0, "system", "Be kind."), (2, 0, "system", "Be kind.")], CHAT)).collect()
+    assert [(r.speaker, r.n_turns) for r in sorted(rows) if r.conv_id == 1] == [("a", 200), ("b", 200), ("c", 200)]
+    parts = [r for r in rows if r.conv_id == 2]
+    assert len(parts) == 3 * 10 and all(r.text.startswith("<|start|>system\nBe kind.") for r in parts)
+    assert all(f"t{64 * r.block - 1}." in r.text for r in parts if r.block)
+    learned = sorted(r.text[s.start : s.end] for r in parts for s in r.learned)
+    assert learned == sorted(f"t{i}.<|end|>" for i in range(1, 600))
+
+
 def test_packing_covers_every_token_once(spark):
     from tokenizers import Tokenizer
 

@@ -6,8 +6,9 @@ spans that the speaker wrote, the only ones that training should count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from triplewise.session import read_table
 
@@ -15,24 +16,44 @@ from triplewise.session import read_table
 OPEN, CLOSE = "<|start|>", "<|end|>\n"
 #: Roles that set the scene; they are shown as they are and never learned from.
 CONTEXT_ROLES = ("system",)
+#: A conversation is split only if it would make more parts than this.
+WHOLE = 7
 
 
-def segments(turns: DataFrame, most_turns: int = 64) -> DataFrame:
-    """Turns gathered into lists of about ``most_turns``, ordered by turn number.
+def segments(turns: DataFrame, most_turns: int = 64, preceding: int = 16) -> DataFrame:
+    """Conversations as ordered lists ``turns``, with the ``speakers`` of the whole conversation.
 
-    A row repeated exactly is one turn.  A conversation longer than that becomes several
-    segments by turn number; where conflicting turns share numbers, they are dealt out
-    further by a hash, so no group grows without bound.
+    A row repeated exactly is one turn.  A conversation is one list up to ``WHOLE`` times ``most_turns``
+    turns.  A longer one becomes several of ``most_turns``, so that no list grows without bound.  Each then
+    begins with the conversation's first context turns, at most ``most_turns``, and the ``preceding`` turns
+    before it; those are not its ``own``.
     """
-    distinct = turns.select("conv_id", "turn", "role", "text").distinct()
-    block = F.floor(F.coalesce(F.col("turn"), F.lit(0)) / most_turns).cast("long")
-    parts = distinct.groupBy("conv_id", block.alias("block")).agg(F.count("*").alias("n"))
-    crowded = parts.where(F.col("n") > 4 * most_turns).withColumnsRenamed({"conv_id": "c", "block": "b"})
-    rows = distinct.withColumn("block", block)
-    shard = F.pmod(F.xxhash64("turn", "role", "text"), F.coalesce(F.ceil(F.col("n") / most_turns), F.lit(1)))
-    dealt = rows.join(crowded, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b")), "left").withColumn("shard", shard)
-    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text")
-    return dealt.groupBy("conv_id", "block", "shard").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    rows = turns.select("conv_id", F.col("turn").isNull().alias("last"), "turn", "role", "text").distinct()
+    names = rows.columns
+    long = rows.groupBy("conv_id").count().where(F.col("count") > WHOLE * most_turns).select(F.col("conv_id").alias("c"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("c"))
+    turn = lambda own: F.struct(*names[1:], own.alias("own"))
+    speaks = F.when(~F.col("role").isin(*CONTEXT_ROLES), F.col("role"))
+    whole = rows.join(long, is_long, "left_anti").groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(turn(F.lit(True)))).alias("turns"), F.collect_set(speaks).alias("speakers"))
+
+    # All long conversations are numbered in one sorted sequence, so that even a single one is shared out among tasks.
+    ordered = rows.join(long, is_long, "left_semi").sort(*names)
+    numbered = turns.sparkSession.createDataFrame(
+        ordered.rdd.zipWithIndex().map(lambda r: (*r[0], r[1])), StructType([*ordered.schema.fields, StructField("at", LongType())]))
+    ends = numbered.groupBy(F.col("conv_id").alias("c")).agg(
+        F.min("at").alias("start"), F.max("at").alias("end"), F.collect_set(speaks).alias("speakers"))
+    part = lambda at: F.floor((at - F.col("start")) / most_turns).cast("long")
+    placed = numbered.join(ends.drop("speakers"), is_long).withColumn("own_part", part(F.col("at"))).withColumn("last_part", part(F.col("end")))
+    following = F.least(part(F.col("at") + preceding), F.col("last_part"))
+    near = placed.withColumn("block", F.explode(F.sequence("own_part", following)))
+    first = Window.partitionBy("conv_id").orderBy("at")
+    scene = placed.where(F.col("role").isin(*CONTEXT_ROLES)).withColumn("n", F.row_number().over(first)).where(F.col("n") <= most_turns)
+    scene = scene.drop("n").withColumn("block", F.explode(F.sequence("own_part", "last_part")))
+    parts = near.union(scene).groupBy("conv_id", "block").agg(
+        F.sort_array(F.collect_set(turn(F.col("block") == F.col("own_part")))).alias("turns"))
+    split = parts.join(ends, is_long).select("conv_id", "block", "turns", "speakers")
+    return whole.select("conv_id", F.lit(0).cast("long").alias("block"), "turns", "speakers").union(split)
 
 
 def render(turns: Column, speaker: Column) -> Column:
@@ -51,22 +72,21 @@ def render(turns: Column, speaker: Column) -> Column:
         span = F.struct(start.alias("start"), (start + F.length(body(t)) + len(CLOSE.strip())).alias("end"))
         return F.struct(
             F.concat(done["text"], header(t), body(t), F.lit(CLOSE)).alias("text"),
-            F.when(t["role"] == speaker, F.concat(done["learned"], F.array(span))).otherwise(done["learned"]).alias("learned"),
+            F.when((t["role"] == speaker) & t["own"], F.concat(done["learned"], F.array(span))).otherwise(done["learned"]).alias("learned"),
         )
 
     return F.aggregate(turns, empty, add)
 
 
 def rotate_speakers(turns: DataFrame, most_turns: int = 64) -> DataFrame:
-    """One row for each segment of a conversation and speaker in it.
+    """One row for each conversation, or part of a very long one, and speaker of the whole conversation.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  A learned span covers the speaker's text and its
     end mark.  Turns without a role are shown as those of ``unknown`` and are nobody's view; a null text is empty.
     """
-    speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t["role"]), lambda r: r.isNotNull() & ~r.isin(*CONTEXT_ROLES)))
-    seen = segments(turns, most_turns).withColumn("speaker", F.explode(speakers))
+    seen = segments(turns, most_turns).withColumn("speaker", F.explode("speakers"))
     shown = seen.withColumn("shown", render(F.col("turns"), F.col("speaker")))
-    return shown.select("conv_id", "block", "shard", "speaker", F.size("turns").alias("n_turns"), "shown.text", "shown.learned")
+    return shown.select("conv_id", "block", "speaker", F.size("turns").alias("n_turns"), "shown.text", "shown.learned")
 
 
 def conversation_views(spark: SparkSession, tables_dir: str) -> DataFrame:
