@@ -45,6 +45,14 @@ def test_licence_notices_need_their_key_phrase(spark):
     assert found == {0: "apache-2.0", 1: "", 2: "mit"}
 
 
+def test_licence_labels_do_not_depend_on_other_texts(spark):
+    texts = ["Licensed under the Mozilla Public License.", "MIT License", *["of the license, under the terms, public, MIT, Mozilla"] * 40]
+    for rows in (texts[:2], texts, [*texts[:2], *["subject terms released"] * 3]):
+        table = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "doc_id long, text string")
+        found = {r.doc_id: r.labels for r in license_scan.scan(table).select("doc_id", "licence.labels").collect()}
+        assert (found[0], found[1]) == ("mpl-2.0", "mit") and {found[i] for i in range(2, len(rows))} <= {""}
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site of the day and the week</header>
 <nav><a href=x>Home of the site</a></nav><div class="cookie-notice">We use cookies and the like for you to be happy with us all of the time.</div>
 <article><h1>A&nbsp;title</h1><p>The first part of the story is told in a line<br>that is long enough &amp; has the common words.

@@ -3,8 +3,8 @@
 A notice is a short run of words.  Its rarest words (by document frequency over
 the whole corpus) are indexed with their positions in the notice.  A text is
 looked up by the rare words it holds: each occurrence proposes a place where the
-notice would start, and the place counts if enough of the notice's words stand at
-their relative positions, its key phrase among them.
+notice would start, and the place counts if the notice's key phrase stands there.  The
+share of its other words at their relative positions gives the score.
 """
 
 from __future__ import annotations
@@ -96,13 +96,13 @@ def rare_word_index(counts: dict[bytes, int], rare_words: int = 3) -> dict[bytes
     return postings
 
 
-def scan(texts: DataFrame, text: str = "text", coverage: float = 0.6) -> DataFrame:
+def scan(texts: DataFrame, text: str = "text") -> DataFrame:
     """Add the struct column ``licence`` to ``texts``.
 
     ``n_base``, ``first_word`` and ``last_word`` tell of the places of the fixed
-    phrases; ``labels`` also has the labels of wordings of which at least a share
-    ``coverage`` stands in place with the whole key phrase.  ``score`` is the share
-    of the best match, weighted by rarity; 0 without any.  A null text is an empty one; all rows stay.
+    phrases; ``labels`` also has the labels of wordings whose whole key phrase stands
+    in the text, so they do not depend on the other texts.  ``score`` is the share of
+    the best matching wording in place, weighted by rarity; 0 without any.  A null text is an empty one; all rows stay.
     """
     counts = word_document_counts(texts, text)
     postings, known = rare_word_index(counts), notices()
@@ -121,10 +121,9 @@ def scan(texts: DataFrame, text: str = "text", coverage: float = 0.6) -> DataFra
             for k, at in places:
                 notice = known[k]
                 there = [0 <= at + p < len(words) and words[at + p] == w for p, w in enumerate(notice.words)]
-                share = sum(w for w, ok in zip(weights[k], there) if ok) / sum(weights[k])
-                if all(there[p] for p in notice.key) and share >= coverage:
+                if all(there[p] for p in notice.key):
                     labels.add(notice.label)
-                    score = max(score, share)
+                    score = max(score, sum(w for w, ok in zip(weights[k], there) if ok) / sum(weights[k]))
                     if notice.base:
                         base.append(at)
                         base_labels.add(notice.label)
