@@ -69,6 +69,29 @@ def test_page_text():
     assert len(html_text.main_text(long).split("\n")) == 5000
 
 
+def test_page_text_of_named_and_wrapped_parts():
+    # Invented pages whose main part, or what holds it, is named like furniture.
+    story = "The first part of the story is told in a line that is long enough and has the common words."
+    said = "I liked the story and the way in which it was told to all of us here today, as it was."
+    comments = f'<ol class="comments"><li class="comment"><article class="comment-body"><p>{said}</p></article></li></ol>'
+    menu = "<nav><a href=x>Home of the site</a></nav>"
+    for page in (
+        f'<main class="has-sidebar"><p>{story}</p></main>',
+        f'<article class="post no-comments"><p>{story}</p></article>',
+        f'<div class="has-sidebar"><article class="post no-comments"><p>{story}</p></article></div>{comments}',
+        f'<main><div class="with-sidebar"><article><p>{story}</p>{comments}</article></div></main>',
+        f"<div><p>{story}</p></div>{comments}",
+        f"<form action=x>{menu}<div><p>{story}</p></div></form>",
+        f"<form action=x>{menu}<article><p>{story}</p></article></form>",
+    ):
+        assert html_text.main_text(f"<body>{page}<footer>{said}</footer>") == story
+
+
+def test_page_text_in_other_languages():
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw, są oni obdarzeni rozumem."
+    assert html_text.main_text(f"<body><nav><a href=x>Strona</a></nav><div><p>{polish}</p><p>{polish}</p></div>") == f"{polish}\n{polish}"
+
+
 def test_page_text_column(spark):
     pages = spark.createDataFrame([(1, PAGE), (2, None), (2, "")], "page_id long, html string")
     assert sorted(len(r.main_text) > 0 for r in html_text.extract_text(pages).collect()) == [False, False, True]

@@ -49,6 +49,18 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
+@dataclass
+class Element:
+    """An open element; ``words`` are the furniture words of its names, ``furniture`` whether it was marked otherwise."""
+
+    tag: str
+    section: int
+    furniture: bool
+    words: frozenset[str]
+    parent: Element | None
+    size: int = 0
+
+
 @dataclass
 class Block:
     text: str
@@ -61,7 +73,10 @@ class Block:
 def blocks(html: str) -> list[Block]:
     """The page's text blocks in order, white space made single blanks."""
     found: list[Block] = []
-    stack: list[tuple[str, bool, int]] = []  # tag, within furniture, section
+    stack: list[Element] = []
+    elements: list[Element] = []
+    holders: list[Element | None] = []  # of each block
+    main_parts: set[str] = set()
     words: list[tuple[str, bool]] = []
     links = sections = at = 0
 
@@ -69,7 +84,8 @@ def blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(w for w, _ in words)).split())
         if text:
             linked = len(" ".join("".join(w for w, link in words if link).split()))
-            found.append(Block(text, stack[-1][2] if stack else 0, bool(stack) and stack[-1][1], linked))
+            found.append(Block(text, stack[-1].section if stack else 0, False, linked))
+            holders.append(stack[-1] if stack else None)
         words.clear()
 
     while at < len(html):
@@ -96,32 +112,61 @@ def blocks(html: str) -> list[Block]:
         if name not in CONTAINERS or name in EMPTY_TAGS:
             continue
         if name == "p":  # a paragraph ends where the next block begins, so only marked ones are kept open
-            while stack and stack[-1][0] == "p":
+            while stack and stack[-1].tag == "p":
                 stack.pop()
-            if tag[1] or not is_furniture(name, tag[3], stack):
+            if tag[1] or not (is_furniture(name, tag[3], stack) or furniture_words(tag[3])):
                 continue
         if tag[1]:
-            if any(name == open_tag for open_tag, _, _ in stack):
-                while stack.pop()[0] != name:
+            if any(name == e.tag for e in stack):
+                while stack.pop().tag != name:
                     pass
         else:
-            section = stack[-1][2] if stack else 0
+            section = stack[-1].section if stack else 0
+            named = furniture_words(tag[3]) if name != "body" else frozenset()
             if name in SECTION_TAGS:
                 sections += 1
                 section = sections
-            stack.append((name, bool(stack) and stack[-1][1] or is_furniture(name, tag[3], stack), section))
+                # Comments and teasers are articles too, but lie in an article or in a part named like them.
+                named_alike = any(named & e.words for e in stack)
+                if name == "main" or not named_alike and not any(e.tag == "article" for e in stack):
+                    named = frozenset()
+                    if name not in main_parts and not named_alike:
+                        main_parts.add(name)
+                        for e in stack:
+                            e.words, e.furniture = frozenset(), e.furniture and e.tag != "form"
+            stack.append(Element(name, section, is_furniture(name, tag[3], stack), named, stack[-1] if stack else None))
+            elements.append(stack[-1])
     close()
+    for block, holder in zip(found, holders):
+        if holder:
+            holder.size += len(block.text)
+    for e in reversed(elements):  # parents come before their children
+        if e.parent:
+            e.parent.size += e.size
+    whole = sum(len(b.text) for b in found)
+    for e in elements:
+        if e.tag == "form" and 2 * e.size > whole:  # some sites wrap the page in one form
+            e.furniture = False
+    for e in elements:
+        e.furniture = e.furniture or bool(e.words) or e.parent is not None and e.parent.furniture
+    for block, holder in zip(found, holders):
+        block.furniture = holder is not None and holder.furniture
     return found
 
 
-def is_furniture(name: str, attributes: str, stack: list) -> bool:
-    """Whether an element starts page furniture; a header within an article belongs to it."""
-    if name in FURNITURE_TAGS or name == "header" and not any(t in SECTION_TAGS for t, _, _ in stack):
+def is_furniture(name: str, attributes: str, stack: list[Element]) -> bool:
+    """Whether an element's tag starts page furniture or it is hidden; a header within an article belongs to it."""
+    if name in FURNITURE_TAGS or name == "header" and not any(e.tag in SECTION_TAGS for e in stack):
         return True
-    if not attributes.strip() or name in ("html", "body"):
-        return False
+    return name not in ("html", "body") and bool(HIDDEN.search(attributes))
+
+
+def furniture_words(attributes: str) -> frozenset[str]:
+    """The furniture words in an element's class, id and role, without a plural s."""
+    if not attributes.strip():
+        return frozenset()
     names = " ".join("".join(m.groups("")) for m in NAMES.finditer(attributes)).lower()
-    return bool(FURNITURE_WORDS.intersection(re.split(r"[^a-z]+", names)) or HIDDEN.search(attributes))
+    return frozenset(w.removesuffix("s") for w in FURNITURE_WORDS.intersection(re.split(r"[^a-z]+", names)))
 
 
 def main_text(html: str, short: int = 70, stop_density: float = 0.1, link_density: float = 0.4) -> str:
@@ -129,7 +174,8 @@ def main_text(html: str, short: int = 70, stop_density: float = 0.1, link_densit
 
     An open block takes the nearest decided label of its own section, the following
     block's on a tie; a section with none decided counts as text only if it is an
-    article or main part.
+    article or main part.  Where no long block has the stop words of a known language,
+    long blocks with few links are text.
     """
     page = blocks(html)
     for block in page:
@@ -139,6 +185,10 @@ def main_text(html: str, short: int = 70, stop_density: float = 0.1, link_densit
             words = [w.strip(".,;:!?()[]\"'#%$&*|").lower() for w in block.text.split()]
             if sum(w in STOP_WORDS for w in words) >= stop_density * len(words):
                 block.keep = True
+    if not any(block.keep for block in page):
+        for block in page:
+            if block.keep is None and len(block.text) >= short:
+                block.keep = True
     decided: dict[int, list[int]] = {}
     for i, block in enumerate(page):
         if block.keep is not None and not block.furniture:
