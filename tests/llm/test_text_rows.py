@@ -163,6 +163,15 @@ def test_cutoffs_keep_the_tolerated_risk(spark):
     assert quality_rules.chance_of_at_most(1, 3, 0.5) == pytest.approx(0.5)
 
 
+def test_all_signals_together_keep_the_tolerated_risk(spark):
+    # Invented signals: each of the six is high for other 0.5% of the good texts.
+    signals = [F.when(F.col("id") % 200 == k, 0.9).otherwise(0.0).alias(s) for k, s in enumerate(quality_rules.SIGNALS)]
+    measured = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit(300).alias("n_words"), *signals)
+    cutoffs = quality_rules.choose_cutoffs(measured, measured.select("doc_id", F.lit(1).alias("quality")))
+    passed = measured.where(quality_rules.verdict(F.struct("*"), cutoffs)).count()
+    assert 0.99 * 40_000 <= passed
+
+
 @pytest.fixture(scope="module")
 def small_ranks():
     """An invented vocabulary: all bytes and some merges that compete with each other."""

@@ -1,10 +1,11 @@
 """Quality filter whose cutoffs keep false rejections below a stated risk.
 
-Every text gets a few signals of poor quality.  For each signal and class of text
-length, the lowest cutoff is taken at which labelled good texts are rejected too
-seldom to be chance: the exact binomial probability of so few rejections, if the
-true rate were the tolerated one, must stay below the error level divided by the
-number of cutoffs tried.  So all chosen cutoffs hold together.
+Every text gets a few signals of poor quality.  The labelled good texts of each class
+of text length are halved.  On one half the strictest cutoffs are picked that together
+reject few of them.  On the other half the signals are added one by one, and each joint
+verdict must be proven: the exact binomial probability of so few rejections, if the true
+rate were the tolerated one, must stay below the error level divided by the number of
+classes.  The first verdict without proof ends the row, so all that is chosen holds together.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ def chance_of_at_most(k: int, n: int, rate: float) -> float:
 
 
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, tolerated: float = 0.01, error: float = 0.05) -> dict[tuple[int, str], float]:
-    """For each length class and signal, the strictest cutoff proven to reject less than ``tolerated`` of good texts.
+    """Cutoffs for each length class and signal that together reject less than ``tolerated`` of the class's good texts.
 
     ``measured`` has ``doc_id``, ``n_words`` and the signals; ``labels`` has ``doc_id`` and ``quality``,
     1 for good texts.  A signal has no cutoff where the labelled texts prove none.
@@ -87,18 +88,27 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, tolerated: float = 0.
     good = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
     # How many of the cutoffs reject the text.
     steps = [sum((F.when(F.col(s) > c, 1).otherwise(0) for c in CUTOFFS), F.lit(0)).alias(s) for s in SIGNALS]
-    judged = measured.where("doc_id is not null").select("doc_id", length_class(F.col("n_words")).alias("length"), *steps).join(good, "doc_id")
-    counts = judged.unpivot(["length"], list(SIGNALS), "signal", "step").groupBy("length", "signal", "step").count().collect()
-    tests = len(LENGTH_CLASSES) * len(SIGNALS) * len(CUTOFFS)
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half")
+    judged = measured.where("doc_id is not null").select("doc_id", half, length_class(F.col("n_words")).alias("length"), *steps).join(good, "doc_id")
+    counts = judged.groupBy("length", "half", *SIGNALS).count().collect()
     chosen: dict[tuple[int, str], float] = {}
-    for length, signal in {(r.length, r.signal) for r in counts}:
-        at = Counter({r.step: r["count"] for r in counts if (r.length, r.signal) == (length, signal)})
-        n = rejected = sum(at.values())
-        for step, cutoff in enumerate(CUTOFFS):
-            rejected -= at[step]
-            if rejected <= tolerated * n and chance_of_at_most(rejected, n, tolerated) <= error / tests:
-                chosen[length, signal] = cutoff
+    for length in {r.length for r in counts}:
+        picking, proving = ([r for r in counts if (r.length, r.half) == (length, h)] for h in (0, 1))
+        rejected = lambda rows, picked: sum(r["count"] for r in rows if any(r[s] > k for s, k in picked.items()))
+        size = lambda rows: sum(r["count"] for r in rows)
+        picked: dict[str, int] = {}
+        for signal in SIGNALS:
+            for step in range(len(CUTOFFS)):
+                if rejected(picking, {**picked, signal: step}) <= tolerated / 2 * size(picking):
+                    picked[signal] = step
+                    break
+        proven: dict[str, int] = {}
+        for signal in sorted(picked, key=lambda s: rejected(picking, {s: picked[s]})):
+            proven[signal] = picked[signal]
+            n, k = size(proving), rejected(proving, proven)
+            if k > tolerated * n or chance_of_at_most(k, n, tolerated) > error / len(LENGTH_CLASSES):
                 break
+            chosen[length, signal] = CUTOFFS[picked[signal]]
     return chosen
 
 
