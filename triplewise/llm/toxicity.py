@@ -67,10 +67,46 @@ def informative_terms(rows: list[np.ndarray], toxic: np.ndarray, least_rows: int
     return np.flatnonzero((n >= least_rows) & (ratio >= evidence))
 
 
+def telling_pairs(rows: list[np.ndarray], toxic: np.ndarray, evidence: float = 45.0, most_rows: int = 2500, width: int = 512) -> np.ndarray:
+    """Terms of pairs that tell toxic texts together, beyond what either term tells (likelihood ratio).
+
+    Up to ``most_rows`` toxic and as many other texts are compared.  With so many pairs the ratio must be
+    higher than for single terms; a pair in fewer than 10 toxic texts cannot reach it.
+    """
+    rng, least = np.random.default_rng(0), 10
+    drawn = [rng.permutation(np.flatnonzero(toxic == kind))[:most_rows] for kind in (1, 0)]
+    if not len(drawn[1]) or len(drawn[0]) < least:
+        return np.zeros(0, np.int64)
+    terms, times = np.unique(np.concatenate([rows[i] for i in drawn[0]]), return_counts=True)
+    terms = terms[times >= least]
+    held = [np.zeros((len(d), len(terms)), np.float32) for d in drawn]
+    for table, d in zip(held, drawn):
+        for line, i in zip(table, d):
+            line[np.searchsorted(terms, rows[i][np.isin(rows[i], terms)])] = 1
+    single = [table.sum(axis=0) for table in held]
+    share = len(drawn[0]) / len(drawn[1])
+    part = lambda k, n: k * np.log(np.maximum(k, 1e-9) / np.maximum(n, 1e-9))
+    spread = lambda k, m: part(k, k + m) + part(m, k + m)
+    found = np.zeros(len(terms), bool)
+    for at in range(0, len(terms), width):
+        k, m = (table[:, at : at + width].T @ table[:, at:] for table in held)
+        # A quick test leaves few pairs for the exact one.
+        i, j = np.nonzero((k >= least) & (k > share * m) & ((k - share * m) ** 2 >= evidence / 4 * (k + share * m)))
+        k, m = k[i, j].astype(float), m[i, j].astype(float)
+        i, j = i + at, j + at
+        ratio = [2 * (spread(k, m) + spread(single[0][t] - k, single[1][t] - m) - spread(single[0][t], single[1][t])) for t in (i, j)]
+        more = [k * (single[1][t] - m) > m * (single[0][t] - k) for t in (i, j)]
+        passed = (np.minimum(*ratio) >= evidence) & more[0] & more[1]
+        found[i[passed]] = found[j[passed]] = True
+    return terms[found]
+
+
 def fit(rows: list[np.ndarray], toxic: np.ndarray, factors: int = 8, rounds: int = 300, rate: float = 0.05,
         decay: float = 1e-3, least_rows: int = 5, evidence: float = 20.0) -> FactorizationMachine:
     """Fit by full-batch Adam on the logistic loss, with weight decay."""
-    terms = informative_terms(rows, toxic, least_rows, evidence) if len(rows) else np.zeros(0, np.int64)
+    terms = np.zeros(0, np.int64)
+    if len(rows):
+        terms = np.union1d(informative_terms(rows, toxic, least_rows, evidence), telling_pairs(rows, toxic))
     prior = (toxic.sum() + 0.5) / (len(toxic) + 1)
     rng = np.random.default_rng(0)
     theta = [np.array([np.log(prior / (1 - prior))]), np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), factors))]
