@@ -25,6 +25,16 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(PLAIN).split()
 
 
+def word_runs(text: bytes, most: int = 1 << 22) -> Iterator[list[bytes]]:
+    """``plain_words`` of a text of any length, in lists from about ``most`` bytes of it at a time."""
+    plain, at = text.translate(PLAIN), 0
+    while at < len(plain):
+        end = plain.find(b" ", at + most)
+        end = len(plain) if end < 0 else end
+        yield plain[at:end].split()
+        at = end
+
+
 def in_runs(values: Iterator, most: int = 1 << 20) -> Iterator[list]:
     """Split a stream of texts into lists of about ``most`` bytes or characters; a longer text stands alone."""
     run, total = [], 0
