@@ -137,7 +137,7 @@ def test_toxicity_learns_pairs(spark):
     assert 0 <= nothing.score(toxicity.term_hashes(b"bad")) <= 1
 
 
-def test_toxicity_learns_pairs_of_common_words():
+def test_toxicity_learns_pairs_of_common_words(spark):
     # Invented words: "many" and "people" are common and toxic only together, in 50 of 20,000 texts; "worse" always is.
     rng = np.random.default_rng(8)
     rows, toxic = [], np.zeros(20_000)
@@ -145,8 +145,9 @@ def test_toxicity_learns_pairs_of_common_words():
         words = [f"w{k}" for k in rng.integers(0, 30, 5)]
         words += ["many"] * (i < 2000) + ["people"] * (1950 <= i < 3950) + ["worse"] * (i % 10 == 0)
         toxic[i] = 1950 <= i < 2000 or i % 10 == 0
-        rows.append(toxicity.term_hashes(" ".join(words).encode()))
-    model = toxicity.fit(rows, toxic)
+        rows.append((i, " ".join(words)))
+    marks = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "doc_id long, toxic int")
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string"), marks)
     score = lambda t: model.score(toxicity.term_hashes(t))
     assert score(b"w1 many people") > 0.5 > 0.2 > max(score(b"w1 many"), score(b"people w2"), score(b"w3"))
 
