@@ -4,6 +4,8 @@ from collections import Counter
 import pytest
 
 from tests import brute
+from triplewise import vocab
+from triplewise.functions.key_filter import build_key_filter
 from triplewise.sources import turtle as TT
 from triplewise.sources.lines import LINE_SCHEMA
 
@@ -218,3 +220,39 @@ def test_regular_dump_allows_comments_and_continued_lists(spark):
 def test_regular_dump_refuses_what_it_could_misread(spark, doc):
     with pytest.raises(TT.IrregularDumpError, match="/r.ttl"):
         TT.scan_regular_dump(_file(spark, {"/r.ttl": doc}))
+
+
+def test_filters_in_the_reader_keep_what_the_join_keeps(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/key_shard_lines.parquet")
+    everything, errors = TT.scan_turtle_with_errors(lines)
+    wanted = everything.where("p like '%SIO_000011'").select("o").distinct().where("hash(o) % 3 = 0")
+    some = TT.Wanted(frozenset([vocab.SIO_IS_ATTRIBUTE_OF]), build_key_filter(wanted))
+    filtered, same_errors = TT.scan_turtle_with_errors(lines, wanted=some)
+    exact = everything.where(everything.p == vocab.SIO_IS_ATTRIBUTE_OF).join(wanted, "o", "left_semi")
+    assert _bag(filtered.join(wanted, "o", "left_semi")) == _bag(exact)
+    assert exact.count() <= filtered.count() < exact.count() * 1.1
+    assert sorted(errors.collect()) == sorted(same_errors.collect())
+
+
+@pytest.mark.parametrize("size", [3, 10, 1000])
+def test_one_long_list_is_read_by_many_tasks(spark, monkeypatch, size):
+    monkeypatch.setattr(TT, "CHUNK_LINES", size)
+    # A made-up file with lists of 100 objects: plain, after a nested node, and within one.
+    items = [",".join([f" k:o{i}", f' "a.b;[{i}"@en', "_:n"]) + " ," for i in range(100)]
+    lines = ["@prefix k: <http://k/> .", "k:s k:p", *items, " k:last .", "k:s k:q [ k:r 1 ] ; k:p", *items, " 2 .", "k:s k:q [ k:p", *items, " 3 ] ."]
+    read = _bag(TT.scan_turtle(_file(spark, {"/long.ttl": lines})))
+    listed = Counter((o, kind) for (_, _, p, o, kind, _, _), n in read.items() if p == "http://k/p" for _ in range(n))
+    assert sum(listed.values()) == 903 and listed["_:n", "bnode"] == 300 and listed["a.b;[7", "literal"] == 3
+    assert {s[:8] for (_, s, p, *_), _ in read.items() if p == "http://k/p"} == {"http://k", "_:b" + TT._node_scope("/long.ttl")[3:8]}
+    broken = [*lines[:50], " k:o k:o ,", *lines[50:]]
+    errors = TT.quarantine_turtle_files(_file(spark, {"/long.ttl": broken})).collect()
+    assert [tuple(e) for e in errors] == [("/long.ttl", 51)]
+    only = TT.scan_turtle(_file(spark, {"/long.ttl": lines}), predicates=["http://k/q"])
+    assert only.count() == 2
+
+
+def test_a_task_sees_little_of_a_long_list():
+    lines = ["k:s k:p"] + [f" k:o{i} ," for i in range(5000)]
+    text = "\n".join(lines)
+    rows, objects = TT._part_rows("/f", text, TT.tokenize(text)[0], 0, len(text), {"k": "http://k/"}, "0-b", list(range(1, 5002)))
+    assert len(objects) == 4999 and sum(len(r["text"]) for r in rows) < 100

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triplewise import vocab
+from triplewise.functions.key_filter import build_key_filter
 from triplewise.operators import classify as C
 from triplewise.operators import graph as G
 from triplewise.operators.lookup import RecordedService, RetryPolicy, lookup_entities
-from triplewise.session import complete_batches, publish_folder, read_table
+from triplewise.session import complete_batches, kept_table, publish_folder, read_table, scratch_path
 from triplewise.sinks.writers import write_ntriples
 from triplewise.sources.catalog import resolve_release
 from triplewise.sources.lines import files_lines, release_lines
@@ -97,22 +98,22 @@ def absent_shards(t: Tables, paths: Sequence[str]) -> DataFrame:
     return listed.join(present, "path", "left_anti")
 
 
-def scan_shards(t: Tables, pv: str, report_absent: bool = True) -> DataFrame:
+def scan_shards(t: Tables, pv: str, predicates: Sequence[str] | None = None, objects=None) -> DataFrame:
     """Turtle triples of exactly the shard files the manifest of ``pv`` lists.
 
-    Listed shards without any line contribute nothing and are logged.
+    Listed shards without any line contribute nothing and are logged.  ``predicates`` and
+    ``objects`` drop other triples while reading, as in ``scan_turtle``.
     """
     paths = listed_shards(t, pv)
-    if report_absent:
-        absent = t.remember(("absent", pv), lambda: sorted(r["path"] for r in absent_shards(t, paths).collect()))
-        if absent:
-            log.warning("listed key shards not found: %s", ", ".join(absent))
-    return scan_turtle(files_lines(t.key_shard_lines, paths))
+    absent = t.remember(("absent", pv), lambda: sorted(r["path"] for r in absent_shards(t, paths).collect()))
+    if absent:
+        log.warning("listed key shards not found: %s", ", ".join(absent))
+    return scan_turtle(files_lines(t.key_shard_lines, paths), predicates=predicates, objects=objects)
 
 
-def shard_pairs(t: Tables, pv: str, predicates: Sequence[str] = vocab.DEFAULT_PAIR_PREDICATES) -> DataFrame:
+def shard_pairs(t: Tables, pv: str, predicates: Sequence[str] = vocab.DEFAULT_PAIR_PREDICATES, objects=None) -> DataFrame:
     """(file_path, cid, inchikey) full-IRI pairs of the listed shards."""
-    triples = G.filter_predicate(scan_shards(t, pv), predicates)
+    triples = G.filter_predicate(scan_shards(t, pv, predicates, objects), predicates)
     return triples.select("file_path", F.col("o").alias("cid"), F.col("s").alias("inchikey"))
 
 
@@ -120,11 +121,12 @@ def extract_pairs(t: Tables, release: str, pv: str,
                   predicates: Sequence[str] = vocab.DEFAULT_PAIR_PREDICATES) -> DataFrame:
     """(cid, inchikey) for every key triple whose compound an article of ``release`` discusses.
 
-    One scan of all listed shards and one semi-join, however many shards.
+    One scan of all listed shards and one semi-join, however many shards.  The scan already
+    drops most triples that the join would, so few others are written or shuffled.
     Not deduplicated.
     """
-    interest = G.distinct_objects(link_triples(t, release))
-    pairs = shard_pairs(t, pv, predicates).select("cid", "inchikey")
+    interest = kept_table(G.distinct_objects(link_triples(t, release)), scratch_path(t.spark, "interest"))
+    pairs = shard_pairs(t, pv, predicates, build_key_filter(interest)).select("cid", "inchikey")
     joined = G.semi_join_interest(pairs, interest)
     return G.strip_pair_namespaces(joined).select("cid", "inchikey")
 

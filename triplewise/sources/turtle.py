@@ -5,7 +5,10 @@ the lines before its own is small: whether they end inside a long string, the de
 in force, and the chunk in which a statement still open began.  A first pass over the
 chunks notes these, a second one reads all whole statements, and the few statements that
 run over a chunk's end are put together and read last.  So lines are shuffled once, by file
-and chunk, and a file of any length is read by many tasks; a single statement is read by one.
+and chunk, and a file of any length is read by many tasks.  So is a long list of objects: each
+chunk reads those within it, and only their subject and predicate are found last.
+
+Triples that nobody wants can be dropped while reading, by predicate and by a filter of objects.
 
 All of Turtle 1.1 is read.  Blank nodes get labels that are distinct across files.
 A relative IRI stays relative where its file declares no base.
@@ -17,23 +20,26 @@ import hashlib
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplewise import vocab
+from triplewise.functions import key_filter
 from triplewise.operators.ordered import carry_forward
 from triplewise.session import kept_table, scratch_path
 from triplewise.sources.lines import files_lines
-from triplewise.sources.turtle_grammar import StatementReader, TurtleError, declaration_words, declare, tokenize
+from triplewise.sources.turtle_grammar import StatementReader, TurtleError, declare, outline, tokenize
 
 log = logging.getLogger(__name__)
 
 # Tasks get this code with the job, so executors need no copy of the library.
-for _module in (__name__, StatementReader.__module__, vocab.__name__):
+for _module in (__name__, StatementReader.__module__, vocab.__name__, key_filter.__name__):
     cloudpickle.register_pickle_by_value(sys.modules[_module])
 
 # Lines that one task reads at a time.
@@ -48,7 +54,8 @@ _OUTLINE = (
 )
 _ENTRY = "file_path string, chunk bigint, quotes string, names string, declaration string, since bigint"
 _TRIPLE = ["s", "p", "o", "o_kind", "o_datatype", "o_lang"]
-# A row is a triple, a declaration (s, p), an error, or text of a statement that began in chunk `since`.
+# A row is a triple, a declaration (s, p), an error, text of a statement that began in chunk `since`, an object
+# of a list that runs over a chunk's end (s names its place), or such a place (o) with its subject and predicate.
 _READ = (
     "file_path string, kind string, line_no bigint, s string, p string, o string, o_kind string, "
     "o_datatype string, o_lang string, since bigint, chunk bigint, text string, names string"
@@ -71,9 +78,8 @@ def _outline(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         if quotes and quotes not in text:
             found.append((quotes, False, False, ""))
             continue
-        tokens, still_open = tokenize(text, quotes)
-        words = [word for kind, word, _ in tokens if kind != "unclosed"]
-        found.append((still_open, "." in words, bool(tokens) and tokens[-1][1] != ".", " ".join(declaration_words(words))))
+        still_open, ends, opens, words = outline(text, quotes)
+        found.append((still_open, ends, opens, " ".join(words)))
     columns = [pa.array([list(values)]) for values in zip(*found)]
     return pa.table([pa.array([key[0].as_py()]), pa.array([key[1].as_py()]), *columns],
                     names=["file_path", "chunk", "quotes", "ends", "opens", "declarations"])
@@ -100,9 +106,27 @@ def _node_scope(file_path: str) -> str:
     return "_:b" + hashlib.md5(file_path.encode()).hexdigest()
 
 
+@dataclass(frozen=True)
+class Wanted:
+    """Which triples to keep: those with one of the ``predicates`` and an object that ``objects`` may hold; None wants all."""
+
+    predicates: frozenset[str] | None = None
+    objects: Broadcast[np.ndarray] | None = None
+
+    def among(self, triples: list[tuple]) -> list[tuple]:
+        """The wanted ones; a predicate of None is yet to be found."""
+        if self.predicates is not None:
+            triples = [t for t in triples if t[1] in self.predicates or t[1] is None]
+        if self.objects is not None and triples:
+            held = key_filter.may_hold(self.objects.value, [t[2] for t in triples])
+            triples = [t for t, h in zip(triples, held.tolist()) if h]
+        return triples
+
+
 def _table(file_path: str, rows: list[dict], triples: list[tuple]) -> pa.Table:
     columns = {c: [row.get(c) for row in rows] for c in _READ_COLUMNS} | {"file_path": [file_path] * len(rows)}
-    values = dict(zip(_TRIPLE, zip(*triples))) | {"file_path": [file_path] * len(triples), "kind": ["triple"] * len(triples)}
+    kinds = ["object" if t[1] is None else "triple" for t in triples]
+    values = dict(zip(_TRIPLE, zip(*triples))) | {"file_path": [file_path] * len(triples), "kind": kinds}
     empty = [None] * len(triples)
     return pa.concat_tables([pa.table(columns, schema=_READ_TYPES),
                              pa.table({c: values.get(c, empty) for c in _READ_COLUMNS}, schema=_READ_TYPES)])
@@ -121,53 +145,93 @@ def _read_statements(file_path: str, text: str, tokens: list, names: dict, part:
     return rows, reader.triples
 
 
-def _read_chunk(key: tuple[pa.Scalar, ...], lines: pa.Table, entry: pa.Table) -> pa.Table:
-    """All statements that lie within the chunk, and the text of those that do not."""
-    file_path, chunk = key[0].as_py(), key[1].as_py()
-    state = entry.to_pylist()[0]
-    text, numbers = _lines_in_order(lines)
-    tokens, _ = tokenize(text, state["quotes"])
-    names = json.loads(state["names"])
-    stops = [i for i, token in enumerate(tokens) if token[:2] == ("mark", ".")]
-    rows, first, start = [], 0, 0
-    if state["since"] is not None:
-        first = stops[0] + 1 if stops else len(tokens)
-        start = tokens[first - 1][2] + 1 if stops else len(text)
-        rows.append({"kind": "part", "since": state["since"], "text": text[:start], "line_no": numbers[0]})
-        declare(state["declaration"].split() + [word for _, word, _ in tokens[:first]], names)
-    last = max(first, stops[-1] + 1 if stops else 0)
-    found, triples = _read_statements(file_path, text, tokens[first:last], names, str(chunk), numbers)
-    if last < len(tokens):
-        start = tokens[last][2]
-        rows.append({"kind": "part", "since": chunk, "text": text[start:], "names": json.dumps(names),
-                     "line_no": numbers[text.count("\n", 0, start)]})
-    return _table(file_path, [row | {"chunk": chunk} for row in rows + found], triples)
-
-
-def _read_parted(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
-    """The statement that runs over the end of chunk ``since``."""
-    rows = parts.sort_by("chunk").to_pylist()
-    text = "\n".join(row["text"] for row in rows)
-    numbers = [row["line_no"] + i for row in rows for i in range(row["text"].count("\n") + 1)]
-    tokens, _ = tokenize(text)
-    file_path, since = key[0].as_py(), key[1].as_py()
-    return _table(file_path, *_read_statements(file_path, text, tokens, json.loads(rows[0]["names"]), f"{since}-end", numbers))
-
-
-def _read(lines: DataFrame) -> DataFrame:
-    """Triples, declarations and errors of all files; written once, as each is asked for separately."""
+# Names the place of a list's objects in the text that is left of its statement.
+_PLACE = "place:\uffff"
+
+
+def _part_rows(file_path: str, text: str, tokens: list, start: int, end: int, names: dict, place: str, numbers: list[int]):
+    """(rows, objects) of a piece of a statement, ``text`` from ``start`` to ``end``, that goes on in other chunks.
+
+    If a list of objects fills several lines of it, those between the first and the last comma are read
+    here, and the rest of the text has one object in their place.
+    """
+    line = lambda position: numbers[text.count("\n", 0, position)] if numbers else None
+    marks = [i for i, (kind, word, _) in enumerate(tokens) if kind == "mark" and word != "," and i < len(tokens) - 1]
+    commas = [i for i, token in enumerate(tokens) if token[:2] == ("mark", ",") and i > (marks[-1] if marks else -1)]
+    first, last = (tokens[commas[0]][2], tokens[commas[-1]][2]) if commas else (start, start)
+    if line(first) == line(last):
+        return [{"kind": "part", "text": text[start:end], "line_no": line(start)}], []
+    hole = ("iri", f"<{_PLACE}{place}>", first)
+    listed = [hole, hole, *tokens[commas[0] + 1 : commas[-1]], ("mark", ".", last)]
+    rows, objects = _read_statements(file_path, text, listed, names, place, numbers)
+    rows += [{"kind": "part", "text": f"{text[start:first]} , <{_PLACE}{place}>", "line_no": line(start)},
+             {"kind": "part", "text": text[last:end], "line_no": line(last)}]
+    return rows, [(s, None, *o) for s, _, *o in objects]
+
+
+def _chunk_reader(wanted: Wanted) -> Callable[[tuple[pa.Scalar, ...], pa.Table, pa.Table], pa.Table]:
+    def read_chunk(key: tuple[pa.Scalar, ...], lines: pa.Table, entry: pa.Table) -> pa.Table:
+        """All statements that lie within the chunk, and what is left of those that do not."""
+        file_path, chunk = key[0].as_py(), key[1].as_py()
+        state = entry.to_pylist()[0]
+        text, numbers = _lines_in_order(lines)
+        tokens, _ = tokenize(text, state["quotes"])
+        names = json.loads(state["names"])
+        stops = [i for i, token in enumerate(tokens) if token[:2] == ("mark", ".")]
+        rows, objects, first = [], [], 0
+        if state["since"] is not None:
+            first = stops[0] + 1 if stops else len(tokens)
+            end = tokens[first - 1][2] + 1 if stops else len(text)
+            found, objects = _part_rows(file_path, text, tokens[:first], 0, end, names, f"{chunk}-a", numbers)
+            rows += [row | {"since": state["since"]} for row in found]
+            declare(state["declaration"].split() + [word for _, word, _ in tokens[:first]], names)
+        last = max(first, stops[-1] + 1 if stops else 0)
+        found, triples = _read_statements(file_path, text, tokens[first:last], names, str(chunk), numbers)
+        rows += found
+        if last < len(tokens):
+            found, more = _part_rows(file_path, text, tokens[last:], tokens[last][2], len(text), names, f"{chunk}-b", numbers)
+            rows += [row | {"since": chunk, "names": json.dumps(names)} for row in found]
+            objects += more
+        return _table(file_path, [row | {"chunk": chunk} for row in rows], wanted.among(triples + objects))
+
+    return read_chunk
+
+
+def _part_reader(wanted: Wanted) -> Callable[[tuple[pa.Scalar, ...], pa.Table], pa.Table]:
+    def read_parted(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+        """What is left of the statement that runs over the end of chunk ``since``."""
+        rows = parts.sort_by([("chunk", "ascending"), ("line_no", "ascending")]).to_pylist()
+        text = "\n".join(row["text"] for row in rows)
+        numbers = [row["line_no"] + i for row in rows for i in range(row["text"].count("\n") + 1)]
+        tokens, _ = tokenize(text)
+        file_path, since = key[0].as_py(), key[1].as_py()
+        names = json.loads(next(row["names"] for row in rows if row["names"]))
+        found, triples = _read_statements(file_path, text, tokens, names, f"{since}-end", numbers)
+        places = [{"kind": "place", "s": t[0], "p": t[1], "o": t[2]} for t in triples if t[2].startswith(_PLACE)]
+        return _table(file_path, found + places, wanted.among([t for t in triples if not t[2].startswith(_PLACE)]))
+
+    return read_parted
+
+
+def _read(lines: DataFrame, wanted: Wanted = Wanted()) -> DataFrame:
+    """Wanted triples, declarations and errors of all files; written once, as each is asked for separately."""
     spark = lines.sparkSession
     number = F.col("line_no").cast("bigint")
     chunks = lines.select("file_path", number.alias("line_no"), "line",
                           F.floor(number / CHUNK_LINES).alias("chunk")).groupBy("file_path", "chunk")
     entries = chunks.applyInArrow(_outline, _OUTLINE).groupBy("file_path").applyInArrow(_entries, _ENTRY)
-    read = chunks.cogroup(entries.groupBy("file_path", "chunk")).applyInArrow(_read_chunk, _READ)
+    read = chunks.cogroup(entries.groupBy("file_path", "chunk")).applyInArrow(_chunk_reader(wanted), _READ)
     read = kept_table(read, scratch_path(spark, "turtle"))
     parts = read.where(F.col("kind") == "part")
     if parts.isEmpty():
         return read
-    parted = parts.groupBy("file_path", "since").applyInArrow(_read_parted, _READ)
-    return read.where(F.col("kind") != "part").unionByName(kept_table(parted, scratch_path(spark, "turtle-parted")))
+    parted = kept_table(parts.groupBy("file_path", "since").applyInArrow(_part_reader(wanted), _READ), scratch_path(spark, "turtle-parted"))
+    places = parted.where(F.col("kind") == "place").select("file_path", F.col("o").alias("s"), F.col("s").alias("about"), F.col("p").alias("verb"))
+    if wanted.predicates is not None:
+        places = places.where(F.col("verb").isin(list(wanted.predicates)))
+    listed = read.where(F.col("kind") == "object").join(places, ["file_path", "s"])
+    listed = listed.withColumns({"kind": F.lit("triple"), "s": F.col("about"), "p": F.col("verb")}).select(_READ_COLUMNS)
+    return read.where(~F.col("kind").isin("part", "object")).unionByName(parted.where(F.col("kind") != "place")).unionByName(listed)
 
 
 def _file_errors(read: DataFrame) -> DataFrame:
@@ -185,9 +249,9 @@ def quarantine_turtle_files(lines: DataFrame, files: DataFrame | Sequence[str] |
     return _file_errors(_read(files_lines(lines, files)))
 
 
-def scan_turtle_with_errors(lines: DataFrame, files: DataFrame | Sequence[str] | None = None):
-    """(triples, errors): the triples of the valid files, and the first bad line of each other file."""
-    read = _read(files_lines(lines, files))
+def scan_turtle_with_errors(lines: DataFrame, files: DataFrame | Sequence[str] | None = None, wanted: Wanted = Wanted()):
+    """(triples, errors): the wanted triples of the valid files, and the first bad line of each other file."""
+    read = _read(files_lines(lines, files), wanted)
     errors = _file_errors(read)
     triples = read.where(F.col("kind") == "triple").select("file_path", *_TRIPLE)
     if not errors.isEmpty():
@@ -195,14 +259,19 @@ def scan_turtle_with_errors(lines: DataFrame, files: DataFrame | Sequence[str] |
     return triples, errors
 
 
-def scan_turtle(lines: DataFrame, files: DataFrame | Sequence[str] | None = None) -> DataFrame:
+def scan_turtle(lines: DataFrame, files: DataFrame | Sequence[str] | None = None, predicates: Sequence[str] | None = None,
+                objects: Broadcast[np.ndarray] | None = None) -> DataFrame:
     """Triples of Turtle files held as lines: (file_path, s, p, o, o_kind, o_datatype, o_lang).
 
     Prefixes apply only inside their file; object and predicate lists give one row per object.
     A file with a syntax error gives no rows and is logged with its first bad line
     (see :func:`quarantine_turtle_files` for the table of them).
+
+    With ``predicates`` only their triples are read, and with ``objects``, a filter made by
+    ``functions.key_filter``, most of those with other objects are left out; what is left out is never written.
     """
-    triples, errors = scan_turtle_with_errors(lines, files)
+    wanted = Wanted(None if predicates is None else frozenset(predicates), objects)
+    triples, errors = scan_turtle_with_errors(lines, files, wanted)
     for row in errors.orderBy("file_path").take(LOGGED_FILES):
         log.warning("not valid Turtle, not read: %s (line %s)", row["file_path"], row["line_no"])
     return triples
@@ -218,7 +287,7 @@ _REST = r"\s*(?:#[^\r\n]*)?\z"
 _TERM = r"(" + _IRI + r"|" + _PREFIXED + r")"
 _STATEMENT = r"\A\s*" + _TERM + r"\s+(" + _IRI + r"|" + _PREFIXED + r"|a)\s+" + _TERM + r"\s+([.,])" + _REST
 _MORE = r"\A\s*" + _TERM + r"\s+([.,])" + _REST
-_DECLARATION = r"\A\s*(?:@prefix|(?i:prefix))\s+(" + _LABEL + r"):\s*(" + _IRI + r")\s*\.?" + _REST
+_DECLARATION = r"\A\s*(?:@prefix|(?i:prefix))\s+(" + _LABEL + r"):\s*(" + _IRI + r")\s*(\.?)" + _REST
 
 
 class IrregularDumpError(ValueError):
@@ -245,9 +314,10 @@ def _regular_lines(lines: DataFrame) -> DataFrame:
     """Each line with its triple, the mark that ends it, and whether a regular file can hold it there."""
     line = F.col("line")
     number = F.col("line_no").cast("bigint")
+    declared = _fields(line, _DECLARATION, 3)
     told = lines.where(~line.rlike(r"\A" + _REST)).select(
         "file_path", number.alias("line_no"), F.floor(number / CHUNK_LINES).alias("chunk"),
-        _fields(line, _DECLARATION, 2).alias("declared"), _fields(line, _STATEMENT, 4).alias("whole"),
+        F.when((declared[2] == ".") == F.ltrim(line).startswith("@"), declared).alias("declared"), _fields(line, _STATEMENT, 4).alias("whole"),
         _fields(line, _MORE, 2).alias("more"),
     )
     pair = F.struct(F.col("declared")[0].alias("label"), F.btrim(F.col("declared")[1], F.lit("<>")).alias("namespace"))

@@ -107,6 +107,35 @@ def declaration_words(words: list[str]) -> list[str]:
     return [words[i] for i in sorted(keep) if i < len(words)]
 
 
+def outline(text: str, quotes: str = "") -> tuple[str, bool, bool, list[str]]:
+    """What a text passes on to the text after it, read without splitting all of it into tokens.
+
+    (quotes of a long string open at the end, whether a statement ends in it, whether one is open at its
+    end, words with its declarations).  ``quotes`` are those of the long string that the text starts in.
+    """
+    lower = text.lower()
+    if quotes or len(lower) != len(text) or '"""' in text or "'''" in text:
+        tokens, still_open = tokenize(text, quotes)
+        words = [word for kind, word, _ in tokens if kind != "unclosed"]
+        return still_open, "." in words, bool(tokens) and tokens[-1][1] != ".", declaration_words(words)
+    last_keyword = max(lower.rfind("prefix"), lower.rfind("base"))
+    words, beyond = [], 0
+    for m in _TOKEN.finditer(text):
+        if m.lastgroup != "space":
+            words.append(m.group())
+            beyond += m.start() > last_keyword
+            if beyond > 3:
+                break
+    # No token runs over a line's end here, so the last statement's end is looked for line by line.
+    ends, last, end = False, None, len(text)
+    while end >= 0 and not ends:
+        start = text.rfind("\n", 0, end)
+        line = [word for _, word, _ in tokenize(text[start + 1 : end])[0]]
+        last = last or (line[-1] if line else None)
+        ends, end = "." in line, start
+    return "", ends, last not in (None, "."), declaration_words(words)
+
+
 def declare(words: list[str], names: dict[str, str]) -> list[str]:
     """Add the declarations among ``words`` to ``names``; returns the words of one that is cut off at the end."""
     for i, word in enumerate(words):
