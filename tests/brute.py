@@ -182,7 +182,7 @@ def valid_json(body):
     if body is None:
         return False
     try:
-        json.loads(body, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        json.loads(body, parse_int=str, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except (ValueError, RecursionError):
         return False
     return True
@@ -195,7 +195,7 @@ def _render(v):
 
 
 def direct_parent(body):
-    doc = json.loads(body)
+    doc = json.loads(body, parse_int=str)
     if not isinstance(doc, dict):
         return None
     d = doc.get("direct_parent")
@@ -205,7 +205,7 @@ def direct_parent(body):
 
 
 def alternative_parents(body):
-    doc = json.loads(body)
+    doc = json.loads(body, parse_int=str)
     if not isinstance(doc, dict):
         return None
     a = doc.get("alternative_parents")

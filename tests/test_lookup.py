@@ -6,7 +6,7 @@ import pytest
 from tests import brute
 from pyspark.sql import functions as F
 
-from triplewise.functions.json_fields import is_valid_json, json_alternative_parents, json_direct_parent
+from triplewise.functions.json_fields import json_alternative_parents, json_direct_parent, with_json_validity
 from triplewise.operators import lookup as L
 from triplewise.plans import jobs
 from triplewise.plans import pipeline as P
@@ -51,6 +51,11 @@ BODIES = [
     "{}",
     "[]",
     '{"direct_parent": {"chemont_id": "x"}, "direct_parent": {"chemont_id": "y"}}',
+    '{"direct_parent": {"chemont_id": "x"}, "direct_parent": 5}',
+    '{"direct_parent": {"chemont_id": "x"}, "direct_parent": null, "alternative_parents": [{"chemont_id": "A"}], "alternative_parents": 5}',
+    '{"direct_parent": 5, "direct_parent": {"chemont_id": "x"}, "alternative_parents": 5, "alternative_parents": [{"chemont_id": "A"}]}',
+    '{"alternative_parents": [{"chemont_id": "A"}], "alternative_parents": null}',
+    '{"direct_parent": {"chemont_id": "x"}, "size": ' + "1" * 5000 + "}",
     '{"direct_parent": {"chemont_id": "caf\\u00e9"}, "alternative_parents": [{"chemont_id": null}]}',
     '{"direct_parent": {"chemont_id": "cut',
     "<html>not json</html>",
@@ -60,8 +65,8 @@ BODIES = [
 
 
 def test_json_fields_match_brute_force(spark):
-    df = spark.createDataFrame([(b,) for b in BODIES], "body string")
-    rows = df.select("body", is_valid_json(df.body).alias("v"), json_direct_parent(df.body).alias("d"),
+    df = with_json_validity(spark.createDataFrame([(b,) for b in BODIES], "body string"), out="v")
+    rows = df.select("body", "v", json_direct_parent(df.body).alias("d"),
                      json_alternative_parents(df.body).alias("a")).collect()
     for r in rows:
         assert r.v == brute.valid_json(r.body), r.body
@@ -117,3 +122,39 @@ def test_numeric_ids_stay_as_written(spark):
     body = '{"direct_parent": {"chemont_id": 1.50}, "alternative_parents": [{"chemont_id": 1e3}, {"chemont_id": "a"}, {"chemont_id": -7}]}'
     row = spark.createDataFrame([(body,)], "body string").selectExpr("body").select(json_direct_parent(F.col("body")), json_alternative_parents(F.col("body"))).first()
     assert tuple(row) == ("1.50", ["1e3", "a", "-7"])
+
+
+KILLED_TASK = """
+import os, sys
+from pyspark.sql import SparkSession
+from triplewise.operators.lookup import HttpService, RetryPolicy, lookup_entities
+
+folder = sys.argv[1]
+spark = (SparkSession.builder.master("local[2,4]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", folder + "/kept")
+         .config("spark.sql.shuffle.partitions", "4").getOrCreate())
+
+def transport(key, attempt):
+    # Made-up answers; the worker dies at the 151st request of key "k150", once.
+    with open(folder + "/sent", "a") as log:
+        log.write(key + "\\n")
+    if key == "k150" and not os.path.exists(folder + "/died"):
+        open(folder + "/died", "w").close()
+        os._exit(1)
+    return 200, "{}"
+
+keys = spark.createDataFrame([("k%d" % i,) for i in range(400)], "inchikey string")
+service = HttpService(transport=transport, concurrency=2, unit_keys=20)
+assert lookup_entities(keys, service, RetryPolicy(retries=2, pause_seconds=0)).where("status = 'ok'").count() == 400
+"""
+
+
+def test_a_killed_task_repeats_at_most_its_unit(tmp_path):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    env = os.environ | {"PYTHONPATH": str(Path(L.__file__).parents[2])}
+    subprocess.run([sys.executable, "-c", KILLED_TASK, str(tmp_path)], env=env, check=True, timeout=300, capture_output=True)
+    sent = (tmp_path / "sent").read_text().split()
+    assert (tmp_path / "died").exists() and len(set(sent)) == 400 and 400 < len(sent) <= 400 + 40

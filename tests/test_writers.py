@@ -80,3 +80,17 @@ def test_published_folder_replaces_the_old_one_whole(spark, tmp_path):
         publish_folder(spark, str(tmp_path / name), str(tmp_path / "out" / "release"), str(tmp_path / "replaced"))
     assert [f.name for f in (tmp_path / "out" / "release").iterdir()] == ["second.txt"]
     assert [f.name for f in (tmp_path / "replaced").iterdir()] == ["first.txt"]
+
+
+def test_a_very_long_statement_is_written_by_several_tasks(spark, tmp_path):
+    rows = [("s", "p", f"http://x/o{i}") for i in range(4000)] + [("s", "p", "http://x/o1")] * 2 + [("s2", "p", "http://x/o1")]
+    lines = W.turtle_lines(spark.createDataFrame(rows, "s string, p string, o string").repartition(3), most_objects=500)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # such small tasks would be joined
+    lines.write.text(str(tmp_path / "ttl"))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    written = [f.read_text() for f in (tmp_path / "ttl").glob("part-*")]
+    sizes = [text.count("<http://x/o") for text in written]
+    assert sum(sizes) == 4003 and max(sizes) < 3000 and sum(text.count("<s> <p>") for text in written) == 9
+    for i, text in enumerate(t for t in written if t):  # each file can be read alone
+        (tmp_path / f"alone-{i}.ttl").write_text(text)
+        assert TT.scan_turtle(read_text_lines(spark, str(tmp_path / f"alone-{i}.ttl"))).count() == text.count("<http://x/o")

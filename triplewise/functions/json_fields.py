@@ -8,44 +8,19 @@ call per field so that a malformed field cannot affect the other.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def _json_validity_udf():
-    import pandas as pd
-
-    def is_valid(bodies: pd.Series) -> pd.Series:
-        import json
-
-        def reject_constant(name):
-            raise ValueError(name)
-
-        def check(text):
-            if text is None:
-                return False
-            try:
-                json.loads(text, parse_constant=reject_constant)
-            except (ValueError, RecursionError):
-                return False
-            return True
-
-        return bodies.map(check).astype("bool")
-
-    return F.pandas_udf(is_valid, "boolean")
-
-
-def is_valid_json(body: Column) -> Column:
-    """True when ``body`` is exactly one valid JSON value (surrounding white space allowed)."""
-    return _json_validity_udf()(body)
+#: Numbers of any length are read; the default refuses an answer that has a long one anywhere.
+_ANY_LENGTH = {"maxNumLen": str((1 << 31) - 1)}
 
 
 def with_json_validity(df: DataFrame, body: str = "body", out: str = "valid") -> DataFrame:
-    """``df`` plus a boolean column ``out``: is ``body`` exactly one valid JSON value.
+    """``df`` plus a boolean column ``out``: is ``body`` exactly one valid JSON value (white space around it allowed).
 
     Runs as ``mapInPandas`` over Arrow batches.  Being a whole-relation step, it
     also keeps Catalyst from moving filters on the flag below the check.
     """
-    from pyspark.sql import types as T
-
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.BooleanType(), False)])
 
     def flag(batches):
@@ -54,17 +29,15 @@ def with_json_validity(df: DataFrame, body: str = "body", out: str = "valid") ->
         def reject_constant(name):
             raise ValueError(name)
 
-        def check(text):
-            if text is None:
-                return False
+        def is_json(text):
             try:
-                json.loads(text, parse_constant=reject_constant)
+                json.loads(text or "", parse_constant=reject_constant, parse_int=str)
             except (ValueError, RecursionError):
                 return False
             return True
 
         for batch in batches:
-            batch[out] = batch[body].map(check).astype("bool")
+            batch[out] = batch[body].map(is_json).astype("bool")
             yield batch
 
     return df.mapInPandas(flag, schema)
@@ -78,13 +51,23 @@ def _ids_as_text(body: Column) -> Column:
     return F.regexp_replace(body, r'"chemont_id"(\s*:\s*)(-?[0-9][0-9.eE+-]*)', '"chemont_id"$1"$2"')
 
 
+def _member(body: Column, name: str, of_type: str, opening: str) -> Column:
+    """Member ``name`` of a top-level object, or NULL if its last value is of another type.
+
+    Read as ``of_type``, a value of another type would leave an earlier one in place, so the last value's text is asked too.
+    """
+    body = _ids_as_text(body)
+    last = F.from_json(body, f"{name} string", _ANY_LENGTH).getField(name)
+    return F.when(last.startswith(opening), F.from_json(body, f"{name} {of_type}", _ANY_LENGTH).getField(name))
+
+
 def json_direct_parent(body: Column) -> Column:
     """``direct_parent.chemont_id`` of a top-level object; NULL on any problem.
 
-    Strings give their decoded value, numbers and booleans their JSON text.
+    Strings give their decoded value, numbers and booleans their JSON text.  Of a
+    repeated member the last one counts.
     """
-    parsed = F.from_json(_ids_as_text(body), "direct_parent struct<chemont_id:string>")
-    return parsed.getField("direct_parent").getField("chemont_id")
+    return _member(body, "direct_parent", "struct<chemont_id:string>", "{").getField("chemont_id")
 
 
 def json_alternative_parents(body: Column) -> Column:
@@ -93,8 +76,7 @@ def json_alternative_parents(body: Column) -> Column:
     NULL when the member is missing or not an array, or when any element is
     not an object or lacks a non-null id; ``[]`` stays ``[]``.
     """
-    parsed = F.from_json(_ids_as_text(body), "alternative_parents array<struct<chemont_id:string>>")
-    items = parsed.getField("alternative_parents")
+    items = _member(body, "alternative_parents", "array<struct<chemont_id:string>>", "[")
     ids = F.transform(items, lambda x: x.getField("chemont_id"))
     complete = F.forall(items, lambda x: x.isNotNull() & x.getField("chemont_id").isNotNull())
     return F.when(complete, ids)

@@ -15,8 +15,9 @@ A *service* answers one attempt for a table of keys:
   injectable transport, with the number of partitions as the concurrency limit.
 
 :func:`lookup_in_rounds` runs attempt ``n`` for all unsettled keys in round
-``n``, keeps settled keys in a durable table after each round, and pauses once
-per round rather than once per key.
+``n`` and pauses once per round rather than once per key.  Within a round the
+answers are kept after every few keys, so a lost task or a stopped job repeats
+little of what was asked before.
 """
 
 from __future__ import annotations
@@ -102,6 +103,10 @@ class RecordedService:
             F.max_by("body", rank).alias("body"),
         ).select("inchikey", F.col("attempt").cast("int").alias("attempt"), "http_status", "body")
 
+    def shares(self, keys: DataFrame) -> list[DataFrame]:
+        """Keys to ask for together; a recorded service answers all at once."""
+        return [keys]
+
     def attempt(self, keys: DataFrame, n: int) -> DataFrame:
         answered = self.answers().where(F.col("attempt") == n).drop("attempt")
         return keys.select("inchikey").join(answered, "inchikey", "left")
@@ -136,15 +141,22 @@ class HttpService:
 
     ``transport(key, attempt) -> (http_status, body)`` is injectable for tests; the
     default sends the request with a timeout and reports network failures as
-    ``(None, message)``.  ``concurrency`` partitions bound the parallel requests.
+    ``(None, message)``.  ``concurrency`` partitions bound the parallel requests; each
+    sends about ``unit_keys`` of them before the answers are written.
     """
 
     url_template: str = vocab.LOOKUP_URL_TEMPLATE
     timeout_seconds: float = 30.0
     concurrency: int = 12
+    unit_keys: int = 500
     transport: Transport | None = None
     sleep: Callable[[float], None] = field(default=time.sleep)
 
+    def shares(self, keys: DataFrame) -> list[DataFrame]:
+        """The keys in shares of one unit for each parallel request."""
+        shares = max(1, -(-keys.count() // (self.concurrency * self.unit_keys)))
+        return [keys.where(F.pmod(F.xxhash64("inchikey"), F.lit(shares)) == i) for i in range(shares)]
+
     def attempt(self, keys: DataFrame, n: int) -> DataFrame:
         send = self.transport or _urllib_transport(self.url_template, self.timeout_seconds)
 
@@ -207,25 +219,29 @@ def lookup_in_rounds(keys: DataFrame, service, policy: RetryPolicy = RetryPolicy
                      state_dir: str | None = None) -> DataFrame:
     """Run attempt ``n`` for every unsettled key in round ``n`` until all settle.
 
-    The answers of each round are written once, and both the settled and the
-    pending keys are read from them.  With the same ``state_dir`` a restart asks
-    only for what no finished write holds.  The service pauses once between rounds.
+    The answers of a round are written share by share, as the service deals its keys,
+    and both the settled and the pending keys are read from them.  A lost task asks again for
+    its part of one share, and with the same ``state_dir`` a restart asks only for what no
+    finished write holds.  The service pauses once between rounds.
     Columns: inchikey, status, attempts, body, settled_round.
     """
     spark = keys.sparkSession
     state_dir = state_dir or scratch_path(spark, "lookup-rounds")
-    pending = keys.select("inchikey").distinct()
+    pending = kept_table(keys.select("inchikey").distinct(), scratch_path(spark, "pending"))
     settled = spark.createDataFrame([], T.StructType([*OUTCOME_SCHEMA.fields, T.StructField("settled_round", T.IntegerType())]))
     for n in range(1, policy.max_attempts + 1):
         folder = f"{state_dir}/round-{n}"
         kept = complete_batches(spark, folder)
-        missing = pending.join(spark.read.parquet(*kept), "inchikey", "left_anti") if kept else pending
+        missing = pending
+        if kept:
+            missing = kept_table(pending.join(spark.read.parquet(*kept), "inchikey", "left_anti"), scratch_path(spark, "missing"))
         if not missing.isEmpty():
             if n > 1:
                 service.wait(policy.pause_seconds)
-            batch = f"{folder}/batch-{uuid.uuid4().hex[:12]}"
-            _with_outcome(service.attempt(missing, n), policy).write.parquet(batch)
-            kept.append(batch)
+            for share in service.shares(missing):
+                batch = f"{folder}/batch-{uuid.uuid4().hex[:12]}"
+                _with_outcome(service.attempt(share, n), policy).write.parquet(batch)
+                kept.append(batch)
         rated = spark.read.parquet(*kept).join(pending, "inchikey", "left_semi")
         again = (F.col("outcome") == "retry") & F.lit(n < policy.max_attempts)
         settled = settled.unionByName(

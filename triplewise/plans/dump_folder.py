@@ -10,33 +10,52 @@ from pyspark.sql import functions as F
 from triplewise import vocab
 from triplewise.operators.lookup import RetryPolicy
 from triplewise.plans import pipeline as P
+from triplewise.session import kept_table, path_exists, scratch_path
+from triplewise.sources.catalog import MissingReleaseError
 from triplewise.sources.lines import read_text_lines
 
+#: The folder that all dataset folders of the vocabulary lie in; a root folder takes its place.
+TOP = "/" + vocab.LINKS_DATASET.split("/")[1]
+
 
 class DumpFolder(P.Tables):
-    """The inputs of a build, read from the files below ``root``; file paths are given from ``root`` on."""
+    """The inputs of a build, read from the dataset folders below ``root``, whatever it is called.
+
+    Paths are given as in the vocabulary, with ``TOP`` in place of the root.
+    """
 
     def __init__(self, spark: SparkSession, root: str, release: str | None = None, key_release: str | None = None):
         super().__init__(spark, root.rstrip("/"))
         self.release = P.links_release(self, release)
         self.key_release = P.key_release(self, key_release)
 
-    def _from_root(self, path):
-        """``path`` without the root folder; the root may be given with or without its scheme."""
+    def _on_disk(self, folder: str) -> str:
+        return self.dir + folder.removeprefix(TOP)
+
+    def _named(self, path):
+        """``path`` as in the vocabulary; the root may be given with or without its scheme."""
         bare = F.regexp_replace(path, "^[a-z0-9]+:(//[^/]*)?/", "/")
         folder = "/" + self.dir.split("://", 1)[-1].partition("/")[2] if "://" in self.dir else self.dir.removeprefix("file:")
-        return F.substring(bare, F.lit(len(folder) + 1), F.length(bare))
+        return F.concat(F.lit(TOP), F.substring(bare, F.lit(len(folder) + 1), F.length(bare)))
 
     @property
     def release_files(self) -> DataFrame:
-        """All files below the root; their contents are not read."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.dir)
-        return files.select(self._from_root(F.col("path")).alias("path"), F.col("length").alias("size_bytes"),
-                            F.col("modificationTime").alias("modified"))
+        """The files of the datasets whose releases are chosen, listed once a build; their contents are not read."""
+        return self.remember("release_files", self._list_files)
+
+    def _list_files(self) -> DataFrame:
+        folders = [self._on_disk(d) for d in (vocab.LINKS_DATASET, vocab.VOID_DATASET)]
+        for folder in folders:
+            if not path_exists(self.spark, folder):
+                raise MissingReleaseError(f"no folder {folder}")
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+        files = files.select(self._named(F.col("path")).alias("path"), F.col("length").alias("size_bytes"),
+                             F.col("modificationTime").alias("modified"))
+        return kept_table(files, scratch_path(self.spark, "listing"))
 
     def _lines(self, folder: str) -> DataFrame:
-        lines = read_text_lines(self.spark, self.dir + folder)
-        return lines.withColumn("file_path", self._from_root(F.col("file_path")))
+        lines = read_text_lines(self.spark, self._on_disk(folder))
+        return lines.withColumn("file_path", self._named(F.col("file_path")))
 
     @property
     def link_lines(self) -> DataFrame:
@@ -53,13 +72,11 @@ class DumpFolder(P.Tables):
 
 def build_from_dump_folder(spark: SparkSession, root: str, service, release: str | None = None,
                            key_release: str | None = None, policy: RetryPolicy = RetryPolicy(),
-                           started_at: dt.datetime | None = None) -> DataFrame:
-    """Build and publish a release below ``root``; returns the rows of both graphs.
+                           started_at: dt.datetime | None = None) -> P.ReleaseBuild:
+    """Build and publish a release below ``root``, which holds the dataset folders ``forum`` and ``pubchem``.
 
     Releases not named are the newest by the files' modification time.  A missing links or
     manifest release is an error that names it, before anything is written.
     """
     folder = DumpFolder(spark, root, release, key_release)
-    top = vocab.LINKS_DATASET.split("/")[1]
-    build = P.build_release(folder, f"{folder.dir}/{top}", folder.release, folder.key_release, service, policy, started_at)
-    return build.graphs
+    return P.build_release(folder, folder.dir, folder.release, folder.key_release, service, policy, started_at)

@@ -63,6 +63,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.exists(jpath)
+
+
 def complete_batches(spark: SparkSession, state_dir: str) -> list[str]:
     """Folders of ``state_dir`` whose write finished; none if it does not exist."""
     fs, jpath = _hadoop_fs(spark, state_dir)

@@ -54,7 +54,7 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFram
     numbering scan, so no file is read whole by one task.
     """
     raw = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),
@@ -62,7 +62,7 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFram
     numbered = running_sum(raw, ["file_path"], "block", ["pos"], {"line_no": F.lit(1)}, inclusive=True)
     return numbered.select(
         F.xxhash64("file_path", "line_no").alias("line_id"),
-        F.regexp_replace(F.col("file_path"), "^file:", "").alias("file_path"),
+        F.regexp_replace(F.col("file_path"), "^file:(//)?", "").alias("file_path"),
         F.col("line_no").cast("bigint").alias("line_no"),
         "line",
     )

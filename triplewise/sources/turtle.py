@@ -155,7 +155,7 @@ def _part_rows(file_path: str, text: str, tokens: list, start: int, end: int, na
     If a list of objects fills several lines of it, those between the first and the last comma are read
     here, and the rest of the text has one object in their place.
     """
-    line = lambda position: numbers[text.count("\n", 0, position)] if numbers else None
+    line = lambda position: numbers[text.count("\n", 0, position)]
     marks = [i for i, (kind, word, _) in enumerate(tokens) if kind == "mark" and word != "," and i < len(tokens) - 1]
     commas = [i for i, token in enumerate(tokens) if token[:2] == ("mark", ",") and i > (marks[-1] if marks else -1)]
     first, last = (tokens[commas[0]][2], tokens[commas[-1]][2]) if commas else (start, start)
