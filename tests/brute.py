@@ -195,10 +195,14 @@ def _render(v):
 
 
 def direct_parent(body):
+    return class_id(body, "direct_parent")
+
+
+def class_id(body, member):
     doc = json.loads(body, parse_int=str)
     if not isinstance(doc, dict):
         return None
-    d = doc.get("direct_parent")
+    d = doc.get(member)
     if not isinstance(d, dict) or d.get("chemont_id") is None:
         return None
     return _render(d["chemont_id"])

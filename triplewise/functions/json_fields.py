@@ -61,13 +61,18 @@ def _member(body: Column, name: str, of_type: str, opening: str) -> Column:
     return F.when(last.startswith(opening), F.from_json(body, f"{name} {of_type}", _ANY_LENGTH).getField(name))
 
 
-def json_direct_parent(body: Column) -> Column:
-    """``direct_parent.chemont_id`` of a top-level object; NULL on any problem.
+def json_class_id(body: Column, member: str) -> Column:
+    """``chemont_id`` of a member of a top-level object; NULL on any problem.
 
     Strings give their decoded value, numbers and booleans their JSON text.  Of a
     repeated member the last one counts.
     """
-    return _member(body, "direct_parent", "struct<chemont_id:string>", "{").getField("chemont_id")
+    return _member(body, member, "struct<chemont_id:string>", "{").getField("chemont_id")
+
+
+def json_direct_parent(body: Column) -> Column:
+    """Id of the class right above a compound, as ``json_class_id`` reads it."""
+    return json_class_id(body, "direct_parent")
 
 
 def json_alternative_parents(body: Column) -> Column:

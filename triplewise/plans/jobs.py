@@ -22,6 +22,7 @@ from triplewise.functions.terms import class_id_to_iri, mint_compound_iri, rende
 from triplewise.operators import classify as C
 from triplewise.operators import graph as G
 from triplewise.operators import lookup as L
+from triplewise.operators.patterns import Pattern, is_variable, match_patterns
 from triplewise.plans import pipeline as P
 from triplewise.session import checkpoint_root, kept_table, scratch_path
 from triplewise.sinks import writers as W
@@ -296,6 +297,27 @@ def duplicate_pairs_across_shards(spark, tables_dir, release: str = KEYS) -> Dat
     )
 
 
+#: Articles with their types, the compounds they discuss and these compounds' keys.
+DISCUSSED_WITH_KEY_AND_TYPE = (
+    ("?article", vocab.CITO_DISCUSSES, "?compound"),
+    ("?key", vocab.SIO_IS_ATTRIBUTE_OF, "?compound"),
+    ("?article", vocab.RDF_TYPE, "?type"),
+)
+
+
+def query_triple_patterns(spark, tables_dir, patterns: Sequence[Pattern] = DISCUSSED_WITH_KEY_AND_TYPE,
+                          returned: Sequence[str] = ("?article", "?compound", "?key", "?type"),
+                          release: str = LINKS, key_release: str = KEYS) -> DataFrame:
+    """Answers of a graph query over links, listed key shards and article types together."""
+    t = _t(spark, tables_dir)
+    constant = all(not is_variable(p) for _, p, _ in patterns)
+    predicates = sorted({p for _, p, _ in patterns}) if constant else None
+    types = [r["path"] for r in M.manifest_reference_shards(M.scan_manifest(t.manifest_lines, key_release), key_release).collect()]
+    shards = P.scan_shards(t, key_release, predicates)
+    graph = shards.unionByName(TT.scan_turtle(files_lines(t.reference_type_lines, types), predicates=predicates))
+    return match_patterns(graph.unionByName(P.link_triples(t, release).drop("line_id")), patterns, returned)
+
+
 # --- pairs of interest -----------------------------------------------------
 
 def semi_join_interest(spark, tables_dir, release: str = LINKS, key_release: str = KEYS) -> DataFrame:

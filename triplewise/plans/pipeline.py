@@ -117,9 +117,11 @@ def shard_pairs(t: Tables, pv: str, predicates: Sequence[str] = vocab.DEFAULT_PA
     return triples.select("file_path", F.col("o").alias("cid"), F.col("s").alias("inchikey"))
 
 
-def extract_pairs(t: Tables, release: str, pv: str,
-                  predicates: Sequence[str] = vocab.DEFAULT_PAIR_PREDICATES) -> DataFrame:
-    """(cid, inchikey) for every key triple whose compound an article of ``release`` discusses.
+def pairs_of_interest(t: Tables, release: str, pv: str,
+                      predicates: Sequence[str] = vocab.DEFAULT_PAIR_PREDICATES) -> DataFrame:
+    """The pair of every key triple whose compound an article of ``release`` discusses.
+
+    Columns: cid and inchikey without their namespaces, cid_iri and inchikey_iri with them.
 
     One scan of all listed shards and one semi-join, however many shards.  The scan already
     drops most triples that the join would, so few others are written or shuffled.
@@ -127,8 +129,13 @@ def extract_pairs(t: Tables, release: str, pv: str,
     """
     interest = kept_table(G.distinct_objects(link_triples(t, release)), scratch_path(t.spark, "interest"))
     pairs = shard_pairs(t, pv, predicates, build_key_filter(interest)).select("cid", "inchikey")
-    joined = G.semi_join_interest(pairs, interest)
-    return G.strip_pair_namespaces(joined).select("cid", "inchikey")
+    return G.strip_pair_namespaces(G.semi_join_interest(pairs, interest))
+
+
+def extract_pairs(t: Tables, release: str, pv: str,
+                  predicates: Sequence[str] = vocab.DEFAULT_PAIR_PREDICATES) -> DataFrame:
+    """(cid, inchikey) of ``pairs_of_interest``."""
+    return pairs_of_interest(t, release, pv, predicates).select("cid", "inchikey")
 
 
 def lookup_service(t: Tables) -> RecordedService:
