@@ -32,14 +32,6 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert [views["Bob"].text[s.start : s.end] for s in views["Bob"].learned] == ["<|end|>"]
 
 
-def test_long_conversations_are_split_whole(spark):
-    turns = [(1, i, "ab"[i % 2], f"t{i}") for i in range(500)] + [(None, 5, "a", f"same turn {i}") for i in range(700)]
-    rows = chat_format.rotate_speakers(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
-    assert max(r.n_turns for r in rows) < 150
-    assert sum(len(r.learned) for r in rows) == 1200
-    assert chat_format.rotate_speakers(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
-
-
 CHAT = "conv_id long, turn int, role string, text string"
 
 
@@ -50,16 +42,21 @@ def test_repeated_rows_do_not_change_a_conversation(spark):
     assert once == often and [r.n_turns for r in once] == [6, 6]
 
 
-def test_long_conversations_keep_their_context(spark):
-    # Invented chats: 200 turns stay whole; of 600, every part has the system turn, earlier turns and all speakers.
-    turns = [(c, i, "ab"[i % 2] if i != 1 else "c", f"t{i}.") for c, n in ((1, 200), (2, 600)) for i in range(1, n)]
-    rows = chat_format.rotate_speakers(spark.createDataFrame([*turns, (1, 0, "system", "Be kind."), (2, 0, "system", "Be kind.")], CHAT)).collect()
-    assert [(r.speaker, r.n_turns) for r in sorted(rows) if r.conv_id == 1] == [("a", 200), ("b", 200), ("c", 200)]
-    parts = [r for r in rows if r.conv_id == 2]
-    assert len(parts) == 3 * 10 and all(r.text.startswith("<|start|>system\nBe kind.") for r in parts)
-    assert all(f"t{64 * r.block - 1}." in r.text for r in parts if r.block)
-    learned = sorted(r.text[s.start : s.end] for r in parts for s in r.learned)
-    assert learned == sorted(f"t{i}.<|end|>" for i in range(1, 600))
+@pytest.mark.parametrize("block_turns", [1, 7, 1024])
+def test_blocks_joined_in_order_are_the_whole_conversation(spark, block_turns):
+    # Invented chats: one of 600 turns with numbers far apart, one without id whose turns all have one number, a short one.
+    chats = {1: [(i * 5000, "ab"[i % 2] if i else "system", f"t{i}.") for i in range(600)], None: [(5, "a", f"same {i:03}") for i in range(90)],
+             0: [(0, "b", "hi"), (None, "a", "last")]}
+    table = spark.createDataFrame([(c, *t) for c, turns in chats.items() for t in turns], CHAT).repartition(4)
+    rows = chat_format.rotate_speakers(table, block_turns).collect()
+    assert len({(r.conv_id, r.speaker, r.block) for r in rows}) == len(rows) and max(r.n_turns for r in rows) <= block_turns
+    for c, turns in chats.items():
+        for speaker in {r for _, r, _ in turns} - {"system"}:
+            own = sorted((r for r in rows if (r.conv_id, r.speaker) == (c, speaker)), key=lambda r: r.block)
+            name = lambda role: role if role == "system" else "assistant" if role == speaker else f"user name={role}"
+            assert "".join(r.text for r in own) == "".join(f"<|start|>{name(r)}\n{t}<|end|>\n" for _, r, t in turns)
+            assert [r.text[s.start : s.end] for r in own for s in r.learned] == [f"{t}<|end|>" for _, r, t in turns if r == speaker]
+    assert chat_format.rotate_speakers(table.limit(0)).count() == 0
 
 
 def test_packing_covers_every_token_once(spark):

@@ -6,54 +6,32 @@ spans that the speaker wrote, the only ones that training should count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
+from triplewise.operators.ordered import running_sum
 from triplewise.session import read_table
 
 #: Marks around a turn: role line, text, end.
 OPEN, CLOSE = "<|start|>", "<|end|>\n"
 #: Roles that set the scene; they are shown as they are and never learned from.
 CONTEXT_ROLES = ("system",)
-#: A conversation is split only if it would make more parts than this.
-WHOLE = 7
+#: Turns rendered together.  The texts of a conversation's blocks, joined in order, are the whole conversation.
+BLOCK_TURNS = 1024
 
 
-def segments(turns: DataFrame, most_turns: int = 64, preceding: int = 16) -> DataFrame:
-    """Conversations as ordered lists ``turns``, with the ``speakers`` of the whole conversation.
+def blocks(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
+    """``conv_id``, ``block`` and its ordered ``turns``; a row repeated exactly is one turn.
 
-    A row repeated exactly is one turn.  A conversation is one list up to ``WHOLE`` times ``most_turns``
-    turns.  A longer one becomes several of ``most_turns``, so that no list grows without bound.  Each then
-    begins with the conversation's first context turns, at most ``most_turns``, and the ``preceding`` turns
-    before it; those are not its ``own``.
+    Turns are ordered by ``turn``, null last, then by role and text.  They are numbered in shares of their
+    conversation, so that no task sorts or holds a very long one.
     """
     rows = turns.select("conv_id", F.col("turn").isNull().alias("last"), "turn", "role", "text").distinct()
-    names = rows.columns
-    long = rows.groupBy("conv_id").count().where(F.col("count") > WHOLE * most_turns).select(F.col("conv_id").alias("c"))
-    is_long = F.col("conv_id").eqNullSafe(F.col("c"))
-    turn = lambda own: F.struct(*names[1:], own.alias("own"))
-    speaks = F.when(~F.col("role").isin(*CONTEXT_ROLES), F.col("role"))
-    whole = rows.join(long, is_long, "left_anti").groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(turn(F.lit(True)))).alias("turns"), F.collect_set(speaks).alias("speakers"))
-
-    # All long conversations are numbered in one sorted sequence, so that even a single one is shared out among tasks.
-    ordered = rows.join(long, is_long, "left_semi").sort(*names)
-    numbered = turns.sparkSession.createDataFrame(
-        ordered.rdd.zipWithIndex().map(lambda r: (*r[0], r[1])), StructType([*ordered.schema.fields, StructField("at", LongType())]))
-    ends = numbered.groupBy(F.col("conv_id").alias("c")).agg(
-        F.min("at").alias("start"), F.max("at").alias("end"), F.collect_set(speaks).alias("speakers"))
-    part = lambda at: F.floor((at - F.col("start")) / most_turns).cast("long")
-    placed = numbered.join(ends.drop("speakers"), is_long).withColumn("own_part", part(F.col("at"))).withColumn("last_part", part(F.col("end")))
-    following = F.least(part(F.col("at") + preceding), F.col("last_part"))
-    near = placed.withColumn("block", F.explode(F.sequence("own_part", following)))
-    first = Window.partitionBy("conv_id").orderBy("at")
-    scene = placed.where(F.col("role").isin(*CONTEXT_ROLES)).withColumn("n", F.row_number().over(first)).where(F.col("n") <= most_turns)
-    scene = scene.drop("n").withColumn("block", F.explode(F.sequence("own_part", "last_part")))
-    parts = near.union(scene).groupBy("conv_id", "block").agg(
-        F.sort_array(F.collect_set(turn(F.col("block") == F.col("own_part")))).alias("turns"))
-    split = parts.join(ends, is_long).select("conv_id", "block", "turns", "speakers")
-    return whole.select("conv_id", F.lit(0).cast("long").alias("block"), "turns", "speakers").union(split)
+    keyed = rows.select("*", F.col("conv_id").isNull().alias("no_id"), F.coalesce("conv_id", F.lit(0)).alias("id"),
+                        F.coalesce(F.floor(F.col("turn") / 65536), F.lit((1 << 63) - 1)).alias("share"))
+    numbered = running_sum(keyed, ["no_id", "id"], "share", ["last", "turn", "role", "text"], {"at": F.lit(1)})
+    turn = F.struct("at", "role", "text")
+    return numbered.groupBy("conv_id", F.floor(F.col("at") / block_turns).alias("block")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 
 def render(turns: Column, speaker: Column) -> Column:
@@ -65,26 +43,28 @@ def render(turns: Column, speaker: Column) -> Column:
         .otherwise(F.concat(F.lit("user name="), F.coalesce(t["role"], F.lit("unknown")))),
         F.lit("\n"),
     )
-    empty = F.struct(F.lit("").alias("text"), F.array().cast("array<struct<start:int,end:int>>").alias("learned"))
+    empty = F.struct(F.lit(0).alias("size"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
     def add(done: Column, t: Column) -> Column:
-        start = F.length(done["text"]) + F.length(header(t))
-        span = F.struct(start.alias("start"), (start + F.length(body(t)) + len(CLOSE.strip())).alias("end"))
-        return F.struct(
-            F.concat(done["text"], header(t), body(t), F.lit(CLOSE)).alias("text"),
-            F.when((t["role"] == speaker) & t["own"], F.concat(done["learned"], F.array(span))).otherwise(done["learned"]).alias("learned"),
-        )
+        start = done["size"] + F.length(header(t))
+        end = start + F.length(body(t)) + len(CLOSE.strip())
+        span = F.struct(start.alias("start"), end.alias("end"))
+        return F.struct((end + len(CLOSE) - len(CLOSE.strip())).alias("size"),
+                        F.when(t["role"] == speaker, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    return F.aggregate(turns, empty, add)
+    text = F.array_join(F.transform(turns, lambda t: F.concat(header(t), body(t), F.lit(CLOSE))), "")
+    return F.struct(text.alias("text"), F.aggregate(turns, empty, add)["spans"].alias("learned"))
 
 
-def rotate_speakers(turns: DataFrame, most_turns: int = 64) -> DataFrame:
-    """One row for each conversation, or part of a very long one, and speaker of the whole conversation.
+def rotate_speakers(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
+    """One row for each block of a conversation and each speaker of the whole conversation.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  A learned span covers the speaker's text and its
-    end mark.  Turns without a role are shown as those of ``unknown`` and are nobody's view; a null text is empty.
+    end mark, counted from the block's start.  Turns without a role are shown as those of ``unknown`` and are
+    nobody's view; a null text is empty.
     """
-    seen = segments(turns, most_turns).withColumn("speaker", F.explode("speakers"))
+    speakers = turns.where(~F.col("role").isin(*CONTEXT_ROLES)).select(F.col("conv_id").alias("c"), F.col("role").alias("speaker")).distinct()
+    seen = blocks(turns, block_turns).join(speakers, F.col("conv_id").eqNullSafe(F.col("c")))
     shown = seen.withColumn("shown", render(F.col("turns"), F.col("speaker")))
     return shown.select("conv_id", "block", "speaker", F.size("turns").alias("n_turns"), "shown.text", "shown.learned")
 
