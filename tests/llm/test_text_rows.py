@@ -87,6 +87,34 @@ def test_page_text_of_named_and_wrapped_parts():
         assert html_text.main_text(f"<body>{page}<footer>{said}</footer>") == story
 
 
+STORY = "The first part of the story is told in a line that is long enough and has the common words."
+
+
+@pytest.mark.parametrize(("page", "want"), [
+    # Invented pages with odd markup.
+    (f"<article><p>{STORY}<img alt=Don't src=x></p><p>{STORY}</p></article>", f"{STORY}\n{STORY}"),
+    (f'<article><p class="x"">{STORY}</p></article>', STORY),
+    (f'<article><p title="a > b">{STORY}</p></article>', STORY),
+    (f"<article><p>{STORY}</p><p><a href=x>A whole linked line</a></p><ul><li><a href=y>A source</a></ul></article>",
+     f"{STORY}\nA whole linked line\nA source"),
+    (f'<div class="share-price-table"><p>{STORY}</p></div><div class="cookie-box"><p>{STORY} No.</p></div>', STORY),
+    (f'<div id="search-result-page"><p>{STORY}</p></div><div class="ad ad-300x250"><p>{STORY} No.</p></div>', STORY),
+    ("<div><p>Short one.</p><p>Short two.</p><p>Three short lines here.</p><p>And this is the last of them all.</p></div><footer>Imprint of the site</footer>",
+     "Short one.\nShort two.\nThree short lines here.\nAnd this is the last of them all."),
+])
+def test_page_text_with_odd_markup(page, want):
+    assert html_text.main_text(f"<body><nav><a href=x>Home</a></nav>{page}</body>") == want
+
+
+def test_page_time_grows_with_length_only():
+    import time
+
+    for piece, end in (("<b ", '"'), ("<b ='", ""), ("<div>", ""), (f"<article><p>{STORY}</p></article>", ""), ("<a href=\"", ">"), ("</p ", "")):
+        begun = time.process_time()
+        html_text.main_text(piece * 8000 + end)
+        assert time.process_time() - begun < 4, piece
+
+
 def test_page_text_in_other_languages():
     polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw, są oni obdarzeni rozumem."
     assert html_text.main_text(f"<body><nav><a href=x>Strona</a></nav><div><p>{polish}</p><p>{polish}</p></div>") == f"{polish}\n{polish}"
