@@ -59,6 +59,18 @@ def test_blocks_joined_in_order_are_the_whole_conversation(spark, block_turns):
     assert chat_format.rotate_speakers(table.limit(0)).count() == 0
 
 
+def test_word_cache_stays_small():
+    from triplewise.llm.text import PieceCache
+
+    encode = lambda words: (np.array([len(w) for w in words], np.uint32), np.ones(len(words), np.int64))
+    cache, sizes = PieceCache(encode, most_bytes=10_000), []
+    for i in range(300):  # invented words of 1 to 999 bytes
+        words = [b"x" * (i * k % 999 + 1) + b"%d" % i for k in range(9)]
+        assert cache([words, [], words[:1]])[0].tolist() == [len(w) for w in words]
+        sizes.append(sum(map(len, cache.codes)))
+    assert max(sizes) < 20_000
+
+
 def test_packing_covers_every_token_once(spark):
     from tokenizers import Tokenizer
 

@@ -92,7 +92,8 @@ def word_ids(tokenizer_json: bytes) -> PieceCache:
             sizes.append(len(found))
         return np.array(ids, np.uint32), np.array(sizes, np.int64)
 
-    return PieceCache(encode)
+    # Texts without blanks are single words of any length, so the bytes kept are bounded as well.
+    return PieceCache(encode, most_bytes=1 << 24)
 
 
 def pack(documents: DataFrame, tokenizer_json: bytes, capacity: int = 4096, end: int = END_OF_TEXT) -> DataFrame:

@@ -77,23 +77,24 @@ def per_text(column: Column, returns: DataType, start: Callable[[], Callable[[An
 class PieceCache:
     """Token ids of text pieces met before; new ones are encoded together.
 
-    Holds at most ``limit`` pieces and starts afresh beyond that, which costs time
-    but changes no result.
+    Starts afresh once it holds more than ``limit`` pieces or ``most_bytes`` of them, which
+    costs time but changes no result.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000, most_bytes: float = float("inf")):
         """``encode`` gives all ids of a list of pieces in a row, and how many belong to each piece."""
-        self.encode, self.limit = encode, limit
+        self.encode, self.limit, self.most_bytes = encode, limit, most_bytes
         self.clear()
 
     def clear(self) -> None:
         self.codes: dict = {}
+        self.held = 0
         self.starts = self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def __call__(self, documents: list[list]) -> list[np.ndarray]:
         """The ids of each document, given as its pieces in order."""
-        if len(self.codes) > self.limit:
+        if len(self.codes) > self.limit or self.held > self.most_bytes:
             self.clear()
         codes, pieces = self.codes, list(chain.from_iterable(documents))
         found = np.fromiter(map(codes.get, pieces, repeat(-1)), np.int64, len(pieces))
@@ -105,6 +106,7 @@ class PieceCache:
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
             self.ids = np.concatenate([self.ids, ids.astype(np.uint32, copy=False)])
+            self.held += sum(map(len, new))
             codes.update(zip(new, range(len(codes), len(codes) + len(new))))
             found[missing] = np.fromiter(map(codes.__getitem__, unknown), np.int64, len(unknown))
         sizes = self.sizes[found]
