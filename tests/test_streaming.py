@@ -63,3 +63,20 @@ def test_streams_read_tables_stored_as_part_files(spark, sf001, tmp_path):
     query = stream.writeStream.format("memory").queryName("part_files").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("part_files").count() == 300 and stream.schema == LINE_SCHEMA
+
+
+def test_settled_keys_are_read_by_bucket_and_merged(spark, tmp_path, monkeypatch):
+    from triplewise.streaming import settled as kept
+    from triplewise.streaming.settled import SettledKeys
+
+    monkeypatch.setattr(kept, "MERGE_AFTER", 4)
+    folder, schema = str(tmp_path / "outcomes"), "inchikey string, status string, attempts int, body string"
+    row = lambda i: (f"K{i}", "ok", 1, f"{i}")  # made-up outcomes
+    for batch in range(7):
+        SettledKeys(spark, folder, batch).add(spark.createDataFrame([row(batch), row(batch + 1000)], schema))
+    settled = SettledKeys(spark, folder, 7)
+    assert len(settled.paths) == 4  # the merged one and three later ones
+    everything = settled.of(spark.createDataFrame([(f"K{i}",) for i in range(2000)], "inchikey string"))
+    assert sorted(map(tuple, everything.collect())) == sorted(row(i + d) for i in range(7) for d in (0, 1000))
+    one = settled.of(spark.createDataFrame([("K7",)], "inchikey string"))
+    assert one.where("inchikey = 'K7'").count() == 1 and one.count() < everything.count() / 4

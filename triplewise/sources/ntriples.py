@@ -67,13 +67,10 @@ def scan_ntriples(lines: DataFrame) -> DataFrame:
     decoded; IRIs are kept as written.  Columns: line_id, file_path, s, p, o,
     o_kind, o_datatype, o_lang.
     """
-    stmt = lines.where(F.col("line").rlike(STATEMENT)).select(
-        "line_id",
-        "file_path",
-        F.regexp_extract("line", STATEMENT, 1).alias("__s"),
-        F.regexp_extract("line", STATEMENT, 2).alias("__p"),
-        F.regexp_extract("line", STATEMENT, 3).alias("__o"),
-    )
+    # One match gives all terms: only the last can hold the character between them.
+    marked = lines.select("line_id", "file_path", "line", F.regexp_replace("line", STATEMENT, "$1\x01$2\x01$3").alias("__terms"))
+    terms = marked.where(F.col("__terms") != F.col("line")).select("line_id", "file_path", F.split("__terms", "\x01", 3).alias("__t"))
+    stmt = terms.select("line_id", "file_path", *(F.col("__t")[i].alias(c) for i, c in enumerate(("__s", "__p", "__o"))))
     s_val, _, _, _ = parse_term(F.col("__s"), allow_literal=False)
     o_val, o_kind, o_dt, o_lang = parse_term(F.col("__o"))
     return stmt.select(

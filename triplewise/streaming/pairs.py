@@ -18,10 +18,11 @@ from triplewise.operators import classify as C
 from triplewise.operators import graph as G
 from triplewise.operators.lookup import RetryPolicy, lookup_entities
 from triplewise.plans.pipeline import class_graphs
-from triplewise.session import complete_batches, kept_table
+from triplewise.session import kept_table
 from triplewise.sinks.writers import write_ntriples
 from triplewise.sources.lines import LINE_SCHEMA
 from triplewise.sources.ntriples import scan_ntriples
+from triplewise.streaming.settled import SettledKeys
 
 
 def link_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,20 +64,18 @@ def run_classify_stream(pairs: DataFrame, service, state_dir: str, checkpoint: s
                         policy: RetryPolicy = RetryPolicy()) -> None:
     """Classify each micro-batch of new pairs, looking up each key once across batches.
 
-    ``state_dir`` keeps ``outcomes/batch=<id>``, ``classified/batch=<id>`` and
+    ``state_dir`` keeps ``outcomes`` (see ``SettledKeys``), ``classified/batch=<id>`` and
     the two graphs, each written under the batch id.
     """
     spark = pairs.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = kept_table(batch.select("cid", "inchikey"), f"{state_dir}/pairs/batch={batch_id}")
-        out_path = f"{state_dir}/outcomes/batch={batch_id}"
-        earlier = [p for p in complete_batches(spark, f"{state_dir}/outcomes") if not p.endswith(f"/batch={batch_id}")]
-        known = spark.read.parquet(*earlier) if earlier else None
         keys = batch.select("inchikey").distinct()
+        settled = SettledKeys(spark, f"{state_dir}/outcomes", batch_id)
+        known = settled.of(keys)
         todo = keys if known is None else keys.join(known.select("inchikey"), "inchikey", "left_anti")
-        lookup_entities(todo, service, policy).write.mode("overwrite").parquet(out_path)
-        outcomes = spark.read.parquet(out_path)
+        outcomes = settled.add(lookup_entities(todo, service, policy))
         if known is not None:
             outcomes = outcomes.unionByName(known)
         classified = C.classify_pairs(batch, outcomes)
