@@ -78,5 +78,5 @@ def test_settled_keys_are_read_by_bucket_and_merged(spark, tmp_path, monkeypatch
     assert len(settled.paths) == 4  # the merged one and three later ones
     everything = settled.of(spark.createDataFrame([(f"K{i}",) for i in range(2000)], "inchikey string"))
     assert sorted(map(tuple, everything.collect())) == sorted(row(i + d) for i in range(7) for d in (0, 1000))
-    one = settled.of(spark.createDataFrame([("K7",)], "inchikey string"))
-    assert one.where("inchikey = 'K7'").count() == 1 and one.count() < everything.count() / 4
+    one = settled.of(spark.createDataFrame([("K6",)], "inchikey string"))
+    assert one.where("inchikey = 'K6'").count() == 1 and one.count() < everything.count() / 4
