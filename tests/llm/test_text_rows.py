@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from triplewise.llm import byte_bpe, html_text, language_id, license_scan, quality_rules, toxicity
+from triplewise.llm import byte_bpe, html_text, language_id, licence_notices, license_scan, quality_rules, toxicity
 
 # Invented texts: none, empty, white space only, one word, symbols, repeated lines and a very long one.
 ODD_TEXTS = [None, "", " \n\t ", "word", "### $$$", "a b c a b c\na b c a b c\n\nlast", "Ünï çödé ß", "x" * 50_000, "one two three " * 9_000]
@@ -53,6 +53,42 @@ def test_licence_labels_do_not_depend_on_other_texts(spark):
         assert (found[0], found[1]) == ("mpl-2.0", "mit") and {found[i] for i in range(2, len(rows))} <= {""}
 
 
+MIT_TEXT = next(text for label, text in licence_notices.NOTICES if label == "mit").replace("[", "").replace("]", "")
+BSD_TEXT = next(text for label, text in licence_notices.NOTICES if label == "bsd-3-clause").replace("[", "").replace("]", "")
+
+
+@pytest.mark.parametrize(("text", "labels"), [
+    ("GPLv3 or later", "gpl-3.0"),
+    ("GNU GPL version 3", "gpl-3.0"),
+    ("Apache License 2.0", "apache-2.0"),
+    ("BSD 3-Clause License", "bsd-3-clause"),
+    ("// SPDX-License-Identifier: Apache-2.0", "apache-2.0"),
+    ("under the GNU Affero General Public License, version 3", "agpl-3.0"),
+    ("This is not under the MIT License", ""),
+    ("It isn't released under the terms of the MIT License.", ""),
+    ("No longer under the MIT License but under the ISC License", "isc"),
+    ("Not free of bugs. Released under the MIT License.", "mit"),
+    ("Copyright 2020 A. Writer\n" + MIT_TEXT, "mit"),
+    (BSD_TEXT.replace("the copyright holder", "A. Writer"), "bsd,bsd-3-clause"),
+    (BSD_TEXT.replace("endorse or promote", "praise"), "bsd"),
+    ("endorse or promote products derived from this software. " + BSD_TEXT[:400], "bsd"),
+])
+def test_licence_names_and_whole_notices(text, labels):
+    words = license_scan.plain_words(text.encode())
+    postings = license_scan.rare_word_index({})
+    rare = frozenset(w for found in postings.values() for phrase, _ in found for w in phrase)
+    places = license_scan.phrase_places(words, postings, rare)
+    found = {n.label for n in license_scan.notices() if list(license_scan.notice_places(n, words, places))}
+    assert ",".join(sorted(found)) == labels
+
+
+def test_licence_score_is_the_share_of_the_notice(spark):
+    texts = [MIT_TEXT, MIT_TEXT[: len(MIT_TEXT) // 2], "x " * 30 + MIT_TEXT.replace("without restriction", "as they like"), "no notice"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = [r.score for r in license_scan.scan(rows).orderBy("doc_id").select("licence.score").collect()]
+    assert scores[0] == 1 and 0.3 < scores[1] < 0.7 and 0.9 < scores[2] < 1 and scores[3] == 0
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site of the day and the week</header>
 <nav><a href=x>Home of the site</a></nav><div class="cookie-notice">We use cookies and the like for you to be happy with us all of the time.</div>
 <article><h1>A&nbsp;title</h1><p>The first part of the story is told in a line<br>that is long enough &amp; has the common words.

@@ -1,75 +1,76 @@
 """Licence notices in texts, found by a positional index of rare words.
 
-A notice is a short run of words.  Its rarest words (by document frequency over
-the whole corpus) are indexed with their positions in the notice.  A text is
-looked up by the rare words it holds: each occurrence proposes a place where the
-notice would start, and the place counts if the notice's key phrase stands there.  The
-share of its other words at their relative positions gives the score.
+A notice is known by phrases that it must hold: a short name, or the telling passages of
+a whole notice.  The rarest words of each phrase (by document frequency over the whole
+corpus) are indexed with their positions.  Where a text holds them all at the same
+distances, the phrase may stand, and its other words are compared there.
 """
 
 from __future__ import annotations
 
 import math
+import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
+from triplewise.llm.licence_notices import DENIALS, LINKS, NAMES, NOTICES
 from triplewise.llm.text import per_text, plain_words
 from triplewise.session import read_table
 
 #: Phrases that count wherever their words stand consecutively.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Usual wordings of licence notices: label, key phrase that must stand in place, wording.
-NOTICES = [
-    ("apache-2.0", "apache license version 2 0", "licensed under the apache license version 2 0"),
-    ("mit", "mit license", "released under the mit license"),
-    ("mit", "mit license", "licensed under the mit license"),
-    ("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("gpl-3.0", "gnu general public license version 3", "licensed under the gnu general public license version 3"),
-    ("gpl-2.0", "gnu general public license version 2", "licensed under the gnu general public license version 2"),
-    ("lgpl", "gnu lesser general public license", "under the terms of the gnu lesser general public license"),
-    ("agpl-3.0", "gnu affero general public license", "under the terms of the gnu affero general public license"),
-    ("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("mpl-2.0", "mozilla public license", "subject to the terms of the mozilla public license"),
-    ("cc-by-4.0", "cc by 4 0", "licensed under cc by 4 0"),
-    ("cc-by-sa", "cc by sa", "licensed under cc by sa"),
-    ("cc-by-nc", "cc by nc", "licensed under cc by nc"),
-    ("cc-by-nd", "cc by nd", "licensed under cc by nd"),
-]
-
 RESULT = (
     StructType().add("n_words", LongType()).add("n_base", LongType()).add("first_word", LongType())
     .add("last_word", LongType()).add("base_labels", StringType()).add("labels", StringType()).add("score", DoubleType())
 )
 
 
+Words = tuple[bytes, ...]
+
+
 @dataclass(frozen=True)
 class Notice:
+    """``keys`` are the phrases that must stand in a text, in this order; ``words`` the whole wording."""
+
     label: str
-    words: tuple[bytes, ...]
-    key: range
-    base: bool
+    keys: tuple[Words, ...]
+    words: Words
+    first_key: int = 0
+    is_name: bool = False
+
+
+def _words(text: str) -> Words:
+    return tuple(plain_words(text.encode()))
 
 
 def notices() -> list[Notice]:
-    """The phrases and wordings as word sequences; ``key`` is where the key phrase stands."""
-    found = [Notice(label, w := tuple(phrase.encode().split()), range(len(w)), True) for phrase, label in PHRASES.items()]
-    for label, phrase, wording in NOTICES:
-        words, key = tuple(wording.encode().split()), tuple(phrase.encode().split())
-        at = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-        found.append(Notice(label, words, range(at, at + len(key)), False))
+    """The short names, the SPDX tags and the whole notices."""
+    found = []
+    for label, identifier, names in NAMES:
+        for name in map(_words, [*names, f"SPDX-License-Identifier: {identifier}"]):
+            found.append(Notice(label, (name,), name, is_name=True))
+    for label, wording in NOTICES:
+        keys = tuple(map(_words, re.findall(r"\[(.*?)\]", wording, re.DOTALL)))
+        found.append(Notice(label, keys, _words(wording), len(_words(wording[: wording.index("[")]))))
     return found
 
 
+def _base_phrases() -> dict[Words, str]:
+    return {_words(phrase): label for phrase, label in PHRASES.items()}
+
+
 def word_document_counts(texts: DataFrame, text: str = "text") -> dict[bytes, int]:
     """In how many texts each word of the notices occurs, over all rows."""
-    vocabulary = frozenset(w for n in notices() for w in n.words)
+    vocabulary = frozenset(w for words in [*(n.words for n in notices()), *_base_phrases()] for w in words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
@@ -82,53 +83,98 @@ def word_document_counts(texts: DataFrame, text: str = "text") -> dict[bytes, in
     return {bytes(r[0]): r[1] for r in counted.groupBy("word").agg(F.sum("n")).collect()}
 
 
-def rare_word_index(counts: dict[bytes, int], rare_words: int = 3) -> dict[bytes, list[tuple[int, int]]]:
-    """Postings (notice, position) of each notice's ``rare_words`` rarest words.
-
-    A phrase needs all its words, so its single rarest word finds every place; in a wording the key
-    phrase must stand in place, so the rarest words are taken from there.
-    """
-    postings: dict[bytes, list[tuple[int, int]]] = {}
-    for k, notice in enumerate(notices()):
-        rarest = sorted(notice.key, key=lambda p: (counts.get(notice.words[p], 0), p))
-        for p in rarest[: 1 if notice.base else rare_words]:
-            postings.setdefault(notice.words[p], []).append((k, p))
+def rare_word_index(counts: dict[bytes, int], rare_words: int = 3) -> dict[bytes, list[tuple[Words, list[int]]]]:
+    """For each phrase the positions of its ``rare_words`` rarest words, filed under the very rarest."""
+    postings: dict[bytes, list[tuple[Words, list[int]]]] = {}
+    for phrase in dict.fromkeys([*_base_phrases(), *(key for n in notices() for key in n.keys)]):
+        rarest = sorted(range(len(phrase)), key=lambda p: (counts.get(phrase[p], 0), p))[:rare_words]
+        postings.setdefault(phrase[rarest[0]], []).append((phrase, rarest))
     return postings
 
 
+def phrase_places(words: list[bytes], postings: dict[bytes, list[tuple[Words, list[int]]]], rare: frozenset[bytes]) -> dict[Words, list[int]]:
+    """Where each indexed phrase starts in ``words``, in ascending order; ``rare`` are all words at indexed positions."""
+    where: dict[bytes, list[int]] = {}
+    for i, word in enumerate(words):
+        if word in rare:
+            where.setdefault(word, []).append(i)
+    found = {}
+    for word in where.keys() & postings.keys():
+        for phrase, rarest in postings[word]:
+            starts = {i - rarest[0] for i in where[word]}
+            for p in rarest[1:]:
+                starts = starts and starts.intersection(i - p for i in where.get(phrase[p], ()))
+            if places := sorted(at for at in starts if at >= 0 and tuple(words[at : at + len(phrase)]) == phrase):
+                found[phrase] = places
+    return found
+
+
+def denied(words: list[bytes], at: int) -> bool:
+    """Whether the name at ``at`` follows a denial, as in "not under the MIT License"."""
+    while at and words[at - 1] in _LINKS:
+        at -= 1
+    return at > 0 and words[at - 1] in _DENIALS
+
+
+_LINKS, _DENIALS = frozenset(w.encode() for w in LINKS), frozenset(w.encode() for w in DENIALS)
+
+
+def notice_places(notice: Notice, words: list[bytes], places: dict[Words, list[int]]) -> Iterator[int]:
+    """Where the first key phrase of ``notice`` stands with the others behind it, within twice the length of the notice."""
+    if any(key not in places for key in notice.keys):
+        return
+    for at in places[notice.keys[0]]:
+        reach = at
+        for key in notice.keys[1:]:
+            later = bisect_right(places[key], reach)
+            reach = places[key][later] if later < len(places[key]) else len(words) + 2 * len(notice.words)
+        if reach - at <= 2 * len(notice.words) and not (notice.is_name and denied(words, at)):
+            yield at
+
+
+def share_in_place(notice: Notice, words: list[bytes], at: int, weights: dict[bytes, float]) -> float:
+    """Share of the notice's neighbouring words that are neighbours around ``at`` too, weighted by rarity."""
+    start, size = at - notice.first_key, len(notice.words)
+    near = words[max(0, start - size // 2) : start + size + size // 2 + 1]
+    there = set(pairwise(near))
+    pairs = [(weights[a] + weights[b], (a, b) in there) for a, b in pairwise(notice.words)]
+    return min(1.0, sum(w for w, ok in pairs if ok) / sum(w for w, _ in pairs)) if pairs else 1.0
+
+
 def scan(texts: DataFrame, text: str = "text") -> DataFrame:
     """Add the struct column ``licence`` to ``texts``.
 
-    ``n_base``, ``first_word`` and ``last_word`` tell of the places of the fixed
-    phrases; ``labels`` also has the labels of wordings whose whole key phrase stands
-    in the text, so they do not depend on the other texts.  ``score`` is the share of
-    the best matching wording in place, weighted by rarity; 0 without any.  A null text is an empty one; all rows stay.
+    ``n_base``, ``first_word`` and ``last_word`` tell of the places of the fixed phrases.
+    ``labels`` also has the licences that are named and not denied, and those of notices whose
+    key phrases all stand in the text; they do not depend on the other texts.  ``score`` is the
+    largest share of a found notice that stands there, 1 for a phrase or name and 0 without any.
+    A null text is an empty one; all rows stay.
     """
     counts = word_document_counts(texts, text)
-    postings, known = rare_word_index(counts), notices()
+    postings, known, base = rare_word_index(counts), notices(), _base_phrases()
     most = max(counts.values(), default=0) + 1
-    weights = [[math.log(1 + most / (1 + counts.get(w, 0))) for w in n.words] for n in known]
+    weights = {w: math.log(1 + most / (1 + counts.get(w, 0))) for n in known for w in n.words}
 
     def start():
-        rare = frozenset(postings)
+        rarest = frozenset(postings)
+        rare = frozenset(phrase[p] for found in postings.values() for phrase, at in found for p in at)
 
         def one(value: bytes | None) -> tuple:
             words = plain_words(value or b"")
-            if rare.isdisjoint(words):
+            places = {} if rarest.isdisjoint(words) else phrase_places(words, postings, rare)
+            if not places:
                 return len(words), 0, None, None, "", "", 0.0
-            places = {(k, i - p) for i, w in enumerate(words) if w in rare for k, p in postings[w]}
-            base, base_labels, labels, score = [], set(), set(), 0.0
-            for k, at in places:
-                notice = known[k]
-                there = [0 <= at + p < len(words) and words[at + p] == w for p, w in enumerate(notice.words)]
-                if all(there[p] for p in notice.key):
+            at_base = [at for phrase in base for at in places.get(phrase, ())]
+            base_labels = {label for phrase, label in base.items() if phrase in places}
+            labels, score = set(base_labels), float(bool(base_labels))
+            for notice in known:
+                for at in notice_places(notice, words, places):
                     labels.add(notice.label)
-                    score = max(score, sum(w for w, ok in zip(weights[k], there) if ok) / sum(weights[k]))
-                    if notice.base:
-                        base.append(at)
-                        base_labels.add(notice.label)
-            return (len(words), len(base), min(base, default=None), max(base, default=None),
-                    ",".join(sorted(base_labels)), ",".join(sorted(labels)), min(1.0, score))
+                    if score == 1:
+                        break
+                    score = max(score, 1.0 if notice.is_name else share_in_place(notice, words, at, weights))
+            return (len(words), len(at_base), min(at_base, default=None), max(at_base, default=None),
+                    ",".join(sorted(base_labels)), ",".join(sorted(labels)), score)
 
         return one
 
