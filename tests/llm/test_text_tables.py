@@ -194,6 +194,13 @@ def test_edited_texts(spark):
     assert order_minhash.compare_with_edits(documents(spark, ["a", "b", "c"], [None, 1, 1])).count() == 3
 
 
+def test_repeated_ids_are_compared_in_one_order(spark):
+    texts = [f"text {i * 7919 % 1000} " * 8 for i in range(600)]
+    rows = documents(spark, texts, [None if i % 50 == 0 else i // 3 for i in range(600)])
+    results = [sorted(map(str, order_minhash.compare_with_edits(r).collect())) for r in (rows, rows.repartition(7, "text"), rows.orderBy("text").coalesce(1))]
+    assert results[0] == results[1] == results[2]
+
+
 def test_pipeline_runs_and_keeps_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES:

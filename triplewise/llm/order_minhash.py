@@ -76,7 +76,7 @@ def with_next(documents: DataFrame, least_rows: int = 200) -> tuple[DataFrame, D
     """Rows dealt into ranges of ``doc_id``, four for each shuffle partition, and the row that follows each range in descending order.
 
     The ranges end at ids of the table, so the first row of a range is known and is sent to the
-    range above it as well; the first row of all follows the last.  Rows without id come in no order after all others.
+    range above it as well; the first row of all follows the last.  Rows without id come after all others.
     """
     size = documents.agg(F.count("*").alias("n"), F.max("doc_id").alias("last")).first()
     parts = max(1, min(4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), size.n // least_rows))
@@ -97,12 +97,13 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     """Fingerprint each text, an edited copy that ends in a part of the next document, and compare.
 
     The next document is that of the next lower ``doc_id``; after the last comes the first.  The
-    texts are shuffled once, by ranges of ids, and then streamed in order.  A null text is an empty one.
+    texts are shuffled once, by ranges of ids, and then streamed in order.  Rows that share an id, or
+    have none, follow in the order of their texts.  A null text is an empty one.
     """
     dealt, heads = with_next(documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
     rows = dealt.withColumn("tail", F.lit(0)).union(heads.withColumn("tail", F.lit(1)))
     return (
-        rows.repartition("part").sortWithinPartitions("part", "tail", F.desc_nulls_last("doc_id"))
+        rows.repartition("part").sortWithinPartitions("part", "tail", F.desc_nulls_last("doc_id"), "text")
         .select("part", "tail", "doc_id", "text").mapInArrow(_compare_in_order, _SCHEMA)
     )
 
