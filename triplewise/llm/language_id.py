@@ -137,7 +137,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents, all columns, whose language could be told and is not ambiguous."""
+    """The documents, all columns, whose language could be told and is not ambiguous.
+
+    Null texts and those without letters have no language, so they go.
+    """
     model = train(documents.where(~held_out()))
     found = identify(F.col("text"), model)
     return documents.where((found["language"] != UNDETERMINED) & ~found["ambiguous"])

@@ -137,7 +137,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents, all columns, that pass the filter.
+    """The documents, all columns, that pass the filter.  Null and empty texts are too short and go.
 
     The texts are read twice, for the cutoffs and for the verdict, which costs less than moving them.
     """
