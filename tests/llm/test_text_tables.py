@@ -201,6 +201,14 @@ def test_repeated_ids_are_compared_in_one_order(spark):
     assert results[0] == results[1] == results[2]
 
 
+def test_which_of_two_rows_with_one_id_stays_does_not_depend_on_their_order(spark):
+    # Texts of under three words that differ only in letter case have one fingerprint.
+    texts = [t for i in range(30) for t in (f"word {i}", f"Word {i}", f"WORD {i}")]
+    rows = documents(spark, texts, [i // 3 for i in range(90)])
+    kept = [sorted(map(str, simhash.keep_one_of_each_group(spark, r).collect())) for r in (rows, rows.orderBy("text"), rows.orderBy(rows.text.desc()).coalesce(1))]
+    assert kept[0] == kept[1] == kept[2] and kept[0]
+
+
 def test_pipeline_runs_and_keeps_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES:

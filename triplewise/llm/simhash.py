@@ -239,12 +239,13 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """The documents, all columns, without near duplicates: of each group the row with the smallest ``doc_id`` stays.
 
-    Rows without id stay only if their group has none with one; of rows alike in id, one stays.
+    Rows without id stay only if their group has none with one; of rows alike in id, the one
+    whose text has the smallest hash stays.
     """
     row = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")
     marked = documents.select(row, fingerprint(F.col("text")).alias("fp"), F.monotonically_increasing_id().alias("place"))
     marked = kept_table(marked, scratch_path(spark, "simhash"))
-    rank = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "place")
+    rank = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text"), "place")
     first = marked.groupBy("fp").agg(F.min(rank).alias("first"))
     kept = with_root(first, group_fingerprints(marked)).groupBy("root").agg(F.min("first").alias("first")).select("first.place")
     return marked.join(kept, "place", "left_semi").select("row.*")
