@@ -11,15 +11,15 @@ classes.  The first verdict without proof ends the row, so all that is chosen ho
 from __future__ import annotations
 
 import math
-from collections import Counter
 from functools import reduce
 from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
-from triplewise.llm.text import per_text
+from triplewise.llm.text import BLANKS, per_text, word_runs
 from triplewise.session import kept_table, read_table, scratch_path
 
 SYMBOLS = b"#*$%&|<>"
@@ -37,29 +37,43 @@ for _name in SIGNALS:
     RESULT = RESULT.add(_name, DoubleType())
 
 
+def words_in_repeats(numbers: np.ndarray) -> int:
+    """How many words, given as a number for each distinct one, lie in three-word windows found twice or more."""
+    n = len(numbers)
+    if n < 4:
+        return 0
+    pairs = np.unique(numbers[:-1] * n + numbers[1:], return_inverse=True)[1]
+    _, window, times = np.unique(pairs[:-1] * n + numbers[2:], return_inverse=True, return_counts=True)
+    again = times[window] > 1
+    covered = np.zeros(n, bool)
+    for k in range(3):
+        covered[k : n - 2 + k] |= again
+    return int(covered.sum())
+
+
 def measure(value: bytes | None) -> tuple:
-    """Counts and signals of one text; words are parted by ASCII white space.  A null text has no words."""
+    """Counts and signals of one text; words are parted by ASCII white space.  A null text has no words.
+
+    Of a long text only its distinct words and one number for each word are held.
+    """
     text = value or b""
-    words = text.split()
-    n = len(words)
-    if not n:
-        return (0, 0, sum(text.count(s) for s in SYMBOLS), 0, 0, *[0.0] * len(SIGNALS))
-    joined = b"".join(words)
+    joined = text.translate(None, b" \t\n\v\f\r")
+    symbols = len(joined) - len(joined.translate(None, SYMBOLS))
+    if not joined:
+        return (0, 0, 0, 0, 0, *[0.0] * len(SIGNALS))
     chars = len(joined) if joined.isascii() else len(joined.decode("utf-8", "replace"))
-    symbols = sum(joined.count(s) for s in SYMBOLS)
-    lines = [line for line in text.split(b"\n") if line.split()]
-    dup_lines = len(lines) - len(set(lines))
-    repeats = 0
-    windows = list(zip(words, words[1:], words[2:]))
-    if len(set(windows)) < len(windows):
-        times, covered = Counter(windows), bytearray(n)
-        for i, window in enumerate(windows):
-            if times[window] > 1:
-                covered[i : i + 3] = b"\1\1\1"
-        repeats = sum(covered)
-    bare = sum(not w.strip(SYMBOLS + b"-=_~^/\\.,") for w in words)
-    long_words = sum(len(w) > 60 for w in words)
     capitals = len(joined) - len(joined.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+    lines = [line for line in text.split(b"\n") if line.strip()]
+    dup_lines = len(lines) - len(set(lines))
+    n = bare = long_words = 0
+    first_place: dict[bytes, int] = {}
+    numbers = []
+    for words in word_runs(text, table=BLANKS):
+        numbers.append(np.fromiter(map(first_place.setdefault, words, range(n, n + len(words))), np.int64, len(words)))
+        n += len(words)
+        bare += sum(not w.strip(SYMBOLS + b"-=_~^/\\.,") for w in words)
+        long_words += sum(len(w) > 60 for w in words)
+    repeats = words_in_repeats(np.concatenate(numbers))
     return (n, chars, symbols, dup_lines, repeats, min(1.0, symbols / n), capitals / len(joined),
             dup_lines / len(lines), repeats / n, bare / n, long_words / n)
 

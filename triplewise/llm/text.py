@@ -20,14 +20,21 @@ PLAIN = bytes(
 )
 
 
+#: Turns all ASCII white space into blanks and leaves the rest.
+BLANKS = bytes(32 if 9 <= c <= 13 else c for c in range(256))
+
+
 def plain_words(text: bytes) -> list[bytes]:
     """Lower-case words of ASCII letters, digits and all characters beyond ASCII."""
     return text.translate(PLAIN).split()
 
 
-def word_runs(text: bytes, most: int = 1 << 22) -> Iterator[list[bytes]]:
-    """``plain_words`` of a text of any length, in lists from about ``most`` bytes of it at a time."""
-    plain, at = text.translate(PLAIN), 0
+def word_runs(text: bytes, most: int = 1 << 22, table: bytes = PLAIN) -> Iterator[list[bytes]]:
+    """``plain_words`` of a text of any length, in lists from about ``most`` bytes of it at a time.
+
+    Another ``table`` of bytes may say what is lower-cased or parts words.
+    """
+    plain, at = text.translate(table), 0
     while at < len(plain):
         end = plain.find(b" ", at + most)
         end = len(plain) if end < 0 else end
