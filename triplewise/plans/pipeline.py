@@ -23,9 +23,9 @@ from triplewise.functions.key_filter import build_key_filter
 from triplewise.operators import classify as C
 from triplewise.operators import graph as G
 from triplewise.operators.lookup import RecordedService, RetryPolicy, lookup_entities
-from triplewise.session import complete_batches, kept_table, publish_folder, read_table, scratch_path
+from triplewise.session import add_version, complete_batches, current_version, kept_table, publish_folder, read_table, scratch_path
 from triplewise.sinks.writers import write_ntriples
-from triplewise.sources.catalog import resolve_release
+from triplewise.sources.catalog import MissingReleaseError, resolve_release
 from triplewise.sources.lines import files_lines, release_lines
 from triplewise.sources.manifest import EmptyShardListError, manifest_key_shards, scan_manifest
 from triplewise.sources.ntriples import quarantine_lines, scan_ntriples
@@ -146,6 +146,11 @@ def release_dir(root: str, release: str, database: str = "ClassyFire") -> str:
     return f"{root.rstrip('/')}/forum/DiseaseChem/{database}/{release}"
 
 
+def runs_dir(root: str, release: str, database: str = "ClassyFire") -> str:
+    """Where the builds of a release keep their answers and intermediate tables."""
+    return f"{root.rstrip('/')}/_runs/{database}/{release}"
+
+
 def kept_lookups(spark: SparkSession, keys: DataFrame, service, policy: RetryPolicy, state_dir: str) -> DataFrame:
     """Outcomes of ``keys``, reusing outcomes kept by earlier attempts under ``state_dir``.
 
@@ -274,7 +279,8 @@ def build_release(t: Tables, root: str, release: str | None = None, pv: str | No
     run's state folder (``run_id`` resumes an earlier, stopped run), then
     publishes ``direct_parent.ttl`` and ``alternative_parents.ttl`` as N-Triples,
     the rejects beside them and a provenance record under ``root/prov``.  The release
-    folder is swapped in whole, so a reader never sees an old graph beside a new one.
+    folder is swapped in whole, so a reader never sees an old graph beside a new one;
+    ``current_graphs`` also works in the moment between the two moves.
     """
     spark = t.spark
     started_at = started_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -283,7 +289,8 @@ def build_release(t: Tables, root: str, release: str | None = None, pv: str | No
     listed_shards(t, pv)
     out_dir = release_dir(root, release, database)
     run_id = run_id or uuid.uuid4().hex[:12]
-    state = f"{root.rstrip('/')}/_runs/{database}/{release}/{run_id}"
+    runs = runs_dir(root, release, database)
+    state = f"{runs}/{run_id}"
     attempt = uuid.uuid4().hex[:12]
     kept_pairs = f"{state}/attempt-{attempt}/pairs"
     G.distinct_pairs(extract_pairs(t, release, pv, predicates)).write.mode("overwrite").parquet(kept_pairs)
@@ -302,11 +309,26 @@ def build_release(t: Tables, root: str, release: str | None = None, pv: str | No
     C.lookup_rejects(pairs, outcomes).write.parquet(f"{staged}/_rejects")
     link_rejects(t, release).write.parquet(f"{staged}/_quarantine")
     publish_folder(spark, staged, out_dir, f"{state}/attempt-{attempt}/replaced")
+    add_version(spark, f"{runs}/_published", f"{run_id}.{attempt}")
     prov = provenance_rows(graphs, release, pv, started_at)
     write_ntriples(provenance_triples(prov, job, out_dir).coalesce(1), f"{root.rstrip('/')}/prov/{job}-{release}.ttl")
     return ReleaseBuild(release, pv, pairs, outcomes, classified, graphs, started_at, out_dir)
 
 
+def current_graphs(spark: SparkSession, root: str, release: str, database: str = "ClassyFire") -> DataFrame:
+    """(graph, s, p, o) of the build of ``release`` that was published last.
+
+    Read from the tables which that build kept and no other changes, so the result is always one
+    whole release, also while another build is being published.
+    """
+    runs = runs_dir(root, release, database)
+    version = current_version(spark, f"{runs}/_published")
+    if version is None:
+        raise MissingReleaseError(f"no build of {release} was published below {root}")
+    run_id, _, attempt = version.rpartition(".")
+    return class_graphs(spark.read.parquet(f"{runs}/{run_id}/attempt-{attempt}/classified"))
+
+
 def read_graph_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """The published graphs read back from their N-Triples files: (graph, s, p, o)."""
     from triplewise.sources.lines import read_text_lines

@@ -82,11 +82,40 @@ def complete_batches(spark: SparkSession, state_dir: str) -> list[str]:
 
 
 def publish_folder(spark: SparkSession, staged: str, target: str, replaced: str) -> None:
-    """Move the finished folder ``staged`` to ``target``; what stood there before is moved to ``replaced``."""
+    """Move the finished folder ``staged`` to ``target``; what stood there before is moved to ``replaced``.
+
+    Entries of the earlier folder that the new one has no counterpart for, such as files that others
+    put there, are moved on into the new folder.
+    """
     fs, source = _hadoop_fs(spark, staged)
     path = spark._jvm.org.apache.hadoop.fs.Path
     fs.mkdirs(path(target).getParent())
-    if fs.exists(path(target)) and not fs.rename(path(target), path(replaced)):
+    before = fs.exists(path(target))
+    if before and not fs.rename(path(target), path(replaced)):
         raise OSError(f"cannot move {target} to {replaced}")
     if not fs.rename(source, path(target)):
         raise OSError(f"cannot move {staged} to {target}")
+    for entry in fs.listStatus(path(replaced)) if before else []:
+        own = path(path(target), entry.getPath().getName())
+        if not fs.exists(own) and not fs.rename(entry.getPath(), own):
+            raise OSError(f"cannot move {entry.getPath()} back to {target}")
+
+
+def add_version(spark: SparkSession, folder: str, version: str) -> None:
+    """Make ``version`` the current one of ``folder``, by a new empty file ``<number>.<version>``.
+
+    Creating a file either happens or doesn't, in any store, so readers find the earlier version or this one.
+    """
+    fs, jpath = _hadoop_fs(spark, folder)
+    fs.mkdirs(jpath)
+    newest = max((int(entry.getPath().getName().partition(".")[0]) for entry in fs.listStatus(jpath)), default=0)
+    mark = f"{newest + 1:010d}.{version}"
+    if not fs.createNewFile(spark._jvm.org.apache.hadoop.fs.Path(jpath, mark)):
+        raise OSError(f"cannot create {folder}/{mark}")
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The version that was last made current, or None."""
+    fs, jpath = _hadoop_fs(spark, folder)
+    marks = [entry.getPath().getName() for entry in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return max(marks).partition(".")[2] if marks else None
