@@ -41,6 +41,26 @@ def test_ntriples_round_trip_of_line_separators(spark, tmp_path):
     assert [tuple(r) for r in back.collect()] == data
 
 
+def _plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    for name, count in (("a b+c.txt", 3000), ("d.txt", 1), ("e.txt", 700)):
+        (tmp_path / name).write_text("".join(f"{name} {i}\n" for i in range(1, count + 1)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = read_text_lines(spark, str(tmp_path))
+        found = [(r["file_path"], r["line_no"], r["line"]) for r in lines.collect()]
+        one = lines.where(lines.file_path.endswith("/e.txt")).select("line_no", "line").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(found) == 3701 and all(line == f"{os.path.basename(path)} {n}" for path, n, line in found)
+    assert sorted(tuple(r) for r in one) == [(i, f"e.txt {i}") for i in range(1, 701)]
+    plan = _plan(lines.select("*"))
+    assert "FileScan text [value" not in plan[plan.index("Window"):]  # only counts are ordered, not the lines
+
+
 def test_write_text_keeps_values(spark, tmp_path):
     values = ["plain", "ends with cr\r", "  spaced  ", "é 性"]
     df = spark.createDataFrame([(v,) for v in values], "line string")

@@ -54,8 +54,7 @@ class DumpFolder(P.Tables):
         return kept_table(files, scratch_path(self.spark, "listing"))
 
     def _lines(self, folder: str) -> DataFrame:
-        lines = read_text_lines(self.spark, self._on_disk(folder))
-        return lines.withColumn("file_path", self._named(F.col("file_path")))
+        return read_text_lines(self.spark, self._on_disk(folder), self._named)
 
     @property
     def link_lines(self) -> DataFrame:

@@ -7,14 +7,12 @@ table, so dumps can come from Parquet snapshots or straight from text files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triplewise.operators.ordered import running_sum
-
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
@@ -47,22 +45,28 @@ def files_lines(lines: DataFrame, paths: DataFrame | Sequence[str] | None) -> Da
     return lines.where(F.col("file_path").isin(list(paths)))
 
 
-def read_text_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: Sequence[str] | str, named: Callable[[Column], Column] | None = None) -> DataFrame:
     """Read text files into the line table, numbering lines within each file.
 
-    Files are split as usual; each split is a chunk of the per-file line
-    numbering scan, so no file is read whole by one task.
+    Files are split as usual, so no file is read whole by one task.  A first pass only counts the lines
+    of each split; a line's number follows from its place in its split, so lines are never shuffled.
+    ``named`` turns the path of a file into the one to show; it is worked out once for each split.
     """
     raw = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),
     )
-    numbered = running_sum(raw, ["file_path"], "block", ["pos"], {"line_no": F.lit(1)}, inclusive=True)
-    return numbered.select(
-        F.xxhash64("file_path", "line_no").alias("line_id"),
-        F.regexp_replace(F.col("file_path"), "^file:(//)?", "").alias("file_path"),
-        F.col("line_no").cast("bigint").alias("line_no"),
-        "line",
+    splits = raw.groupBy("file", "block").agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("lines"))
+    whole = Window.partitionBy("file")
+    earlier = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # Taken from the window, as a filter by a path would else be moved to the lines and decode it for each.
+    path = F.url_decode(F.replace(F.max("file").over(whole), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(path, "^file:(//)?", "")
+    splits = splits.select(
+        "file", "block", (named(path) if named else path).alias("file_path"),
+        (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"),
     )
+    numbered = raw.join(F.broadcast(splits), ["file", "block"]).withColumn("line_no", F.col("pos") + F.col("shift"))
+    return numbered.select(F.xxhash64("file_path", "line_no").alias("line_id"), "file_path", "line_no", "line")
