@@ -61,6 +61,22 @@ def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
     assert "FileScan text [value" not in plan[plan.index("Window"):]  # only counts are ordered, not the lines
 
 
+def test_long_or_varied_rows_are_dealt_out_before_they_are_compared(spark, tmp_path):
+    from triplewise.operators.graph import distinct_rows
+    from triplewise.operators.lookup import RecordedService
+    from triplewise.operators.refresh import latest_kept
+
+    recorded = spark.range(5).selectExpr("id as exchange_id", "id as answer_id", "'k' as inchikey", "id % 2 as attempt", "id as requested_at",
+                                         "id as answered_at", "200 as http_status", "'ok' as status", "1 as attempts", "string(id) as body")
+    for rows, want in ((RecordedService(recorded).answers(), {("k", 0, 200, "4"), ("k", 1, 200, "3")}),
+                       (latest_kept(recorded), {("k", "ok", 1, "4", 4)}),
+                       (distinct_rows(recorded.select("inchikey", "attempt")), {("k", 0), ("k", 1)})):
+        assert sorted(tuple(r) for r in rows.collect()) == sorted(want)
+        plan = _plan(rows.select("*"))
+        before = plan[plan.rindex("Exchange"):]
+        assert "Aggregate" not in before and "Sort" not in before
+
+
 def test_write_text_keeps_values(spark, tmp_path):
     values = ["plain", "ends with cr\r", "  spaced  ", "é 性"]
     df = spark.createDataFrame([(v,) for v in values], "line string")

@@ -24,6 +24,15 @@ def distinct_objects(links: DataFrame) -> DataFrame:
     return links.select(F.col("o").alias("cid")).distinct()
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a table that repeats few of them.
+
+    Rows are dealt out before they are compared, so a task that reads a large part of the table never
+    holds all of it in memory.
+    """
+    return rows.repartition(*rows.columns).distinct()
+
+
 def filter_predicate(triples: DataFrame, predicates: Sequence[str] = vocab.DEFAULT_PAIR_PREDICATES) -> DataFrame:
     """Triples whose predicate is one of ``predicates`` (exact comparison)."""
     return triples.where(F.col("p").isin(list(predicates)))

@@ -96,9 +96,13 @@ class RecordedService:
         self.clock_seconds = 0.0
 
     def answers(self) -> DataFrame:
-        """One answer per (inchikey, attempt), as a partial-then-final aggregation."""
+        """One answer per (inchikey, attempt).
+
+        Dealt out by key first: answers are long and seldom repeated, and choosing among them sorts them, which
+        a task that reads a large part of the table could not do in memory.
+        """
         rank = F.struct("requested_at", "exchange_id")
-        return self.exchanges.groupBy("inchikey", "attempt").agg(
+        return self.exchanges.repartition("inchikey").groupBy("inchikey", "attempt").agg(
             F.max_by("http_status", rank).cast("int").alias("http_status"),
             F.max_by("body", rank).alias("body"),
         ).select("inchikey", F.col("attempt").cast("int").alias("attempt"), "http_status", "body")

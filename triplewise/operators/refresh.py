@@ -12,9 +12,9 @@ from triplewise.session import kept_table, scratch_path
 
 
 def latest_kept(kept: DataFrame) -> DataFrame:
-    """The newest kept answer of each key (ties: largest answer_id)."""
+    """The newest kept answer of each key (ties: largest answer_id); dealt out by key before they are sorted."""
     rank = F.struct("answered_at", "answer_id")
-    newest = kept.groupBy("inchikey").agg(F.max(F.struct(rank.alias("rank"), "status", "attempts", "body")).alias("a"))
+    newest = kept.repartition("inchikey").groupBy("inchikey").agg(F.max(F.struct(rank.alias("rank"), "status", "attempts", "body")).alias("a"))
     return newest.select("inchikey", "a.status", "a.attempts", "a.body", F.col("a.rank.answered_at").alias("answered_at"))
 
 
