@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplewise.functions.terms import subject_kind
+from triplewise.operators.graph import distinct_rows
 from triplewise.session import kept_table, scratch_path
 
 
@@ -101,7 +102,7 @@ def match_patterns(triples: DataFrame, patterns: Sequence[Pattern], returned: Se
         fit = marked.where(F.array_contains("fits", i))
         if not columns:  # a pattern of constants only says whether there is any result
             return fit.select(F.lit(True).alias(f" {i}")).limit(1)
-        return fit.select([F.col(place).alias(c) for c, place in columns.items()]).distinct()
+        return distinct_rows(fit.select([F.col(place).alias(c) for c, place in columns.items()]))
 
     tables, about = [], {}
     for i, pattern in enumerate(patterns):
