@@ -69,9 +69,9 @@ def scan_ntriples(lines: DataFrame) -> DataFrame:
     """
     # One match gives all terms: only the last can hold the character between them.  Exploding what matches,
     # rather than filtering by it, keeps Spark from matching each line twice.
-    marked = F.array(F.regexp_replace("line", STATEMENT, "$1\x01$2\x01$3"))
-    found = F.filter(F.transform(marked, lambda m: F.when(m != F.col("line"), F.split(m, "\x01", 3))), lambda t: t.isNotNull())
-    terms = lines.select("line_id", "file_path", F.explode(found).alias("__t"))
+    marked = F.array_remove(F.array(F.regexp_replace("line", STATEMENT, "$1\x01$2\x01$3")), F.col("line"))
+    terms = lines.select("line_id", "file_path", F.explode(marked).alias("__m"))
+    terms = terms.select("line_id", "file_path", F.split("__m", "\x01", 3).alias("__t"))
     stmt = terms.select("line_id", "file_path", *(F.col("__t")[i].alias(c) for i, c in enumerate(("__s", "__p", "__o"))))
     s_val, _, _, _ = parse_term(F.col("__s"), allow_literal=False)
     o_val, o_kind, o_dt, o_lang = parse_term(F.col("__o"))
