@@ -1,5 +1,10 @@
 """Costly steps are done once, and tasks hold a bounded share of the rows."""
 
+import tracemalloc
+
+import pyarrow as pa
+
+from triplewise.sources import turtle as TT
 from triplewise.sources.ntriples import scan_ntriples
 
 
@@ -8,3 +13,15 @@ def test_statements_are_taken_apart_in_compiled_code(spark):
     triples = scan_ntriples(lines)
     assert [(r.s, r.p, r.o) for r in triples.select("s", "p", "o").collect()] == [("a:s", "a:p", "x\x01y")]
     assert "lambda" not in triples.select("p")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_chunk_of_turtle_takes_little_memory():
+    lines = [f"<http://example.org/inchikey/{i:027d}> <http://example.org/p> <http://example.org/compound/CID{i}> ." for i in range(TT.CHUNK_LINES)]
+    table = pa.table({"line_no": range(len(lines)), "line": lines})
+    entry = pa.table({"quotes": [""], "names": ["{}"], "declaration": [""], "since": pa.array([None], pa.int64())})
+    tracemalloc.start()
+    read = TT._chunk_reader(TT.Wanted())((pa.scalar("f"), pa.scalar(0)), table, entry)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert read.num_rows == len(lines)
+    assert peak < 25e6

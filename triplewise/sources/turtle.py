@@ -42,8 +42,8 @@ log = logging.getLogger(__name__)
 for _module in (__name__, StatementReader.__module__, vocab.__name__, key_filter.__name__):
     cloudpickle.register_pickle_by_value(sys.modules[_module])
 
-# Lines that one task reads at a time.
-CHUNK_LINES = 1 << 15
+# Lines that one task reads at a time; their tokens take about ten times the memory of the text.
+CHUNK_LINES = 1 << 13
 # Invalid files named in the log.
 LOGGED_FILES = 20
 
