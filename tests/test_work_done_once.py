@@ -4,6 +4,7 @@ import tracemalloc
 
 import pyarrow as pa
 
+from triplewise.functions.json_fields import with_json_validity
 from triplewise.sources import turtle as TT
 from triplewise.sources.ntriples import scan_ntriples
 
@@ -15,6 +16,12 @@ def test_statements_are_taken_apart_in_compiled_code(spark):
     assert "lambda" not in triples.select("p")._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_json_check_leaves_other_columns_alone(spark):
+    rows = [((1 << 53) + 1, "{}"), (None, "{"), (3, None)]
+    got = with_json_validity(spark.createDataFrame(rows, "id long, body string").coalesce(1), "body", "valid").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(*rows[0], True), (*rows[1], False), (*rows[2], False)], key=str)
+
+
 def test_a_chunk_of_turtle_takes_little_memory():
     lines = [f"<http://example.org/inchikey/{i:027d}> <http://example.org/p> <http://example.org/compound/CID{i}> ." for i in range(TT.CHUNK_LINES)]
     table = pa.table({"line_no": range(len(lines)), "line": lines})

@@ -1,11 +1,13 @@
 """Fields of classification-service answers.
 
-Validity (one RFC 8259 JSON value) is checked with Python's strict parser in an
-Arrow-batched pandas UDF, since Spark's JSON reader is lenient (single quotes,
+Validity (one RFC 8259 JSON value) is checked with Python's strict parser, over
+Arrow batches, since Spark's JSON reader is lenient (single quotes,
 trailing text).  The fields themselves are read natively with ``from_json``, one
 call per field so that a malformed field cannot affect the other.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,14 +20,16 @@ _ANY_LENGTH = {"maxNumLen": str((1 << 31) - 1)}
 def with_json_validity(df: DataFrame, body: str = "body", out: str = "valid") -> DataFrame:
     """``df`` plus a boolean column ``out``: is ``body`` exactly one valid JSON value (white space around it allowed).
 
-    Runs as ``mapInPandas`` over Arrow batches.  Being a whole-relation step, it
-    also keeps Catalyst from moving filters on the flag below the check.
+    Runs as ``mapInArrow``, so only the bodies become Python text, a few at a time.  Being a whole-relation
+    step, it also keeps Catalyst from moving filters on the flag below the check.
     """
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.BooleanType(), False)])
 
     def flag(batches):
         import json
 
+        import pyarrow as pa
+
         def reject_constant(name):
             raise ValueError(name)
 
@@ -37,10 +41,15 @@ def with_json_validity(df: DataFrame, body: str = "body", out: str = "valid") ->
             return True
 
         for batch in batches:
-            batch[out] = batch[body].map(is_json).astype("bool")
-            yield batch
+            valid = pa.array([is_json(text.as_py()) for text in batch.column(body)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*batch.columns, valid], names=[*batch.schema.names, out])
+
+    return df.mapInArrow(flag, schema)
 
-    return df.mapInPandas(flag, schema)
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _ids_as_text(body: Column) -> Column:
@@ -56,9 +65,11 @@ def _member(body: Column, name: str, of_type: str, opening: str) -> Column:
 
     Read as ``of_type``, a value of another type would leave an earlier one in place, so the last value's text is asked too.
     """
-    body = _ids_as_text(body)
-    last = F.from_json(body, f"{name} string", _ANY_LENGTH).getField(name)
-    return F.when(last.startswith(opening), F.from_json(body, f"{name} {of_type}", _ANY_LENGTH).getField(name))
+    def read(text: Column) -> Column:
+        last = F.from_json(text, f"{name} string", _ANY_LENGTH).getField(name)
+        return F.when(last.startswith(opening), F.from_json(text, f"{name} {of_type}", _ANY_LENGTH).getField(name))
+
+    return _once(_ids_as_text(body), read)
 
 
 def json_class_id(body: Column, member: str) -> Column:
@@ -81,7 +92,8 @@ def json_alternative_parents(body: Column) -> Column:
     NULL when the member is missing or not an array, or when any element is
     not an object or lacks a non-null id; ``[]`` stays ``[]``.
     """
-    items = _member(body, "alternative_parents", "array<struct<chemont_id:string>>", "[")
-    ids = F.transform(items, lambda x: x.getField("chemont_id"))
-    complete = F.forall(items, lambda x: x.isNotNull() & x.getField("chemont_id").isNotNull())
-    return F.when(complete, ids)
+    def ids(items: Column) -> Column:
+        complete = F.forall(items, lambda x: x.isNotNull() & x.getField("chemont_id").isNotNull())
+        return F.when(complete, F.transform(items, lambda x: x.getField("chemont_id")))
+
+    return _once(_member(body, "alternative_parents", "array<struct<chemont_id:string>>", "["), ids)
