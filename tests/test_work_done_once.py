@@ -3,11 +3,40 @@
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
 from triplewise.functions.json_fields import with_json_validity
+from triplewise.plans import jobs
+from triplewise.plans import pipeline as P
 from triplewise.sources import turtle as TT
 from triplewise.sources.ntriples import scan_ntriples
 
+OBO = "http://purl.obolibrary.org/obo/CHEMONTID_"
+
+
+@pytest.fixture
+def classified(spark, monkeypatch):
+    """Makes jobs use three classified pairs; counts the rows of them that are worked out."""
+    schema = "cid string, inchikey string, direct_parent string, alternative_parents array<string>"
+    rows = [("CID1", "A", "CHEMONTID:1", ["CHEMONTID:2", "CHEMONTID:2"]), ("CID1", "B", "CHEMONTID:1", ["CHEMONTID:2"]),
+            ("CID2", "C", None, ["CHEMONTID:1"])]
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    table = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    monkeypatch.setattr(P, "classify_release", lambda *_: (None, None, table))
+    return worked_out
+
+
+def test_class_ids_take_answers_read_once(spark, classified):
+    got = jobs.class_id_to_iri_job(spark, "").collect()
+    assert sorted(map(tuple, got)) == [("CHEMONTID:1", OBO + "1"), ("CHEMONTID:2", OBO + "2")]
+    assert classified.value == 3
+
 
 def test_statements_are_taken_apart_in_compiled_code(spark):
     lines = spark.createDataFrame([(1, "f", "<a:s> <a:p> \"x\x01y\" ."), (2, "f", "no statement"), (3, "f", None)], "line_id long, file_path string, line string")
