@@ -38,6 +38,13 @@ def test_class_ids_take_answers_read_once(spark, classified):
     assert classified.value == 3
 
 
+def test_class_frequencies_deal_rows_out_before_comparing_them(spark, classified):
+    counts = jobs.class_frequencies(spark, "")
+    assert sorted(map(tuple, counts.collect())) == [(OBO + "1", 1, 1), (OBO + "2", 0, 1)]
+    assert classified.value == 3
+    assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_statements_are_taken_apart_in_compiled_code(spark):
     lines = spark.createDataFrame([(1, "f", "<a:s> <a:p> \"x\x01y\" ."), (2, "f", "no statement"), (3, "f", None)], "line_id long, file_path string, line string")
     triples = scan_ntriples(lines)

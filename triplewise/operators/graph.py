@@ -24,13 +24,13 @@ def distinct_objects(links: DataFrame) -> DataFrame:
     return links.select(F.col("o").alias("cid")).distinct()
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
+def distinct_rows(rows: DataFrame, shares: int | None = None) -> DataFrame:
     """The distinct rows of a table that repeats few of them.
 
     Rows are dealt out before they are compared, so a task that reads a large part of the table never
-    holds all of it in memory.
+    holds all of it in memory.  Spark may join shares that are small when compressed, unless their number is given.
     """
-    return rows.repartition(*rows.columns).distinct()
+    return rows.repartition(*([shares] if shares else []), *rows.columns).distinct()
 
 
 def filter_predicate(triples: DataFrame, predicates: Sequence[str] = vocab.DEFAULT_PAIR_PREDICATES) -> DataFrame:
