@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from triplewise.functions.json_fields import with_json_validity
-from triplewise.plans import jobs
+from triplewise.plans import jobs, topic_jobs
 from triplewise.plans import pipeline as P
 from triplewise.sources import turtle as TT
 from triplewise.sources.ntriples import scan_ntriples
@@ -45,6 +45,13 @@ def test_class_frequencies_deal_rows_out_before_comparing_them(spark, classified
     assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
 
 
+def test_topics_scan_the_links_once(spark, sf001, monkeypatch):
+    scans = []
+    monkeypatch.setattr(P, "scan_ntriples", lambda lines: scans.append(lines) or scan_ntriples(lines))
+    topic_jobs.class_topics(spark, sf001)
+    assert len(scans) == 1
+
+
 def test_statements_are_taken_apart_in_compiled_code(spark):
     lines = spark.createDataFrame([(1, "f", "<a:s> <a:p> \"x\x01y\" ."), (2, "f", "no statement"), (3, "f", None)], "line_id long, file_path string, line string")
     triples = scan_ntriples(lines)

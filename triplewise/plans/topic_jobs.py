@@ -53,6 +53,7 @@ def topics(memberships: DataFrame, titles: DataFrame) -> DataFrame:
 
 def class_topics(spark: SparkSession, tables_dir: str, release: str = "2025-05") -> DataFrame:
     """Title words that articles about each chemical class use more often than chance."""
-    triples = P.link_triples(P.Tables(spark, tables_dir), release)
+    t = P.Tables(spark, tables_dir)
+    triples = P.keep_links(t, release)
     titles = triples.where((F.col("p") == TITLE) & (F.col("o_kind") == "literal")).select(F.col("s").alias("article"), F.col("o").alias("title"))
-    return topics(article_classes(spark, tables_dir, release), titles)
+    return topics(article_classes(spark, tables_dir, release, t), titles)
